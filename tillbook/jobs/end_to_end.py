@@ -1,0 +1,188 @@
+"""Jobs that run several layers in one go."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.concurrency import run_together
+from tillbook.functions.money import money, total
+from tillbook.jobs.cleaning import publish_cleaning
+from tillbook.jobs.common import output_folder, presented, short_ranking
+from tillbook.jobs.findings import publish_findings
+from tillbook.jobs.reports import publish_reports
+from tillbook.jobs.store import store_load
+from tillbook.narration.figures import needles, with_verdict
+from tillbook.narration.templates import with_narrative
+from tillbook.operators.joins import side_by_side
+from tillbook.plans import charts, returns
+from tillbook.plans.cleaning import distinct_orders, flag_duplicates, quantity_fences
+from tillbook.plans.findings import findings_cells, method_rate, with_rate_columns
+from tillbook.plans.reports import raw_totals
+from tillbook.plans.revenue import monthly_revenue
+from tillbook.schema import STORE_TABLES, TableSpec
+from tillbook.shop import Shop
+from tillbook.sources import csv_files, folders
+from tillbook.sources.findings_json import is_complete, read_findings
+from tillbook.sources.inputs import read_delivery
+from tillbook.sources.store import Store
+from tillbook.sources.text_files import read_texts, write_texts
+
+
+def analyse_csv_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole analysis on the CSV folders `customers`, `products` and `orders`, without any store."""
+    return analyse_csv_lines(csv_files.read_lines(spark, data_dir), output_folder(spark, output_dir))
+
+
+def analyse_csv_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """The same for CSV files that have been landed as a table of lines.
+
+    Writes the parsed and rejected lines, both cleaning outputs, the analysis tables, the chart series and the
+    findings, and returns the findings with the counts of accepted, kept and bulk orders.
+    """
+    spark = lines.sparkSession
+    shop = Shop(*run_together(spark, *(partial(_load_csv_table, lines, spec, folder) for spec in STORE_TABLES)))
+    flagged = folders.spooled(flag_duplicates(shop.orders))
+    cells = findings_cells(shop, flagged)
+    fences = quantity_fences(cells)
+
+    kept = flagged.where(~F.col("is_duplicate"))
+    rates = returns.return_rates(cells, ["payment_method"])
+    months = monthly_revenue(cells, fences)
+    tables = {
+        "analysis/return_rates": lambda: rates,
+        "analysis/segments": lambda: returns.return_rates(cells, returns.SEGMENT),
+        "analysis/cod_hypothesis": lambda: returns.method_hypothesis(rates),
+        "analysis/correlations": lambda: returns.correlation_bands(returns.correlation_matrix(kept)),
+        "analysis/discount_hypothesis": lambda: returns.discount_hypothesis(kept),
+        "analysis/monthly_revenue": lambda: months,
+        "charts/return_rates": lambda: short_ranking(charts.rate_chart(rates)),
+        "charts/revenue_trend": lambda: charts.trend_chart(months),
+    }
+
+    def write(name: str) -> DataFrame:
+        return folders.publish(presented(tables[name]()), f"{folder}/{name}")
+
+    findings, *_ = run_together(
+        spark,
+        partial(publish_findings, shop, cells, folder),
+        partial(publish_cleaning, shop, flagged, folder),
+        *(partial(write, name) for name in tables),
+    )
+    counts = cells.agg(
+        total(F.col("order_count") + F.col("dropped_orders")).alias("accepted_orders"),
+        total("order_count").alias("kept_orders"),
+        total(F.when(fences.is_outlier(F.col("quantity")), F.col("order_count"))).alias("outlier_orders"),
+    )
+    return side_by_side([counts, with_rate_columns(findings)])
+
+
+def _load_csv_table(lines: DataFrame, spec: TableSpec, folder: str) -> DataFrame:
+    """All accepted orders; or a dimension's first accepted line per key, so that no join multiplies an order."""
+    accepted = csv_files.load(csv_files.lines_of(lines, spec), spec, f"{folder}/lines/{spec.name}").accepted
+    if spec.parents:
+        return accepted.select(*spec.columns)
+    first = F.min_by(F.struct(*spec.columns), "line_id")
+    return accepted.dropna(subset=spec.key).groupBy(spec.key).agg(first.alias("row")).select("row.*")
+
+
+def three_layer_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a delivery, report on it, clean it, export the findings and narrate them; then reconcile the layers.
+
+    Started again on the same delivery and output folder, it resumes at the first stage that did not finish.
+    """
+    run = ThreeLayerRun(spark, data_dir, output_folder(spark, output_dir))
+    run.resume()
+    return presented(run.summary())
+
+
+class ThreeLayerRun:
+    """Store, analysis and narrator as stages that hand over only through what they write."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.folder = folder
+
+    def resume(self) -> None:
+        """Run each stage that has no marker yet. A marker follows a stage's last write."""
+        stages: tuple[Callable[[], None], ...] = (self.load, self.report, self.clean, self.export_findings, self.narrate)
+        markers = self._attempt_folder()
+        finished = folders.list_names(self.spark, markers)
+        for stage in stages:
+            if stage.__name__ not in finished:
+                stage()
+                folders.write_marker(self.spark, f"{markers}/{stage.__name__}")
+
+    def load(self) -> None:
+        counts = store_load(self.spark, self.data_dir, self.folder)
+        folders.publish(counts, f"{self.folder}/load_counts")
+
+    def report(self) -> None:
+        publish_reports(self._shop(), self.folder)
+
+    def clean(self) -> None:
+        shop = self._shop()
+        publish_cleaning(shop, folders.spooled(flag_duplicates(shop.orders)), self.folder)
+
+    def export_findings(self) -> None:
+        shop = self._shop()
+        publish_findings(shop, findings_cells(shop, distinct_orders(shop.orders)), self.folder)
+
+    def narrate(self) -> None:
+        narrated = with_narrative(self._findings()).select(F.lit("offline").alias("route"), "narrative")
+        write_texts(narrated, f"{self.folder}/narrative")
+
+    def summary(self) -> DataFrame:
+        """One row that sets the layers' written figures against each other."""
+        report, cleaned, audit = (
+            self.spark.read.parquet(f"{self.folder}/{name}")
+            for name in ("reports/order_totals", "cleaned_orders", "duplicate_audit")
+        )
+        shop = self._shop()
+        figures = side_by_side(
+            [
+                shop.orders.agg(F.count("*").alias("loaded_orders")),
+                raw_totals(shop).select(F.coalesce("revenue", F.lit(0)).alias("stored_value")),
+                report.select(F.col("total_revenue").alias("report_revenue")),
+                cleaned.agg(total("order_value").alias("cleaned_value")),
+                audit.agg(F.count("*").alias("dropped_orders"), total("order_value").alias("dropped_value")),
+                self._findings(),
+                read_texts(self.spark, f"{self.folder}/narrative", "route string"),
+            ]
+        )
+        return with_verdict(figures.select("*", needles())).select(
+            "loaded_orders",
+            "dropped_orders",
+            "report_revenue",
+            "cleaned_revenue",
+            money("dropped_value").alias("dropped_revenue"),
+            (F.col("stored_value") == F.col("cleaned_value") + F.col("dropped_value")).alias("reconciled"),
+            method_rate("COD"),
+            "true_peak_month",
+            F.when(is_complete(), F.col("all_passed")).alias("narrative_passed"),
+        )
+
+    def _shop(self) -> Shop:
+        store = Store(self.spark, f"{self.folder}/store")
+        for spec in STORE_TABLES:
+            store.create(spec)
+        return Shop(*map(store.read, STORE_TABLES))
+
+    def _findings(self) -> DataFrame:
+        """The written findings. A method that nobody paid with has no rate, which leaves them complete."""
+        findings = read_findings(self.spark, f"{self.folder}/findings")
+        return findings.withColumn("rates", F.map_filter("rates", lambda _, rate: rate.isNotNull()))
+
+    def _attempt_folder(self) -> str:
+        """Where this delivery's markers go. A delivery other than the last one starts again from the load."""
+        files = sorted(path for rows in read_delivery(self.spark, self.data_dir).values() for path in rows.inputFiles())
+        delivery = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+        attempts = sorted(folders.list_names(self.spark, f"{self.folder}/_progress"))
+        name = attempts[-1] if attempts and attempts[-1].endswith(delivery) else f"{len(attempts):06d}-{delivery}"
+        folders.make_folder(self.spark, f"{self.folder}/_progress/{name}")
+        return f"{self.folder}/_progress/{name}"

@@ -1,0 +1,15 @@
+"""What the run through all three layers returns, stated in DuckDB SQL."""
+
+from tillbook.jobs.common_sql import cleaning, money
+from tillbook.jobs.findings_sql import WHOLE_SHOP_FINDINGS
+from tillbook.jobs.store_sql import LOADING
+
+THREE_LAYER_RUN = f"""
+WITH {LOADING}, {cleaning("stored_orders", "stored_products", "stored_customers")}
+SELECT (SELECT count(*) FROM submits) AS loaded_orders,
+       (SELECT count(*) FROM submits WHERE submit_number > 1) AS dropped_orders,
+       (SELECT {money("sum(order_value)")} FROM submits) AS report_revenue,
+       cleaned_revenue,
+       (SELECT {money("coalesce(sum(order_value), 0)")} FROM submits WHERE submit_number > 1) AS dropped_revenue,
+       true AS reconciled, cod_rate, true_peak_month, CASE WHEN cod_rate IS NOT NULL THEN true END AS narrative_passed
+FROM ({WHOLE_SHOP_FINDINGS})"""
