@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_together
 from tillbook.jobs.common import output_folder, presented
 from tillbook.narration import notes
+from tillbook.operators.joins import stacked
 from tillbook.plans import cleaning, outliers
 from tillbook.plans.revenue import reconciliation
 from tillbook.plans.summary import summarise
+from tillbook.schema import ORDERS
 from tillbook.shop import Shop
 from tillbook.sources.folders import publish, spooled
 from tillbook.sources.inputs import read_shop, read_table
@@ -32,6 +35,14 @@ def publish_cleaning(shop: Shop, flagged: DataFrame, folder: str) -> DataFrame:
     return cleaned
 
 
+def read_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Both cleaning outputs as one table of flagged orders, so that later stages need not deduplicate again."""
+    return stacked(
+        spark.read.parquet(f"{folder}/{name}").select(*ORDERS.columns).withColumns(cleaning.flags(F.lit(is_duplicate)))
+        for name, is_duplicate in (("cleaned_orders", False), ("duplicate_audit", True))
+    )
+
+
 def duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every order that repeats an earlier one under a new id."""
     flagged = cleaning.flag_duplicates(read_table(spark, data_dir, "shop_orders"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_together
 from tillbook.functions.money import money, total
-from tillbook.jobs.cleaning import publish_cleaning
+from tillbook.jobs.cleaning import publish_cleaning, read_cleaning
 from tillbook.jobs.common import output_folder, presented, short_ranking
 from tillbook.jobs.findings import publish_findings
 from tillbook.jobs.reports import publish_reports
@@ -20,15 +20,15 @@ from tillbook.narration.figures import needles, with_verdict
 from tillbook.narration.templates import with_narrative
 from tillbook.operators.joins import side_by_side
 from tillbook.plans import charts, returns
-from tillbook.plans.cleaning import distinct_orders, flag_duplicates, quantity_fences
+from tillbook.plans.cleaning import flag_duplicates, quantity_fences
 from tillbook.plans.findings import findings_cells, method_rate, with_rate_columns
 from tillbook.plans.reports import raw_totals
 from tillbook.plans.revenue import monthly_revenue
 from tillbook.schema import STORE_TABLES, TableSpec
 from tillbook.shop import Shop
 from tillbook.sources import csv_files, folders
-from tillbook.sources.findings_json import is_complete, read_findings
-from tillbook.sources.inputs import read_delivery
+from tillbook.sources.findings_json import is_complete, read_findings, without_missing_rates
+from tillbook.sources.inputs import table_path
 from tillbook.sources.store import Store
 from tillbook.sources.text_files import read_texts, write_texts
 
@@ -131,7 +131,7 @@ class ThreeLayerRun:
 
     def export_findings(self) -> None:
         shop = self._shop()
-        publish_findings(shop, findings_cells(shop, distinct_orders(shop.orders)), self.folder)
+        publish_findings(shop, findings_cells(shop, read_cleaning(self.spark, self.folder)), self.folder)
 
     def narrate(self) -> None:
         narrated = with_narrative(self._findings()).select(F.lit("offline").alias("route"), "narrative")
@@ -174,14 +174,12 @@ class ThreeLayerRun:
         return Shop(*map(store.read, STORE_TABLES))
 
     def _findings(self) -> DataFrame:
-        """The written findings. A method that nobody paid with has no rate, which leaves them complete."""
-        findings = read_findings(self.spark, f"{self.folder}/findings")
-        return findings.withColumn("rates", F.map_filter("rates", lambda _, rate: rate.isNotNull()))
+        return without_missing_rates(read_findings(self.spark, f"{self.folder}/findings"))
 
     def _attempt_folder(self) -> str:
         """Where this delivery's markers go. A delivery other than the last one starts again from the load."""
-        files = sorted(path for rows in read_delivery(self.spark, self.data_dir).values() for path in rows.inputFiles())
-        delivery = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+        stamps = [folders.stamp(self.spark, table_path(self.data_dir, f"staged_{spec.name}")) for spec in STORE_TABLES]
+        delivery = hashlib.sha256("\n".join(stamps).encode()).hexdigest()[:16]
         attempts = sorted(folders.list_names(self.spark, f"{self.folder}/_progress"))
         name = attempts[-1] if attempts and attempts[-1].endswith(delivery) else f"{len(attempts):06d}-{delivery}"
         folders.make_folder(self.spark, f"{self.folder}/_progress/{name}")

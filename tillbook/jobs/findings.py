@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.concurrency import run_together
 from tillbook.jobs.common import output_folder
 from tillbook.plans.cleaning import distinct_orders, quantity_fences
 from tillbook.plans.findings import findings, findings_cells, with_rate_columns
@@ -24,12 +23,8 @@ def findings_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def publish_findings(shop: Shop, cells: DataFrame, folder: str) -> DataFrame:
     """Write a shop's findings and read them back. Nothing is written unless its revenue reconciles."""
-    summary, _ = run_together(
-        cells.sparkSession,
-        lambda: findings(cells, quantity_fences(cells)),
-        lambda: require_reconciled(reconciliation(shop, cells)),
-    )
-    return write_findings(summary, f"{folder}/findings")
+    require_reconciled(reconciliation(shop, cells))
+    return write_findings(findings(cells, quantity_fences(cells)), f"{folder}/findings")
 
 
 def findings_by_city(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

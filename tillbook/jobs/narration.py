@@ -15,10 +15,16 @@ from tillbook.narration.hosted_model import ANSWER_SCHEMA, ChatModel, Model, ask
 from tillbook.operators.joins import stacked
 from tillbook.plans.cleaning import distinct_orders, quantity_fences
 from tillbook.plans.findings import findings, findings_cells, method_rate
-from tillbook.sources.findings_json import complete_findings, parse_documents
+from tillbook.sources.findings_json import (
+    complete_findings,
+    is_complete,
+    parse_documents,
+    read_findings,
+    without_missing_rates,
+)
 from tillbook.sources.folders import checkpointed, publish
 from tillbook.sources.inputs import read_shop, read_table
-from tillbook.sources.text_files import read_texts, write_texts
+from tillbook.sources.text_files import read_texts, read_whole_files, write_texts
 from tillbook.sources.versioned import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -96,11 +102,21 @@ def saved_narrative_check(spark: SparkSession, data_dir: str, output_dir: str |
 def check_saved_texts(folder: str, complete: DataFrame) -> TextCheck:
     """Check a folder of saved narratives against their findings. It generates no text and leaves the folder alone."""
     texts = read_texts(complete.sparkSession, folder, "reply_id bigint, report_id bigint")
-    results = checkpointed(
-        figures.with_verdict(figures.with_needles(texts, complete)).select(
-            "reply_id", "report_id", F.length("narrative").alias("text_length"), "results", "all_passed"
-        )
-    )
+    return _check(figures.with_needles(texts, complete), "reply_id", "report_id")
+
+
+def check_text_files(spark: SparkSession, texts_path: str, findings_path: str) -> TextCheck:
+    """Check narratives kept one per file, such as hand-edited ones, against a single findings document."""
+    document = without_missing_rates(read_findings(spark, findings_path, indented=True)).where(is_complete())
+    if document.count() != 1:
+        raise ValueError(f"{findings_path} does not hold exactly one complete findings document")
+    needles = document.select(figures.needles()).scalar()
+    return _check(read_whole_files(spark, texts_path).withColumn("needles", needles), "file_name")
+
+
+def _check(texts: DataFrame, *labels: str) -> TextCheck:
+    length = F.length("narrative").alias("text_length")
+    results = checkpointed(figures.with_verdict(texts).select(*labels, length, "results", "all_passed"))
     return TextCheck(results, results.where(~F.col("all_passed")).count())
 
 

@@ -43,24 +43,25 @@ def lookup(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in a batch; nulls equal each other."""
-    return _filter_join(table, batch, keys, "left_semi")
+def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str], nulls_equal: bool = False) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch."""
+    return _filter_join(table, batch, keys, "left_semi", nulls_equal)
 
 
-def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch, unique in `keys`, that a large table does not hold yet; nulls equal each other.
+def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str], nulls_equal: bool = False) -> DataFrame:
+    """The rows of a batch, unique in `keys`, that a large table does not hold yet.
 
     An anti join can broadcast only its right side. Cutting the table down to the batch's keys first lets
     Spark scan it in place whenever the batch is small.
     """
-    present = matching(table.select(*keys), batch, keys).distinct()
-    return _filter_join(batch, present, keys, "left_anti")
+    present = matching(table.select(*keys), batch, keys, nulls_equal)
+    return _filter_join(batch, present, keys, "left_anti", nulls_equal)
 
 
-def _filter_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _filter_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_equal: bool) -> DataFrame:
     renamed = other.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    return rows.join(renamed, all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys), how)
+    pairs = [(F.col(key), F.col(f"_other_{key}")) for key in keys]
+    return rows.join(renamed, all_of(a.eqNullSafe(b) if nulls_equal else a == b for a, b in pairs), how)
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:

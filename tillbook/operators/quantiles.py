@@ -3,7 +3,7 @@
 There are three ways to get them, by the kind of column:
 
 * `measure_fences` for counts and scores, which take few distinct values however many rows there are;
-* `ranked_values` and `exact_fences` for amounts, whose distinct values must stay spread over the cluster;
+* `ranked_values.RankedValues` for amounts, whose distinct values must stay spread over the cluster;
 * `approximate_fences` when one pass with a fixed-size sketch per group is enough.
 """
 
@@ -13,18 +13,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType
-
-from tillbook.operators.joins import lookup
 
 IQR_MULTIPLE = Decimal("1.5")
 QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
 
-# Amounts are bucketed on a log scale, so a bucket spans 0.1% of its magnitude and their number is bounded.
-_BUCKETS_PER_LOG_UNIT = 1024
-
 
 @dataclass(frozen=True)
 class Fences:
@@ -51,10 +45,6 @@ def with_fences(quartiles: DataFrame, multiple: Decimal = IQR_MULTIPLE) -> DataF
     return quartiles.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
 
 
-def within_fences(value: str) -> Column:
-    return F.col(value).between(F.col("lower_fence"), F.col("upper_fence"))
-
-
 def weighted_quantile(value: Column | str, share: Decimal | float, weight: str) -> Column:
     """Aggregate: an exact quantile of a histogram. It holds one counter per distinct value."""
     return F.percentile(value, float(share), F.col(weight))
@@ -66,74 +56,6 @@ def measure_fences(histogram: DataFrame, value: str, weight: str, multiple: Deci
     return Fences(**with_fences(quartiles, multiple).first().asDict())
 
 
-def ranked_values(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """The distinct non-null values of each group, each with the ranks that its `weight` rows would take.
-
-    A value occupies the ranks from `first_rank`, counted from 0, up to but excluding `end_rank`.
-    Running totals are taken inside narrow value buckets and then across the buckets' sums, so even a
-    group that holds most of the table is spread over many tasks.
-    """
-    amount = F.col(value).cast("double")
-    bucket = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BUCKETS_PER_LOG_UNIT)
-    histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(group, value)
-        .agg(F.count("*").alias("weight"))
-        .withColumn("_bucket", bucket)
-    )
-    bucket_starts = (
-        histogram.groupBy(group, "_bucket")
-        .agg(F.sum("weight").alias("weight"))
-        .select(group, "_bucket", _weight_before([group], "_bucket").alias("_bucket_start"))
-    )
-    first_rank = F.col("_bucket_start") + _weight_before([group, "_bucket"], value)
-    return (
-        histogram.join(bucket_starts, [group, "_bucket"])
-        .select(group, value, "weight", first_rank.alias("first_rank"))
-        .withColumn("end_rank", F.col("first_rank") + F.col("weight"))
-    )
-
-
-def _weight_before(partition: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("weight").over(so_far) - F.col("weight")
-
-
-def rank_spans(ranked: DataFrame, group: str) -> DataFrame:
-    """The run of ranks that each group's rows cover: `span_rows` of them from `span_start`."""
-    return ranked.groupBy(group).agg(F.min("first_rank").alias("span_start"), F.sum("weight").alias("span_rows"))
-
-
-def exact_fences(
-    ranked: DataFrame, spans: DataFrame, group: str, value: str, multiple: Decimal = IQR_MULTIPLE
-) -> DataFrame:
-    """Add to each row of `spans` the quartiles and fences of the values ranked inside it.
-
-    Only the two values on either side of each quartile are aggregated, and decimals stay exact.
-    """
-    value_type = ranked.schema[value].dataType
-    is_decimal = isinstance(value_type, DecimalType)
-    result_type = DecimalType(min(value_type.precision + 2, 38), value_type.scale + 2) if is_decimal else DoubleType()
-
-    def steps(share: Decimal) -> Column:
-        return (F.col("span_rows") - 1) * F.lit(share)
-
-    def holds(step: Column) -> Column:
-        rank = F.col("span_start") + step.cast("long")
-        return (F.col("first_rank") <= rank) & (rank < F.col("end_rank"))
-
-    neighbours, quartiles, is_neighbour = [], {}, F.lit(False)
-    for name, share in QUARTILES.items():
-        for side, step in (("below", F.floor(steps(share))), ("above", F.ceil(steps(share)))):
-            is_neighbour |= holds(step)
-            neighbours.append(F.max(F.when(holds(step), F.col(value))).alias(f"{name}_{side}"))
-        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        quartiles[name] = (below + (above - below) * (steps(share) % 1).cast("decimal(2,2)")).cast(result_type)
-
-    found = lookup(ranked, spans, group, "inner").where(is_neighbour).groupBy(*spans.columns).agg(*neighbours)
-    return with_fences(found.withColumns(quartiles).select(*spans.columns, *QUARTILES), multiple)
-
-
 def approximate_fences(
     rows: DataFrame, by: Sequence[Column | str], value: str, rank_error: float = 0.001, multiple: Decimal = IQR_MULTIPLE
 ) -> DataFrame:

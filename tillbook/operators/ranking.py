@@ -54,13 +54,15 @@ def highest(value: Column | str, score: Column, *tie_breaks: Column | str) -> Co
     return F.min_by(value, F.when(score.isNotNull(), F.struct(-score, *tie_breaks)))
 
 
-def number_in_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], label: str) -> DataFrame:
+def number_in_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], label: str, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add each row's `place` in its group, from 1, and the `first_label` of the group; null keys are equal.
 
     Ordinary groups are numbered by a window. Hot groups, which that would put in one task each, are
-    range-sorted across the cluster instead.
+    range-sorted across the cluster instead. They are sampled from `keys_like` if that is cheaper to scan.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if keys_like is None else keys_like, keys)
     if not hot:
         return _number_by_window(rows, keys, order, label)
     is_hot = fingerprint(keys).isin(*hot)

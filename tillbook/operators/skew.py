@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SAMPLE_RATE = 0.01
 MIN_HOT_ROWS = 5_000
 SLICES_PER_PARTITION = 8
-SAMPLED_ROWS_PER_SLICE = 100
 
 
 def fingerprint(keys: Sequence[str]) -> Column:
@@ -25,12 +25,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     can be hot, so the result is bounded by the partition count, not by the data. It comes from a sample
     and only guides how work is spread; no result may depend on it.
     """
-    row_count = rows.count()
-    if row_count < MIN_HOT_ROWS:
-        return {}
     slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(row_count / slices, MIN_HOT_ROWS)
-    sample = rows.select(*keys).sample(SAMPLED_ROWS_PER_SLICE / slice_rows, seed=0)
-    frequent = sample.groupBy(fingerprint(keys)).count().where(F.col("count") > SAMPLED_ROWS_PER_SLICE)
-    hottest = frequent.orderBy(F.desc("count")).limit(slices).collect()
-    return {key: math.ceil(count / SAMPLED_ROWS_PER_SLICE) for key, count in hottest}
+    sample = rows.select(*keys).sample(SAMPLE_RATE, seed=0).select(fingerprint(keys).alias("key"))
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(slices + 1).collect())
+    slice_size = max(counts.pop(None, 0) / slices, MIN_HOT_ROWS * SAMPLE_RATE)
+    return {key: math.ceil(count / slice_size) for key, count in counts.items() if count > slice_size}

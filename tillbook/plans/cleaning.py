@@ -57,13 +57,14 @@ def _merge_submits(orders: DataFrame, *aggregates: Column) -> DataFrame:
 
 def flag_duplicates(orders: DataFrame) -> DataFrame:
     """Every row, normalised, with its `submit_number`, its group's `first_order_id` and `is_duplicate`."""
-    tie_breaks = [name for name in orders.columns if name not in ORDERS.columns]
-    order = [F.asc_nulls_last("order_id"), *tie_breaks]
-    numbered = number_in_groups(normalise(orders), NATURAL_KEY, order, label="order_id")
-    is_duplicate = F.col("submit_number") > 1
-    return numbered.withColumnsRenamed({"place": "submit_number", "first_label": "first_order_id"}).withColumns(
-        {"is_duplicate": is_duplicate, "dropped": is_duplicate.cast("long")}
-    )
+    numbered = number_in_groups(normalise(orders), NATURAL_KEY, [F.asc_nulls_last("order_id")], label="order_id")
+    names = {"place": "submit_number", "first_label": "first_order_id"}
+    return numbered.withColumns(flags(F.col("place") > 1)).withColumnsRenamed(names)
+
+
+def flags(is_duplicate: Column) -> dict[str, Column]:
+    """The columns by which summaries tell a kept row from one that cleaning drops."""
+    return {"is_duplicate": is_duplicate, "dropped": is_duplicate.cast("long")}
 
 
 def histogram(kept: DataFrame, *columns: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import all_of
 from tillbook.operators.joins import absent_from, stacked
 from tillbook.plans.cleaning import NATURAL_KEY, distinct_orders, normalise, quantity_fences
 from tillbook.plans.merges import CHANGEABLE, new_orders
@@ -46,11 +47,9 @@ class MonthlyRevenueTable:
         batch_id = self.months.version()
         offered = spooled(distinct_orders(new_orders(batch, self.shop.orders)))
         first_day, last_day = offered.agg(F.min("order_date"), F.max("order_date")).first()
-        history = self.shop.orders
-        for name in CHANGEABLE:
-            history = history.where(F.col(name).eqNullSafe(ORDERS.field(name).default))
-        seen = stacked([normalise(history), self.added.read().where(F.col("batch_id") < batch_id)])
-        unseen = absent_from(offered, seen.where(F.col("order_date").between(first_day, last_day)), NATURAL_KEY)
+        seen = stacked([self._comparable_history(), self.added.read().where(F.col("batch_id") < batch_id)])
+        nearby = seen.where(F.col("order_date").between(first_day, last_day))
+        unseen = absent_from(offered, nearby, NATURAL_KEY, nulls_equal=True)
         mark = self.received_through() if received_through is None else received_through
         self._commit(self.added.write(unseen, batch_id), mark)
 
@@ -76,6 +75,11 @@ class MonthlyRevenueTable:
     def read(self) -> DataFrame:
         return self.months.read().drop("received_through")
 
+    def _comparable_history(self) -> DataFrame:
+        """A feed order is unrated and not returned, so only such stored orders can be its twin."""
+        is_untouched = all_of(F.col(name).eqNullSafe(ORDERS.field(name).default) for name in CHANGEABLE)
+        return distinct_orders(self.shop.orders.where(is_untouched))
+
     def _commit(self, kept: DataFrame, received_through: int | None) -> None:
         self.cells.write(month_cells(self.shop, kept), batch_id=self.months.version())
         cells = self.cells.read()

@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start, year_month
 from tillbook.functions.money import money, total
-from tillbook.operators.joins import lookup
-from tillbook.operators.quantiles import (
-    Fences,
-    approximate_fences,
-    exact_fences,
-    rank_spans,
-    ranked_values,
-    within_fences,
-)
+from tillbook.operators.quantiles import Fences, approximate_fences
+from tillbook.operators.ranked_values import RankedValues
 from tillbook.plans.cleaning import distinct_orders, histogram, kept_orders, quantity_fences
 from tillbook.shop import Shop
-from tillbook.sources.folders import checkpointed, spooled
+from tillbook.sources.folders import checkpointed
 
 
 def order_fences(orders: DataFrame) -> Fences:
@@ -51,64 +44,21 @@ def bulk_orders(shop: Shop, fences: Fences) -> DataFrame:
     )
 
 
-def _category_values(shop: Shop) -> DataFrame:
-    priced = shop.with_value(distinct_orders(shop.orders), "category", how="inner")
-    return spooled(ranked_values(priced, "category", "order_value"))
-
-
 def value_outliers(shop: Shop) -> DataFrame:
     """Per category, the exact fences of order value and the orders and revenue that lie outside them."""
-    ranked = _category_values(shop)
-    fences = spooled(exact_fences(ranked, rank_spans(ranked, "category"), "category", "order_value"))
-    outside = F.when(~within_fences("order_value"), F.col("weight"))
-    return (
-        lookup(ranked, fences, "category", "inner")
-        .groupBy("category", F.col("span_rows").alias("order_count"), "q1", "q3", "lower_fence", "upper_fence")
-        .agg(total(outside).alias("outlier_orders"), money(total(outside * F.col("order_value"))).alias("outlier_revenue"))
-    )
+    names = {"row_count": "order_count", "outlier_rows": "outlier_orders", "outlier_sum": "outlier_revenue"}
+    return _category_values(shop).outliers().withColumn("outlier_sum", money("outlier_sum")).withColumnsRenamed(names)
 
 
 def trimmed_values(shop: Shop) -> DataFrame:
-    """Per category, apply the outlier rule to what remains until it removes nothing more.
-
-    Large outliers widen the fences and so hide smaller ones. Trimming only ever cuts the ends off the sorted
-    values, so they are ranked once, and each pass merely narrows a span of ranks. The orders are read once.
-    """
-    ranked = _category_values(shop)
-    spans = rank_spans(ranked, "category").withColumns({"all_rows": F.col("span_rows"), "rounds": F.lit(0)})
-    while True:
-        state = spooled(_trim_once(ranked, spans))
-        if state.where("trimmed").isEmpty():
-            break
-        spans = state.select(*spans.columns)
-    return state.select(
-        "category",
-        "rounds",
-        (F.col("all_rows") - F.col("span_rows")).alias("removed_orders"),
-        F.col("span_rows").alias("remaining_orders"),
-        "lower_fence",
-        "upper_fence",
-    )
+    """Per category, apply the outlier rule until it removes nothing: large outliers hide smaller ones."""
+    names = {"removed_rows": "removed_orders", "remaining_rows": "remaining_orders"}
+    return _category_values(shop).trimmed().withColumnsRenamed(names)
 
 
-def _trim_once(ranked: DataFrame, spans: DataFrame) -> DataFrame:
-    fences = exact_fences(ranked, spans, "category", "order_value")
-    in_span = (F.col("first_rank") - F.col("span_start")).between(0, F.col("span_rows") - 1)
-    survivors = (
-        lookup(ranked, fences, "category", "inner")
-        .where(in_span & within_fences("order_value"))
-        .groupBy(*fences.columns)
-        .agg(F.min("first_rank").alias("next_start"), F.sum("weight").alias("next_rows"))
-    )
-    trimmed = F.col("next_rows") < F.col("span_rows")
-    return survivors.withColumns(
-        {
-            "span_start": F.col("next_start"),
-            "span_rows": F.col("next_rows"),
-            "rounds": F.col("rounds") + trimmed.cast("int"),
-            "trimmed": trimmed,
-        }
-    )
+def _category_values(shop: Shop) -> RankedValues:
+    priced = shop.with_value(distinct_orders(shop.orders), "category", how="inner")
+    return RankedValues(priced, "category", "order_value")
 
 
 def approximate_value_fences(shop: Shop) -> DataFrame:

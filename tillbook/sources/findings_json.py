@@ -49,6 +49,11 @@ def read_findings(spark: SparkSession, path: str, keys: StructType | None = None
     return documents.select(*keys.names, *(F.col(place).alias(name) for name, (place, _) in LAYOUT.items()))
 
 
+def without_missing_rates(findings: DataFrame) -> DataFrame:
+    """Drop the null rates of methods that nobody paid with, which do not make written findings incomplete."""
+    return findings.withColumn("rates", F.map_filter("rates", lambda _, rate: rate.isNotNull()))
+
+
 def parse_documents(documents: DataFrame, text: str = "findings_json") -> DataFrame:
     """Add a `status` and the flat findings to rows of untrusted JSON text. Nothing in a text can fail the job.
 

@@ -15,9 +15,11 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file or folder is replaced or grows."""
     file_system, resolved = _resolve(spark, path)
-    return file_system.exists(resolved)
+    status, size = file_system.getFileStatus(resolved), file_system.getContentSummary(resolved).getLength()
+    return f"{status.getPath().toString()} {status.getModificationTime()} {size}"
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
