@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +39,7 @@ def return_odds(shop: Shop) -> DataFrame:
     estimates = [None] * (1 + len(terms))
     if cells.agg(F.min("label") < F.max("label")).first()[0]:
         features = VectorAssembler(inputCols=list(terms), outputCol="features").transform(cells)
-        model = GeneralizedLinearRegression(family="binomial", weightCol="order_count", tol=1e-5).fit(features)
+        model = LogisticRegression(weightCol="order_count", regParam=0.0, tol=1e-10, maxIter=300).fit(features)
         estimates = [model.intercept, *model.coefficients.toArray().tolist()]
 
     rows = one_row_each(

@@ -27,12 +27,14 @@ PROMPT = """Here is what the order data shows. Build the briefing from these fac
 - Sales as first recorded: {raw_text}
 - Gap left by repeated submissions: {delta_text}
 - Share of orders sent back, by way of paying: {rates_text}
-- Most exposed group: {segment_method} in tier {segment_tier} cities, with {segment_rate_text} sent back
+- Most exposed group: {segment_label} in tier {segment_tier} cities, with {segment_rate_text} sent back
 - Best month without bulk orders: {peak_label}, with {peak_text}
 - Best month with bulk orders: {inflated_label}, with {apparent_text}, or {corrected_text} without them
 
 Open with the sales figures, go on to returns and bulk orders, and close with the best month and what to do next."""
 
+UNNAMED_METHOD = "unlabelled payment"
+
 # The template narrative: each heading with its sentences. A sentence whose facts are missing is left out.
 SECTIONS = {
     "SITUATION": (
@@ -40,16 +42,16 @@ SECTIONS = {
         "The unadjusted book shows {raw_text}; repeated submissions of the same order explain the gap of {delta_text}.",
     ),
     "COMPLICATION": (
-        "Parcels come back most often on {top_method}, at {top_rate_text}.",
+        "Parcels come back most often on {top_label}, at {top_rate_text}.",
         "That compares with {compared_rates}.",
-        "The most exposed group is {segment_method} in tier {segment_tier} cities, "
+        "The most exposed group is {segment_label} in tier {segment_tier} cities, "
         "where {segment_rate_text} of orders are sent back.",
         "{misleading_label} tops the unadjusted trend with {apparent_text}, "
         "yet it brings in {corrected_text} when bulk orders are set aside.",
     ),
     "RESOLUTION": (
         "Everyday demand was strongest in {peak_label}, at {peak_text}, so let that month guide stock and staffing.",
-        "Confirm {segment_method} orders from tier {segment_tier} cities before dispatch, "
+        "Confirm {segment_label} orders from tier {segment_tier} cities before dispatch, "
         "and ask those buyers why they send parcels back.",
         "Keep the accounts on the cleaned order book.",
     ),
@@ -86,6 +88,8 @@ def with_phrases(findings: DataFrame) -> DataFrame:
     )
     return phrased.withColumns(
         {
+            "top_label": F.coalesce(F.when(F.col("top_method") == "", UNNAMED_METHOD), "top_method"),
+            "segment_label": F.coalesce(F.when(F.col("segment_method") == "", UNNAMED_METHOD), "segment_method"),
             "compared_rates": F.nullif("other_rates", F.lit("")),
             "misleading_label": F.when(F.col("peak_moved"), F.col("inflated_label")),
         }

@@ -104,13 +104,13 @@ def is_complete() -> Column:
 def _is_json_object(text: Column) -> Column:
     """Whether a text is one JSON object and nothing else.
 
-    The parser stops after the first value and would miss what follows it. So the text is embedded in an
-    outer object whose last field, a checksum that the text cannot supply, is reached only past valid JSON.
+    The parser stops after the first value and would miss what follows it. So the text is put in an array whose
+    second and last element, a checksum that the text cannot supply, is reached only past exactly one valid value.
     """
-    seal = F.xxhash64(text)
-    outer = F.concat(F.lit('{"document": '), text, F.lit(', "seal": '), seal.cast("string"), F.lit("}"))
-    is_object = F.btrim(text, F.lit(" \t\r\n")).like("{%}")
-    return (is_object & (F.from_json(outer, "seal bigint", _STRICT_JSON).seal == seal)).eqNullSafe(True)
+    seal = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(', "'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    starts_as_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return (starts_as_object & (F.slice(elements, 2, 2) == F.array(seal))).eqNullSafe(True)
 
 
 def _sections() -> dict[str, str | dict[str, str]]:
