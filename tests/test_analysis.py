@@ -87,7 +87,8 @@ def test_the_peak_is_called_distorted_only_if_bulk_orders_moved_it(spark, shop_d
 
 
 def test_the_chart_title_says_only_what_is_known(spark, shop_dir, tmp_path):
-    assert returns.rate_chart_data(spark, shop_dir).first().title == "66.7% of COD orders come back, about 1x the CARD rate"
+    title = returns.rate_chart_data(spark, shop_dir).first().title
+    assert title == "66.7% of COD orders come back, about 1 times the CARD rate"
     cod_only = write_tables(tmp_path, shop_orders=ORDERS[1:2])
     assert returns.rate_chart_data(spark, cod_only).first().title == "100.0% of COD orders come back"
 

@@ -84,4 +84,4 @@ def test_a_running_stream_takes_a_backlog_in_batches_and_keeps_state_on_disk(spa
     assert len(batches) == 2 and sum(progress.numInputRows for progress in batches) == len(ORDER_FEED)
     assert any(metric.startswith("rocksdb") for metric in batches[0].stateOperators[0].customMetrics)
     assert tuples(table.read().select("first_order_id", "submits")) == [("F0", 3), ("F5", 2)]
-    assert all(spark.conf.get(name, None) is None for name in live.STATE_SETTINGS)
+    assert all(spark.conf.get(name, None) is None for name in live.STREAM_SETTINGS)

@@ -52,7 +52,7 @@ def offline_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def online_narratives(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Model | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Model | None = None, tasks: int = 4
 ) -> DataFrame:
     """Have a hosted model narrate every document, keeping each text or error in `model_answers/`.
 
@@ -62,9 +62,9 @@ def online_narratives(
     answers = SnapshotTable(spark, f"{output_folder(spark, output_dir)}/model_answers")
     answered = answers.read(ANSWER_SCHEMA).where(F.col("status") == "success")
     pending = parse_documents(read_table(spark, data_dir, "findings_docs").join(answered, "report_id", "left_anti"))
-    is_complete = F.col("status") == "complete"
-    asked = ask_model(templates.with_prompt(pending.where(is_complete)), model or ChatModel.from_settings(spark))
-    not_asked = pending.where(~is_complete).select(
+    is_sound = F.col("status") == "complete"
+    asked = ask_model(templates.with_prompt(pending.where(is_sound)), model or ChatModel.from_settings(spark), tasks)
+    not_asked = pending.where(~is_sound).select(
         "report_id", F.lit("error").alias("status"), F.concat(F.lit("the findings are "), "status").alias("message")
     )
     return answers.replace(stacked([answered, asked, not_asked]))
@@ -78,9 +78,9 @@ def narration_run(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = output_folder(spark, output_dir)
     documents = read_table(spark, data_dir, "findings_docs")
     parsed = parse_documents(documents)
-    is_complete = F.col("status") == "complete"
-    chosen = replies.choose_narratives(parsed.where(is_complete), read_table(spark, data_dir, "model_replies"))
-    damaged = parsed.where(~is_complete).select(*documents.columns, F.col("status").alias("reason"))
+    is_sound = F.col("status") == "complete"
+    chosen = replies.choose_narratives(parsed.where(is_sound), read_table(spark, data_dir, "model_replies"))
+    damaged = parsed.where(~is_sound).select(*documents.columns, F.col("status").alias("reason"))
     saved, _ = run_together(
         spark,
         lambda: write_texts(chosen, f"{folder}/narratives", partition_by="route"),

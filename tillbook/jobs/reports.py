@@ -158,7 +158,7 @@ def publish_reports(shop: Shop, folder: str) -> DataFrame:
         partial(write, "distinct_sources", reports.distinct_sources, shop.customers),
     )
     controls = stacked(_control_figures(name, rows) for name, rows in sorted(written.items()))
-    return publish(controls.repartition(1), f"{folder}/report_controls")
+    return publish(controls, f"{folder}/report_controls")
 
 
 def _control_figures(name: str, rows: DataFrame) -> DataFrame:

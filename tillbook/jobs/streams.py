@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.common import output_folder, presented
 from tillbook.plans.outliers import order_fences
+from tillbook.sources.findings_json import complete_findings
+from tillbook.sources.folders import spooled
 from tillbook.sources.inputs import read_shop, read_table, stream_table
 from tillbook.streaming import orders, replies, updates
 
@@ -57,6 +59,7 @@ def stream_order_updates(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_figure_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check model texts as they arrive, and count each day's passes."""
-    texts = stream_table(spark, data_dir, "model_replies")
+    texts, backlog = stream_table(spark, data_dir, "model_replies"), read_table(spark, data_dir, "model_replies")
+    findings = spooled(complete_findings(read_table(spark, data_dir, "findings_docs")))
     folder = f"{output_folder(spark, output_dir)}/figure_checks"
-    return replies.figure_checks(texts, read_table(spark, data_dir, "findings_docs"), folder).catch_up()
+    return replies.figure_checks(texts, findings, backlog, folder).catch_up()

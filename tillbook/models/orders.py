@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.concurrency import run_together
 from tillbook.functions.columns import clamped
-from tillbook.models.additive import IDENTITY, LOG_ODDS, Effect, fit
-from tillbook.plans.cleaning import kept_orders
+from tillbook.models.additive import IDENTITY, LOG_ODDS, Effect, Link, fit
+from tillbook.plans.cleaning import distinct_orders, kept_orders
 from tillbook.shop import Shop
 from tillbook.sources.folders import spooled
 
@@ -34,13 +35,17 @@ def return_risk(shop: Shop, scored_from: date) -> DataFrame:
 
     Only what is known at dispatch is used, so the rating is not.
     """
-    orders = shop.with_product(kept_orders(shop.orders), "category", "price", how="left")
-    orders = shop.with_customer(orders, "city_tier", "acquisition_source", how="left")
-    orders = orders.withColumn("price_band", F.floor(F.log2("price")))
-    orders = spooled(orders.select("order_id", "order_date", "returned", *_inputs(RISK_EFFECTS)))
+
+    def with_inputs(orders: DataFrame, *labels: str) -> DataFrame:
+        orders = shop.with_product(orders, "category", "price", how="left")
+        orders = shop.with_customer(orders, "city_tier", "acquisition_source", how="left")
+        return orders.withColumn("price_band", F.floor(F.log2("price"))).select(*labels, *_inputs(RISK_EFFECTS))
+
     is_past = F.col("order_date") < scored_from
-    model = fit(orders.where(is_past), (F.col("returned") == 1).cast("double"), RISK_EFFECTS, LOG_ODDS)
-    return model.transform(orders.where(~is_past)).select("order_id", "returned", F.col("prediction").alias("risk"))
+    training = with_inputs(distinct_orders(shop.orders.where(is_past)), "returned")
+    recent = with_inputs(kept_orders(shop.orders.where(~is_past)), "order_id", "returned")
+    scored = _fit_and_predict(training, (F.col("returned") == 1).cast("double"), RISK_EFFECTS, LOG_ODDS, recent)
+    return scored.select("order_id", "returned", F.col("prediction").alias("risk"))
 
 
 def predicted_ratings(orders: DataFrame, tested_from: date) -> DataFrame:
@@ -48,12 +53,23 @@ def predicted_ratings(orders: DataFrame, tested_from: date) -> DataFrame:
 
     Later rated orders are predicted too, without being learned from, to show how well the model does.
     """
-    kept = spooled(kept_orders(orders).select("order_id", "order_date", "rating", *_inputs(RATING_EFFECTS)))
+    columns = ["rating", *_inputs(RATING_EFFECTS)]
     is_training = F.col("rating").isNotNull() & (F.col("order_date") < tested_from)
+    training = distinct_orders(orders.where(is_training)).select(*columns)
+    others = kept_orders(orders.where(~is_training)).select("order_id", *columns)
     above_middle = clamped(F.col("rating"), LOWEST_RATING, HIGHEST_RATING) - MIDDLE_RATING
-    model = fit(kept.where(is_training), above_middle, RATING_EFFECTS, IDENTITY)
+    scored = _fit_and_predict(training, above_middle, RATING_EFFECTS, IDENTITY, others)
     predicted = clamped(F.col("prediction") + MIDDLE_RATING, LOWEST_RATING, HIGHEST_RATING)
-    return model.transform(kept.where(~is_training)).select("order_id", "rating", predicted.alias("predicted_rating"))
+    return scored.select("order_id", "rating", predicted.alias("predicted_rating"))
+
+
+def _fit_and_predict(
+    training: DataFrame, target: Column, effects: tuple[Effect, ...], link: Link, rows: DataFrame
+) -> DataFrame:
+    model, stored = run_together(
+        rows.sparkSession, lambda: fit(spooled(training), target, effects, link), lambda: spooled(rows)
+    )
+    return model.transform(stored)
 
 
 def _inputs(effects: tuple[Effect, ...]) -> list[str]:

@@ -33,9 +33,9 @@ def needles() -> Column:
     ).alias("needles")
 
 
-def with_needles(texts: DataFrame, findings: DataFrame, key: str = "report_id") -> DataFrame:
-    """The texts that have findings, each with its `needles`."""
-    return lookup(texts, findings.select(key, needles()), key, "inner")
+def with_needles(texts: DataFrame, findings: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """The texts whose `report_id` has findings, each with its `needles`."""
+    return lookup(texts, findings.select("report_id", needles()), "report_id", "inner", keys_like)
 
 
 def with_verdict(texts: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def figure_details(replies: DataFrame, findings: DataFrame) -> DataFrame:
     def check(figure: str) -> Column:
         needle = F.col("needles")[figure]
         passed = F.col("text").contains(needle)
-        is_whole = F.lit(True) if figure == "peak_month" else F.array_contains("values", F.ltrim(needle, F.lit("-")))
+        unsigned = F.replace(needle, F.lit("-"), F.lit(""))
+        is_whole = F.lit(True) if figure == "peak_month" else F.array_contains("values", unsigned)
         return record(figure=figure, needle=needle, passed=passed, passed_strict=passed & is_whole)
 
     return (
@@ -110,5 +111,4 @@ def _numbers(text: Column) -> Column:
 
 def _canonical(number: Column) -> Column:
     """A number without idle zeros, so that equal values are equal texts however many digits they have."""
-    cut = F.when(number.contains("."), F.rtrim(F.rtrim(number, F.lit("0")), F.lit("."))).otherwise(number)
-    return F.regexp_replace(cut, r"\A0+(?=[0-9])", "")
+    return F.regexp_extract(number, r"\A0*([0-9]+(?:\.[0-9]*[1-9])?)", 1)

@@ -89,10 +89,11 @@ def _may_pass(error: OSError) -> bool:
     return not isinstance(error, urllib.error.HTTPError) or error.code == 429 or error.code >= 500
 
 
-def ask_model(prompts: DataFrame, model: Model, calls_per_task: int = 8) -> DataFrame:
+def ask_model(prompts: DataFrame, model: Model, tasks: int, calls_per_task: int = 8) -> DataFrame:
     """One answer per row of `report_id`, `instruction` and `prompt`: a text and its tokens, or an error message.
 
-    Calls are billed and not repeatable, so store the result before using it twice.
+    At most `tasks` x `calls_per_task` calls are open at once, however large the cluster is. They are billed
+    and not repeatable, so store the result before using it twice.
     """
 
     def answer(request: dict) -> dict:
@@ -109,4 +110,5 @@ def ask_model(prompts: DataFrame, model: Model, calls_per_task: int = 8) -> Data
             for batch in batches:
                 yield pa.RecordBatch.from_pylist(list(pool.map(answer, batch.to_pylist())), schema=_ANSWER)
 
-    return prompts.select("report_id", "instruction", "prompt").mapInArrow(answer_batches, ANSWER_SCHEMA)
+    requests = prompts.select("report_id", "instruction", "prompt").repartition(tasks, "report_id")
+    return requests.mapInArrow(answer_batches, ANSWER_SCHEMA)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import clamped, one_row_each
+from tillbook.functions.columns import clamped, one_row_each, record
+from tillbook.operators.joins import stacked
 
 # Upper limits of |r|, exclusive, for each conventional label of strength.
 STRENGTH_BANDS = ((0.2, "negligible"), (0.4, "weak"), (0.7, "moderate"))
@@ -20,15 +21,15 @@ def correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[st
     `r` is null where a column is constant; Spark's own `corr` would raise there in ANSI mode.
     """
     moments = [
-        F.struct(
-            F.regr_count(a, b).alias("n"),
-            F.regr_sxy(a, b).alias("sxy"),
-            F.regr_sxx(a, b).alias("sxx"),
-            F.regr_syy(a, b).alias("syy"),
-        ).alias(f"_pair{index}")
-        for index, (a, b) in enumerate(pairs)
+        record(
+            column_a=a,
+            column_b=b,
+            pair_count=F.regr_count(a, b),
+            r=_pearson(F.regr_sxy(a, b), F.regr_sxx(a, b), F.regr_syy(a, b)),
+        )
+        for a, b in pairs
     ]
-    return _one_row_per_pair(rows.groupBy(*by).agg(*moments), pairs, by)
+    return rows.groupBy(*by).agg(F.array(*moments).alias("pairs")).select(*by, F.inline("pairs"))
 
 
 def correlate_histogram(histogram: DataFrame, pairs: Sequence[tuple[str, str]], weight: str) -> DataFrame:
@@ -37,38 +38,30 @@ def correlate_histogram(histogram: DataFrame, pairs: Sequence[tuple[str, str]],
     The sums are exact decimals, so the result does not depend on row order, a column correlates with
     itself at exactly 1, and unrelated columns at exactly 0.
     """
-    moments = [_exact_moments(a, b, weight).alias(f"_pair{index}") for index, (a, b) in enumerate(pairs)]
-    return _one_row_per_pair(histogram.agg(*moments), pairs, ())
-
-
-def _exact_moments(a: str, b: str, weight: str) -> Column:
     # Doubling makes half numbers whole and leaves r as it is.
-    x, y = ((F.col(name).cast("double") * 2).cast("decimal(10,0)") for name in (a, b))
-    w = F.when(x.isNotNull() & y.isNotNull(), F.col(weight))
-    n = F.sum(w)
+    doubled = {name: (F.col(name).cast("double") * 2).cast("decimal(10,0)") for pair in pairs for name in pair}
+    # A row without values keeps every pair in the result when the histogram is empty.
+    blank = histogram.sparkSession.range(1).toDF(weight)
+    points = stacked([histogram, blank]).select(
+        weight, one_row_each({"column_a": a, "column_b": b, "x": doubled[a], "y": doubled[b]} for a, b in pairs)
+    )
+    x, y = F.col("x"), F.col("y")
+    w = F.when(x.isNotNull() & y.isNotNull(), F.col(weight)).otherwise(0)
 
     def centred(u: Column, v: Column) -> Column:
-        sum_uv, sum_u, sum_v = F.sum(w * u * v), F.sum(w * u), F.sum(w * v)
+        n, sum_uv, sum_u, sum_v = F.sum(w), F.sum(w * u * v), F.sum(w * u), F.sum(w * v)
         exact = F.try_subtract(F.try_multiply(n, sum_uv), F.try_multiply(sum_u, sum_v))
         beyond_38_digits = n.cast("double") * sum_uv - sum_u.cast("double") * sum_v
         return F.coalesce(exact.cast("double"), beyond_38_digits)
 
-    return F.struct(
-        F.coalesce(n, F.lit(0)).alias("n"),
-        centred(x, y).alias("sxy"),
-        centred(x, x).alias("sxx"),
-        centred(y, y).alias("syy"),
+    moments = points.groupBy("column_a", "column_b").agg(
+        F.sum(w).alias("pair_count"), centred(x, y).alias("xy"), centred(x, x).alias("xx"), centred(y, y).alias("yy")
     )
+    return moments.withColumn("r", _pearson(F.col("xy"), F.col("xx"), F.col("yy"))).drop("xy", "xx", "yy")
 
 
-def _one_row_per_pair(moments: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
-    pair_rows = one_row_each(
-        {"column_a": a, "column_b": b, "m": F.col(f"_pair{index}")} for index, (a, b) in enumerate(pairs)
-    )
-    r = F.try_divide("m.sxy", F.sqrt(F.col("m.sxx") * F.col("m.syy")))
-    return moments.select(*by, pair_rows).select(
-        *by, "column_a", "column_b", F.col("m.n").alias("pair_count"), clamped(r, -1.0, 1.0).alias("r")
-    )
+def _pearson(xy: Column, xx: Column, yy: Column) -> Column:
+    return clamped(F.try_divide(xy, F.sqrt(xx * yy)), -1.0, 1.0)
 
 
 def strength_band(r: Column) -> Column:

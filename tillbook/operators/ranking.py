@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -24,10 +25,9 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     numbered = checkpointed(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _INDEX_BITS).cast("int")
-    partitions = numbered.rdd.getNumPartitions()
-    sizes = dict(numbered.groupBy(partition).count().collect()) if partitions > 1 else {}
-    starts = accumulate((sizes.get(number, 0) for number in range(partitions)), initial=1)
-    start = F.array(*(F.lit(number).cast("long") for number in starts))[partition]
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[partition]
     return numbered.withColumn("position", start + F.col("_id") % (1 << _INDEX_BITS)).drop("_id")
 
 

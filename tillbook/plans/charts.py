@@ -24,7 +24,7 @@ def rate_chart(rates: DataFrame, method: str = "COD", baseline: str = "CARD") ->
         "times": rounded_ratio(rate, baseline_rate, 0),
     }
     title = F.coalesce(
-        fill_template("{rate} of {method} orders come back, about {times}x the {baseline} rate", **values),
+        fill_template("{rate} of {method} orders come back, about {times} times the {baseline} rate", **values),
         fill_template("{rate} of {method} orders come back", **values),
         F.lit("Return rate by payment method"),
     )

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import record
 from tillbook.functions.money import money, rate_pct, total
 from tillbook.functions.text import signed_text
 from tillbook.operators.correlation import correlate, correlate_histogram, strength_band
@@ -96,11 +95,8 @@ def returns_cube(shop: Shop) -> DataFrame:
 def correlation_matrix(kept: DataFrame) -> DataFrame:
     """Pearson's `r` for every ordered pair of rating, returned, discount and quantity, with gaps filled."""
     counts = checkpointed(histogram(kept, *CORRELATED_COLUMNS))
-    pairs = list(combinations_with_replacement(CORRELATED_COLUMNS, 2))
-    triangle = correlate_histogram(fill_gaps(counts, counts), pairs, "order_count")
-    a, b = F.col("column_a"), F.col("column_b")
-    both_ways = F.array_distinct(F.array(record(column_a=a, column_b=b), record(column_a=b, column_b=a)))
-    return triangle.select(F.inline(both_ways), "r")
+    pairs = list(product(CORRELATED_COLUMNS, repeat=2))
+    return correlate_histogram(fill_gaps(counts, counts), pairs, "order_count").drop("pair_count")
 
 
 def correlation_bands(matrix: DataFrame) -> DataFrame:

@@ -75,20 +75,17 @@ def typed_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     Columns match by exact name. Undeclared ones are ignored, absent ones are null, and nothing is trimmed.
     """
     headers = _headers(lines).withColumn("indexes", F.array(*map(_index_of, spec.columns)))
-    identity = ["line_id", "file_name", "line"]
-    texts = _split_lines(lines, folders.spooled(headers)).select(
-        *identity,
-        "fault",
-        *(_value(F.get("fields", F.col("indexes")[number])).alias(name) for number, name in enumerate(spec.columns)),
-    )
-    values = {field: parsed(F.col(field.name), field) for field in spec.fields}
+    texts = F.transform("indexes", lambda index: _value(F.get("fields", index)))
+    rows = _split_lines(lines, folders.spooled(headers)).withColumn("texts", texts)
+    text_of = {field: F.get("texts", number) for number, field in enumerate(spec.fields)}
     misfits = [
-        F.when(F.col(field.name).isNotNull() & value.isNull(), f"{field.name} {unfit_problem(field)}")
-        for field, value in values.items()
+        F.when(text.isNotNull() & F.isnull(field.name), f"{field.name} {unfit_problem(field)}")
+        for field, text in text_of.items()
         if not field.is_text
     ]
-    reason = F.coalesce("fault", *misfits).alias("reason")
-    return texts.select(*identity, reason, *(value.alias(field.name) for field, value in values.items()))
+    return rows.withColumns({field.name: parsed(text, field) for field, text in text_of.items()}).select(
+        "line_id", "file_name", "line", F.coalesce("fault", *misfits).alias("reason"), *spec.columns
+    )
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:
@@ -157,7 +154,7 @@ def _headers(lines: DataFrame) -> DataFrame:
         F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("line")
     )
     header = _without_carriage_return(F.col("line"))
-    names = F.when(header != "", F.transform(_fields(header), _unquoted))
+    names = F.when(header != "", _fields(header))
     return first_lines.withColumn("is_crlf", F.col("line").endswith("\r")).withColumn("names", names).drop("line")
 
 
@@ -186,10 +183,10 @@ def _without_carriage_return(line: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    """A line's fields, still quoted; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    """A line's fields without their quotes; null if its quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
     is_valid = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_valid, quoted_fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_valid, F.transform(quoted, _unquoted))
 
 
 def _unquoted(field: Column) -> Column:
@@ -198,7 +195,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def _value(field: Column) -> Column:
-    return F.when(~field.isin(*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)), _unquoted(field))
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
 def _index_of(name: str) -> Column:

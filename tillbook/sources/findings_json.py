@@ -109,7 +109,7 @@ def _is_json_object(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(', "'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
-    starts_as_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    starts_as_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
     return (starts_as_object & (F.slice(elements, 2, 2) == F.array(seal))).eqNullSafe(True)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,20 @@ from pyspark.sql.types import StructType
 from tillbook.sources.folders import publish
 from tillbook.sources.versioned import SnapshotTable
 
-# Used unless the session has chosen otherwise: state on disk, uploaded as changes rather than snapshots.
-STATE_SETTINGS = {
+# Used unless the session has chosen otherwise.
+STREAM_SETTINGS = {
+    # State lives on disk, and is uploaded as changes rather than snapshots.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark refuses to aggregate an aggregation, fearing rows that are emitted twice or dropped by a watermark.
+    # `first_deliveries` emits each row once, and there are no watermarks.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True, eq=False)
 class LiveTable:
@@ -39,7 +46,7 @@ class LiveTable:
         """Resume from the folder's checkpoint: at an interval such as `1 minute`, or once for what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
-        with _default_settings(self.changes.sparkSession):
+        with _STARTING, _default_settings(self.changes.sparkSession):
             return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
     def catch_up(self) -> DataFrame:
@@ -55,9 +62,13 @@ class LiveTable:
 @contextmanager
 def _default_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only that long."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(STREAM_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition opens its own state store, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -65,6 +76,17 @@ def _default_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first delivers it.
+
+    `dropDuplicates` would send all copies of a row to one task; an aggregation merges them before the shuffle.
+    A stream's current time is that of its batch, also in a replay, so a row is new while it has only one.
+    """
+    batch = F.col("_batch_time")
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg((F.min(batch) == F.max(batch)).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def staged(spark: SparkSession, batch: DataFrame, folder: str) -> DataFrame:
     """A batch as an ordinary table of the given session.
 
@@ -86,6 +108,8 @@ class RunningTotals:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows' values. Batch n makes version n + 1, which is how a replay is recognised."""
         if self.table.version() > batch_id:
+            # The rows are still read, because a stream's state advances only as its batch is consumed.
+            rows.write.format("noop").mode("append").save()
             return
         combined = self.read().unionByName(rows.select(*self.schema.names))
         sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in self.schema if f.name not in self.keys]

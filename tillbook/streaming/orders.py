@@ -14,7 +14,7 @@ from tillbook.plans.cleaning import NATURAL_KEY, normalise
 from tillbook.plans.merges import FEED_COLUMNS, with_refusal
 from tillbook.shop import Shop
 from tillbook.sources.versioned import BatchLog
-from tillbook.streaming.live import LiveTable, RunningTotals, staged
+from tillbook.streaming.live import LiveTable, RunningTotals, first_deliveries, staged
 
 LATE_AFTER_HOURS = 24
 
@@ -46,14 +46,14 @@ def order_ingest(feed: DataFrame, shop: Shop, folder: str) -> LiveTable:
         orders = stacked([accepted.read(), quarantine.read()])
         return orders.select("order_id", "order_date", "status", "payment_method", "order_value", "is_late")
 
-    return LiveTable(feed.dropDuplicates(["order_id"]), store, read, folder)
+    return LiveTable(first_deliveries(feed), store, read, folder)
 
 
 def double_submits(feed: DataFrame, folder: str) -> LiveTable:
     """The orders that came under more than one id, however far apart."""
     same_order = [name for name in NATURAL_KEY if name in FEED_COLUMNS]
     repeated = (
-        normalise(feed.dropDuplicates(["order_id"]))
+        normalise(first_deliveries(feed.drop("received_at")))
         .groupBy(*same_order)
         .agg(
             F.min("order_id").alias("first_order_id"),
@@ -100,15 +100,12 @@ def daily_revenue(feed: DataFrame, shop: Shop, folder: str) -> LiveTable:
         utc_day("placed_at").alias("placed_day"),
         is_late().alias("is_late"),
     )
-    return LiveTable(orders.dropDuplicates(["order_id"]), store, read, folder)
+    return LiveTable(first_deliveries(orders), store, read, folder)
 
 
 def bulk_order_alerts(feed: DataFrame, fences: Fences, folder: str) -> LiveTable:
     """One alert per order outside the fences. Only those orders are remembered."""
-    alerts = (
-        feed.where(fences.is_outlier(F.col("quantity")))
-        .select("order_id", "customer_id", "quantity", "placed_at", *map(fences.column, ("lower_fence", "upper_fence")))
-        .dropDuplicates(["order_id"])
-    )
+    bulk = feed.where(fences.is_outlier(F.col("quantity"))).select("order_id", "customer_id", "quantity", "placed_at")
+    alerts = first_deliveries(bulk).select("*", fences.column("lower_fence"), fences.column("upper_fence"))
     log = BatchLog(feed.sparkSession, f"{folder}/alerts", alerts.schema)
     return LiveTable(alerts, log.write, lambda: log.read().drop("batch_id"), folder)

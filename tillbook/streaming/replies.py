@@ -8,23 +8,18 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import utc_day
 from tillbook.narration.figures import with_needles, with_verdict
 from tillbook.narration.replies import has_text
-from tillbook.operators.joins import matching
-from tillbook.sources.findings_json import complete_findings
-from tillbook.streaming.live import LiveTable, RunningTotals, staged
+from tillbook.streaming.live import LiveTable, RunningTotals, first_deliveries
 
 
-def figure_checks(replies: DataFrame, documents: DataFrame, folder: str) -> LiveTable:
-    """Per UTC day, the texts checked against their findings and those that hold all six figures."""
-    spark = replies.sparkSession
-    totals = RunningTotals(
-        spark, f"{folder}/daily_checks", "reply_day date, checked_texts bigint, passed_texts bigint", keys=["reply_day"]
-    )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = staged(spark, batch, folder)
-        findings = complete_findings(matching(documents, arrived.select("report_id").distinct(), ["report_id"]))
-        counts = {"checked_texts": F.lit(1), "passed_texts": F.col("all_passed").cast("long")}
-        totals.add(with_verdict(with_needles(arrived, findings)).withColumns(counts), batch_id)
+def figure_checks(replies: DataFrame, findings: DataFrame, backlog: DataFrame, folder: str) -> LiveTable:
+    """Per UTC day, the texts checked against their findings and those that hold all six figures.
 
-    texts = replies.where(has_text()).select("reply_id", "report_id", "narrative", utc_day("replied_at").alias("reply_day"))
-    return LiveTable(texts.dropDuplicates(["reply_id"]), store, totals.read, folder)
+    Texts are checked before copies are dropped, so that only verdicts enter the state. A stream cannot be
+    sampled, so hot reports are found in `backlog`: the replies that have arrived, as a plain table.
+    """
+    schema = "reply_day date, checked_texts bigint, passed_texts bigint"
+    totals = RunningTotals(replies.sparkSession, f"{folder}/daily_checks", schema, keys=["reply_day"])
+    verdicts = with_verdict(with_needles(replies.where(has_text()), findings, keys_like=backlog)).select(
+        "reply_id", utc_day("replied_at").alias("reply_day"), F.col("all_passed").cast("int").alias("passed_texts")
+    )
+    return LiveTable(first_deliveries(verdicts).withColumn("checked_texts", F.lit(1)), totals.add, totals.read, folder)

@@ -14,7 +14,7 @@ from tillbook.plans.cleaning import normalise
 from tillbook.plans.merges import apply_changes, latest_changes
 from tillbook.plans.returns import SEGMENT
 from tillbook.sources.versioned import BatchLog, SnapshotTable
-from tillbook.streaming.live import LiveTable, RunningTotals, staged
+from tillbook.streaming.live import LiveTable, RunningTotals, first_deliveries, staged
 
 
 class UpdatedOrders:
@@ -45,7 +45,7 @@ def order_updates(updates: DataFrame, orders: DataFrame, folder: str) -> LiveTab
     """Applies updates to a stored copy of the orders. The latest change wins, whenever it arrives."""
     stored = UpdatedOrders(orders, folder)
     changes = (
-        updates.dropDuplicates(["update_id"])
+        first_deliveries(updates)
         .groupBy("order_id")
         .agg(*latest_changes(), F.count("*").alias("update_count"), F.max("changed_at").alias("last_changed_at"))
     )
