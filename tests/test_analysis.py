@@ -35,7 +35,8 @@ def test_cleaning_writes_both_tables_and_a_rerun_replaces_them(spark, shop_dir,
 
 
 def test_both_ways_of_rounding_a_tie_are_reported(spark, shop_dir):
-    assert tuples(cleaning.revenue_reconciliation(spark, shop_dir)) == [(8, 7, 1, 9353.27, 8953.27, 400, 8953.26, 400, True)]
+    reconciled = cleaning.revenue_reconciliation(spark, shop_dir)
+    assert tuples(reconciled) == [(8, 7, 1, 9353.27, 8953.27, 400, 8953.26, 400, True)]
 
 
 def test_the_findings_document_is_nested_json_and_a_rerun_replaces_it(spark, shop_dir, tmp_path):

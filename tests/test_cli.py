@@ -37,5 +37,6 @@ def test_csv_folders_lead_to_the_same_findings_as_parquet_tables(spark, tmp_path
 
     expected = findings_export(spark, write_tables(tmp_path / "parquet", **PLAIN_TABLES)).first()
     assert tuples(spark.read.parquet(str(tmp_path / "second"))) == [(8, 7, 1, *expected)]
-    assert tuples(spark.read.parquet(str(output / "analysis" / "cod_hypothesis"))) == [(66.7, "CARD", 50.0, "Confirmed")]
+    verdict = spark.read.parquet(str(output / "analysis" / "cod_hypothesis"))
+    assert tuples(verdict) == [(66.7, "CARD", 50.0, "Confirmed")]
     assert len(list(output.rglob("_SUCCESS"))) == 14

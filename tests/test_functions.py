@@ -28,7 +28,8 @@ def test_order_value_is_exact_at_the_limits_of_its_inputs(spark):
 
 def test_rates_round_halves_away_from_zero(spark):
     pairs = [(part, whole) for whole in (16, 80, 2000, 7) for part in range(-20, 21)]
-    rates = frame(spark, [*pairs, (1, 0)], "part long, whole long").select(money.rate_pct(F.col("part"), F.col("whole")))
+    counts = frame(spark, [*pairs, (1, 0)], "part long, whole long")
+    rates = counts.select(money.rate_pct(F.col("part"), F.col("whole")))
     expected = [(Decimal(100 * part) / whole).quantize(Decimal("0.1"), ROUND_HALF_UP) for part, whole in pairs]
     assert [row[0] for row in rates.collect()] == [*expected, None]
 
@@ -66,7 +67,8 @@ def test_a_template_with_a_missing_value_gives_no_text(spark):
 
 def test_months_and_days_ignore_the_session_time_zone(spark):
     check(spark, "string", dates.month_label, {"2022-05": "May 2022", "1500-01": "January 1500", None: None})
-    check(spark, "string", dates.is_year_month, {"2022-12": True, "2022-13": False, "2022-1": False, "2022-01\n": False})
+    months = {"2022-12": True, "2022-13": False, "2022-1": False, "2022-01\n": False}
+    check(spark, "string", dates.is_year_month, months)
     instants = {
         datetime(2026, 7, 1, tzinfo=UTC): date(2026, 7, 1),
         datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=UTC): date(1969, 12, 31),

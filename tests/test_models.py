@@ -38,7 +38,8 @@ def test_the_odds_model_finds_the_maximum_of_the_likelihood(spark, medium_data,
 
     fitted = models.return_odds_model(spark, medium_data).toPandas()
     assert list(fitted.term) == ["intercept", "cod", "outer_tier", "cod_outer_tier", "discount_10"]
-    assert np.allclose(fitted.coefficient, exact, atol=1e-5) and np.allclose(fitted.odds_ratio, np.exp(exact), rtol=1e-4)
+    assert np.allclose(fitted.coefficient, exact, atol=1e-5)
+    assert np.allclose(fitted.odds_ratio, np.exp(exact), rtol=1e-4)
     assert set(fitted.order_count) == {len(known)}
 
 
@@ -83,7 +84,8 @@ def test_the_forecast_beats_the_recent_mean(spark, medium_data, kept):
 
     forecast = models.category_revenue_forecast(spark, medium_data).toPandas()
     assert len(forecast) == 28 * everyday.category.nunique()
-    assert np.allclose(forecast.actual_revenue, [daily.get(key, 0) for key in zip(forecast.category, forecast.forecast_day)])
+    actual = [daily.get(key, 0) for key in zip(forecast.category, forecast.forecast_day)]
+    assert np.allclose(forecast.actual_revenue, actual)
     baseline = forecast.category.map(recent.groupby("category").amount.sum() / 28)
     errors = [(forecast.actual_revenue - guess).abs().sum() for guess in (forecast.forecast_revenue, baseline)]
     assert errors[0] < 0.9 * errors[1]
@@ -123,7 +125,8 @@ def test_estimated_buyers_are_close(spark, medium_data):
     orders = run_sql(f"WITH {CLEANING} FROM submits WHERE category IS NOT NULL", medium_data).to_pandas()
     groups = dict(iter(orders.groupby(["category", "year_month"]).customer_id))
     groups |= {(category, "all"): buyers for category, buyers in orders.groupby("category").customer_id}
-    estimates = {(row.category, row.period): row for row in revenue.approx_distinct_buyers(spark, medium_data).collect()}
+    rows = revenue.approx_distinct_buyers(spark, medium_data).collect()
+    estimates = {(row.category, row.period): row for row in rows}
     assert estimates.keys() == groups.keys()
     for key, buyers in groups.items():
         assert estimates[key].order_count == len(buyers)

@@ -86,7 +86,8 @@ def test_a_value_on_a_fence_is_no_outlier(spark):
     fences = measure_fences(frame(spark, [(1, 2), (2, 3), (3, 1), (40, 1), (None, 9)], "x int, n long"), "x", "n")
     assert fences == Fences(q1=1.5, q3=2.5, lower_fence=0.0, upper_fence=4.0)
     values = frame(spark, [(-1,), (0,), (4,), (5,), (None,)], "x int")
-    assert [row[0] for row in values.select(fences.is_outlier(F.col("x"))).collect()] == [True, False, False, True, False]
+    flags = values.select(fences.is_outlier(F.col("x")))
+    assert [row[0] for row in flags.collect()] == [True, False, False, True, False]
 
 
 def brute_fences(values):

@@ -5,7 +5,6 @@ import json
 import random
 from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_shop import DOCUMENT, document

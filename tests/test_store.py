@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tests.odd_shop import ODD_TABLES, ORDER_FEED, ORDER_UPDATES, STAGED_ORDERS
 from tests.support import Stop, assert_matches_sql, tuples, write_tables
 from tillbook.jobs import end_to_end, end_to_end_sql, store, store_sql
+from tillbook.plans.merges import tracked_customers
 from tillbook.plans.monthly_refresh import MonthlyRevenueTable
 from tillbook.schema import CUSTOMERS, LOYALTY_TIER, ORDERS
 from tillbook.sources import folders
 from tillbook.sources.inputs import read_shop, read_table
 from tillbook.sources.store import Store
-from tillbook.sources.versioned import SnapshotTable
+from tillbook.sources.versioned import PatchedTable, SnapshotTable
 
 
 @pytest.fixture(scope="module")
@@ -46,13 +47,29 @@ def test_a_failed_replacement_leaves_the_earlier_version_and_storage_stays_bound
     assert len(list(tmp_path.glob("slot-*"))) == SnapshotTable.SLOTS
 
 
+def test_an_upsert_leaves_the_base_alone_until_the_patch_is_large(spark, tmp_path, monkeypatch):
+    def rows(start, end, value):
+        return spark.range(start, end, numPartitions=1).withColumn("value", F.lit(value))
+
+    table = PatchedTable(rows(0, 20_000, "old"), str(tmp_path), "id")
+    table.upsert(rows(19_990, 20_010, "small"))
+    assert table.base.version() == 1
+
+    stop_at_marker(monkeypatch, "patch/_versions/3")
+    with pytest.raises(Stop):
+        table.upsert(rows(10_000, 20_000, "large"))
+    assert table.base.version() == 2
+    assert tuples(table.read().groupBy("value").count()) == [("large", 10_000), ("old", 10_000), ("small", 10)]
+
+
 def test_a_load_replaces_the_store_and_quarantines_with_reasons(spark, data_dir, tmp_path):
     output = str(tmp_path / "it's the output")
     store.store_load(spark, data_dir, output)
     assert_matches_sql(store.store_load(spark, data_dir, output).toArrow(), store_sql.STORE_LOAD, data_dir)
 
     stored = Store(spark, f"{output}/store")
-    assert tuples(spark.sql(f"SELECT order_id, quantity FROM {stored.name(ORDERS)}")) == [("R1", 2), ("R2", 2), ("R3", -1)]
+    loaded = spark.sql(f"SELECT order_id, quantity FROM {stored.name(ORDERS)}")
+    assert tuples(loaded) == [("R1", 2), ("R2", 2), ("R3", -1)]
     reasons = dict(spark.read.parquet(f"{output}/quarantine/orders").select("row_id", "reason").collect())
     assert reasons == {1: "orphan", 3: "repeated", 6: "missing", 7: "orphan", 8: "unfit", 9: "missing"}
 
@@ -93,11 +110,12 @@ def test_old_updates_in_a_later_merge_do_not_undo_newer_ones(spark, data_dir, tm
 
 
 def test_a_customer_merge_survives_a_stop_and_a_repeat(spark, data_dir, tmp_path, monkeypatch):
-    stop_at_marker(monkeypatch, "_versions/2")
+    stop_at_marker(monkeypatch, "patch/_versions/1")
     with pytest.raises(Stop):
         store.customers_upsert(spark, data_dir, str(tmp_path))
-    earlier = SnapshotTable(spark, str(tmp_path / "merged_customers")).read()
-    assert tuples(earlier.select(*CUSTOMERS.columns)) == tuples(read_table(spark, data_dir, "shop_customers"))
+    earlier = tracked_customers(read_table(spark, data_dir, "shop_customers"))
+    stored = PatchedTable(earlier.limit(0), str(tmp_path / "merged_customers"), CUSTOMERS.key)
+    assert tuples(stored.read()) == tuples(earlier)
     for _ in range(2):
         merged = store.customers_upsert(spark, data_dir, str(tmp_path))
         assert_matches_sql(merged.toArrow(), store_sql.CUSTOMERS_UPSERT, data_dir)

@@ -63,10 +63,10 @@ def signed_text(number: Column, places: int) -> Column:
 
 
 def fill_template(template: str, **values: Column) -> Column:
-    """Substitute columns for the `{name}` fields of a template. Null if any value that it uses is null."""
-    pieces = []
+    """Fill each `{name}` of a template from `values`, or else from the column of that name. Null if any is null."""
+    pieces: list[Column | str] = []
     for literal, name, _, _ in Formatter().parse(template):
         pieces.append(F.lit(literal))
         if name is not None:
-            pieces.append(values[name].cast("string"))
+            pieces.append(values.get(name, name))
     return F.concat(*pieces)

@@ -1,6 +1,6 @@
 """What the cleaning jobs return, stated in DuckDB SQL. For the notes, all but their wording."""
 
-from tillbook.jobs.common_sql import CLEANING, ORDER_COLUMNS, money
+from tillbook.jobs.common_sql import CLEANING, money
 
 CLEAN_ORDERS = f"""
 WITH {CLEANING}
@@ -16,7 +16,8 @@ SELECT order_id, payment_method, first_order_id, submit_number, submit_number >
 
 DUPLICATE_AUDIT = f"""
 WITH {CLEANING}
-SELECT {ORDER_COLUMNS}, first_order_id AS kept_order_id, order_value::DOUBLE AS order_value
+SELECT order_id, customer_id, product_id, order_date, quantity, discount_pct, payment_method, rating, returned,
+       first_order_id AS kept_order_id, order_value::DOUBLE AS order_value
 FROM submits WHERE submit_number > 1"""
 
 REVENUE_RECONCILIATION = f"""

@@ -8,8 +8,6 @@ METHOD = r"upper(regexp_replace(payment_method, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}
 
 VALUE = "(quantity::DECIMAL(20,0) * (100 - coalesce(discount_pct, 0)::BIGINT) * price * 0.01)"
 
-ORDER_COLUMNS = "order_id, customer_id, product_id, order_date, quantity, discount_pct, payment_method, rating, returned"
-
 
 def money(amount: str) -> str:
     return f"round({amount}, 2)::DOUBLE"

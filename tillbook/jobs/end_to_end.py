@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,10 +109,9 @@ class ThreeLayerRun:
 
     def resume(self) -> None:
         """Run each stage that has no marker yet. A marker follows a stage's last write."""
-        stages: tuple[Callable[[], None], ...] = (self.load, self.report, self.clean, self.export_findings, self.narrate)
         markers = self._attempt_folder()
         finished = folders.list_names(self.spark, markers)
-        for stage in stages:
+        for stage in (self.load, self.report, self.clean, self.export_findings, self.narrate):
             if stage.__name__ not in finished:
                 stage()
                 folders.write_marker(self.spark, f"{markers}/{stage.__name__}")
@@ -155,13 +153,15 @@ class ThreeLayerRun:
                 read_texts(self.spark, f"{self.folder}/narrative", "route string"),
             ]
         )
+        is_reported = F.coalesce("report_revenue", F.lit(0)) == money("stored_value")
+        accounted_for = F.col("cleaned_value") + F.col("dropped_value")
         return with_verdict(figures.select("*", needles())).select(
             "loaded_orders",
             "dropped_orders",
             "report_revenue",
             "cleaned_revenue",
             money("dropped_value").alias("dropped_revenue"),
-            (F.col("stored_value") == F.col("cleaned_value") + F.col("dropped_value")).alias("reconciled"),
+            (is_reported & (F.col("stored_value") == accounted_for)).alias("reconciled"),
             method_rate("COD"),
             "true_peak_month",
             F.when(is_complete(), F.col("all_passed")).alias("narrative_passed"),

@@ -46,4 +46,5 @@ def publish_slices(shop: Shop, key: str, folder: str) -> DataFrame:
 def findings_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the findings documents handed to the narrator, and tell damaged ones from complete ones."""
     documents = parse_documents(read_table(spark, data_dir, "findings_docs"))
-    return with_rate_columns(documents.select("report_id", "status", *LAYOUT, F.array_size(F.map_keys("rates")).alias("method_count")))
+    method_count = F.array_size(F.map_keys("rates")).alias("method_count")
+    return with_rate_columns(documents.select("report_id", "status", *LAYOUT, method_count))

@@ -6,7 +6,8 @@ from tillbook.jobs.common_sql import CLEANING, rate
 def findings_per(key: str, slices: str) -> str:
     """The findings of each `slice` that the query `slices` lists, over the expressions of `cleaning`."""
     method_rates = ", ".join(
-        f"(SELECT {rate()} FROM kept WHERE {key} = slices.slice AND payment_method = '{method}') AS {method.lower()}_rate"
+        f"(SELECT {rate()} FROM kept WHERE {key} = slices.slice AND payment_method = '{method}') "
+        f"AS {method.lower()}_rate"
         for method in ("COD", "CARD", "UPI")
     )
     return f"""
@@ -57,7 +58,8 @@ FINDINGS_BY_CATEGORY = _sliced_by("category")
 
 def _field(path: str, sql_type: str = "DOUBLE") -> str:
     kinds = {"DOUBLE": "'DOUBLE', 'BIGINT', 'UBIGINT'", "INTEGER": "'BIGINT', 'UBIGINT'", "VARCHAR": "'VARCHAR'"}
-    return f"CASE WHEN json_type(doc, '$.{path}') IN ({kinds[sql_type]}) THEN try_cast(doc ->> '$.{path}' AS {sql_type}) END"
+    is_typed = f"json_type(doc, '$.{path}') IN ({kinds[sql_type]})"
+    return f"CASE WHEN {is_typed} THEN try_cast(doc ->> '$.{path}' AS {sql_type}) END"
 
 
 DOCUMENTS = f"""
@@ -90,6 +92,7 @@ complete AS (
 FINDINGS_READ = f"""
 WITH {DOCUMENTS}
 SELECT report_id,
-       CASE WHEN complete.rates IS NOT NULL THEN 'complete' WHEN is_object THEN 'incomplete' ELSE 'corrupt' END AS status,
+       CASE WHEN complete.rates IS NOT NULL THEN 'complete'
+            WHEN is_object THEN 'incomplete' ELSE 'corrupt' END AS status,
        complete.* EXCLUDE (report_id, rates), cardinality(complete.rates)::INTEGER AS method_count
 FROM fields LEFT JOIN complete USING (report_id)"""

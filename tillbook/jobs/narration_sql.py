@@ -29,8 +29,8 @@ PROMPT_FACTS = f"""
 WITH {DOCUMENTS}
 SELECT report_id, format('INR {{:,.2f}}', cleaned_revenue) AS cleaned_text,
        format('INR {{:,.2f}}', raw_revenue) AS raw_text, format('INR {{:,.2f}}', delta) AS delta_text,
-       array_to_string(list_transform(list_sort(map_entries(rates)), lambda e: printf('%s %.1f%%', e.key, e.value)), ', ')
-           AS rates_text,
+       array_to_string(list_transform(list_sort(map_entries(rates)),
+                                      lambda e: printf('%s %.1f%%', e.key, e.value)), ', ') AS rates_text,
        {_month("true_peak_month")} AS peak_label, {_month("inflated_month")} AS inflated_label
 FROM complete"""
 
@@ -89,7 +89,8 @@ SELECT reply_id, headings, headings = 'situation,complication,resolution' AS sec
 FROM (
     SELECT DISTINCT reply_id, len(regexp_extract_all(narrative, '[^ \t\r\n]+'))::INTEGER AS word_count,
            coalesce(array_to_string(list_filter(
-               list_transform(string_split(narrative, chr(10)), lambda l: lower(regexp_extract(l, '^[ #*]*([A-Za-z]*)', 1))),
+               list_transform(string_split(narrative, chr(10)),
+                              lambda l: lower(regexp_extract(l, '^[ #*]*([A-Za-z]*)', 1))),
                lambda word: word IN ('situation', 'complication', 'resolution')), ','), '') AS headings
     FROM model_replies WHERE narrative <> '')"""
 

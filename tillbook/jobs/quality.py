@@ -31,7 +31,9 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _check_delivery(spark, data_dir, constraints.type_violations)
 
 
-def _check_delivery(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, TableSpec], DataFrame]) -> DataFrame:
+def _check_delivery(
+    spark: SparkSession, data_dir: str, check: Callable[[DataFrame, TableSpec], DataFrame]
+) -> DataFrame:
     return stacked(
         check(rows, spec).select(F.lit(f"staged_{spec.name}").alias("table_name"), "*")
         for spec, rows in read_delivery(spark, data_dir).items()

@@ -71,8 +71,8 @@ def csv_texts(table: str) -> str:
 
 def csv_misfit(table: str) -> str:
     """The first typed column of a row of `csv_texts` that does not fit, with its problem; null if all fit."""
-    typed_rules = [(column, rule) for column, rule in DECLARED[table].items() if rule in _PROBLEMS]
-    cases = " ".join(f"WHEN {is_unfit(table, column)} THEN '{column} {_PROBLEMS[rule]}'" for column, rule in typed_rules)
+    rules = [(column, rule) for column, rule in DECLARED[table].items() if rule in _PROBLEMS]
+    cases = " ".join(f"WHEN {is_unfit(table, column)} THEN '{column} {_PROBLEMS[rule]}'" for column, rule in rules)
     return f"CASE {cases} END"
 
 

@@ -137,7 +137,8 @@ def publish_reports(shop: Shop, folder: str) -> DataFrame:
 
     def idle_report() -> None:
         idle = write("customers_without_orders", reports.customers_without_orders, shop.customers, shop.orders)
-        _require_same_rows(idle, reports.customers_not_in_orders(shop.customers, shop.orders), "the lists of idle customers")
+        second_opinion = reports.customers_not_in_orders(shop.customers, shop.orders)
+        _require_same_rows(idle, second_opinion, "the lists of idle customers")
 
     def loyalty_report() -> None:
         store = Store(spark, f"{folder}/report_store")

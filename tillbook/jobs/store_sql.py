@@ -57,7 +57,8 @@ _ALL_ORDERS = """
 all_orders AS (
     SELECT *, false AS from_feed FROM shop_orders
     UNION ALL
-    SELECT DISTINCT * EXCLUDE (placed_at, received_at), NULL, 0, true FROM order_feed ANTI JOIN shop_orders USING (order_id)
+    SELECT DISTINCT * EXCLUDE (placed_at, received_at), NULL, 0, true
+    FROM order_feed ANTI JOIN shop_orders USING (order_id)
 )"""
 
 CHANGES = """
@@ -85,7 +86,8 @@ WITH delivered AS (
 ),
 merged AS (FROM delivered UNION ALL FROM shop_customers ANTI JOIN delivered USING (customer_id))
 SELECT merged.*, if(merged.city_tier = 1, 'Gold', 'Silver') AS loyalty_tier,
-       CASE WHEN earlier.name IS NULL THEN 'inserted' WHEN earlier = merged THEN 'unchanged' ELSE 'updated' END AS action
+       CASE WHEN earlier.name IS NULL THEN 'inserted'
+            WHEN earlier = merged THEN 'unchanged' ELSE 'updated' END AS action
 FROM merged LEFT JOIN shop_customers earlier ON earlier.customer_id = merged.customer_id"""
 
 INCREMENTAL_MONTHLY_REFRESH = f"""

@@ -47,7 +47,11 @@ LOG_ODDS = Link(
     weight=lambda share: share * (1 - share),
     intercept=lambda hits, rows: math.log((hits + 1) / (rows - hits + 1)),
 )
-IDENTITY = Link(predict=lambda score: score, weight=lambda _: F.lit(1.0), intercept=lambda total, rows: total / (rows + 1))
+IDENTITY = Link(
+    predict=lambda score: score,
+    weight=lambda _: F.lit(1.0),
+    intercept=lambda total, rows: total / (rows + 1),
+)
 
 
 @dataclass(frozen=True)

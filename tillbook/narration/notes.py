@@ -43,7 +43,7 @@ def reconciliation_note(shop: Shop, listed_ids: int = 5) -> DataFrame:
         "dropped_orders",
         "first_dropped_ids",
     )
-    return facts.withColumn("note", _note(RECONCILIATION_NOTE, facts, listed=F.nullif("first_dropped_ids", F.lit(""))))
+    return facts.withColumn("note", _note(RECONCILIATION_NOTE, listed=F.nullif("first_dropped_ids", F.lit(""))))
 
 
 def outlier_note(shop: Shop, listed_orders: int = 2) -> DataFrame:
@@ -62,7 +62,6 @@ def outlier_note(shop: Shop, listed_orders: int = 2) -> DataFrame:
     )
     note = _note(
         OUTLIER_NOTE,
-        facts,
         **{f"{kind}_label": month_label(F.col(f"{kind}_month")) for kind in ("apparent", "true")},
         **{f"{kind}_text": money_text(F.col(f"{kind}_revenue")) for kind in ("apparent", "corrected", "true")},
         listed=F.nullif("largest_orders", F.lit("")),
@@ -77,6 +76,6 @@ def _listing(item: Column) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct("position", item.alias("item")))).item, ", ")
 
 
-def _note(sentences: tuple[str, ...], facts: DataFrame, **phrases: Column) -> Column:
-    values = {name: F.col(name) for name in facts.columns} | phrases
-    return F.concat_ws(" ", *(fill_template(sentence, **values) for sentence in sentences))
+def _note(sentences: tuple[str, ...], **phrases: Column) -> Column:
+    """The sentences whose facts are all there."""
+    return F.concat_ws(" ", *(fill_template(sentence, **phrases) for sentence in sentences))

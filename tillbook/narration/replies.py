@@ -65,9 +65,8 @@ def format_check(replies: DataFrame, min_words: int = 200, max_words: int = 300)
 
 def usage_by_day(replies: DataFrame) -> DataFrame:
     """Calls, failures, tokens and the most frequent error for each UTC day."""
-    calls = replies.select(
-        "reply_id", "report_id", "tokens", "message", utc_day("replied_at").alias("reply_day"), is_usable().alias("usable")
-    ).distinct()
+    day, outcome = utc_day("replied_at").alias("reply_day"), is_usable().alias("usable")
+    calls = replies.select("reply_id", "report_id", "tokens", "message", day, outcome).distinct()
     usable = F.col("usable")
     usage = calls.groupBy("reply_day").agg(
         F.count("*").alias("calls"),

@@ -61,7 +61,7 @@ SECTIONS = {
 def with_phrases(findings: DataFrame) -> DataFrame:
     """Add the findings in the house style, under the names that templates use."""
     entries = F.map_entries(F.map_filter("rates", lambda _, rate: rate.isNotNull()))
-    ranked = F.sort_array(F.transform(entries, lambda entry: record(order=-entry.value, key=entry.key, value=entry.value)))
+    ranked = F.sort_array(F.transform(entries, lambda e: record(order=-e.value, key=e.key, value=e.value)))
     peak_moved = F.col("inflated_month") != F.col("true_peak_month")
 
     def listing(rates: Column, template: str, separator: str) -> Column:
@@ -98,17 +98,13 @@ def with_phrases(findings: DataFrame) -> DataFrame:
 
 def with_prompt(findings: DataFrame, prompt: str = PROMPT, instruction: str = INSTRUCTION) -> DataFrame:
     """Add the phrases, and the `prompt` and `instruction` that ask a text model for a narrative."""
-    phrased = with_phrases(findings)
-    values = {name: F.col(name) for name in phrased.columns}
-    return phrased.withColumns({"prompt": fill_template(prompt, **values), "instruction": F.lit(instruction)})
+    return with_phrases(findings).withColumns({"prompt": fill_template(prompt), "instruction": F.lit(instruction)})
 
 
 def with_narrative(findings: DataFrame, sections: Mapping[str, Sequence[str]] = SECTIONS) -> DataFrame:
     """Add the phrases and a deterministic `narrative` that needs no model."""
-    phrased = with_phrases(findings)
-    values = {name: F.col(name) for name in phrased.columns}
     paragraphs = [
-        F.concat_ws("\n", F.lit(heading), F.concat_ws(" ", *(fill_template(text, **values) for text in sentences)))
+        F.concat_ws("\n", F.lit(heading), F.concat_ws(" ", *map(fill_template, sentences)))
         for heading, sentences in sections.items()
     ]
-    return phrased.withColumn("narrative", F.concat_ws("\n\n", *paragraphs))
+    return with_phrases(findings).withColumn("narrative", F.concat_ws("\n\n", *paragraphs))

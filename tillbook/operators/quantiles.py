@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IQR_MULTIPLE = Decimal("1.5")
-QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
+QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
 @dataclass(frozen=True)
@@ -45,9 +45,9 @@ def with_fences(quartiles: DataFrame, multiple: Decimal = IQR_MULTIPLE) -> DataF
     return quartiles.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
 
 
-def weighted_quantile(value: Column | str, share: Decimal | float, weight: str) -> Column:
+def weighted_quantile(value: Column | str, share: float, weight: str) -> Column:
     """Aggregate: an exact quantile of a histogram. It holds one counter per distinct value."""
-    return F.percentile(value, float(share), F.col(weight))
+    return F.percentile(value, share, F.col(weight))
 
 
 def measure_fences(histogram: DataFrame, value: str, weight: str, multiple: Decimal = IQR_MULTIPLE) -> Fences:

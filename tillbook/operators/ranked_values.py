@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ class RankedValues:
         self.multiple = multiple
         self.ranked = spooled(_rank(rows.select(group, F.col(value).alias("value")).dropna(), group))
         self.whole_spans = spooled(self.ranked.groupBy(group).agg(*_span()))
+        self._search = _quartile_search(self.ranked.schema["value"].dataType)
         self._has_few_groups = fits_broadcast(self.whole_spans)
 
     def outliers(self) -> DataFrame:
@@ -77,28 +79,9 @@ class RankedValues:
 
     def _fences(self, spans: DataFrame) -> DataFrame:
         """Each span with its quartiles and fences. Only the values on either side of a quartile are aggregated."""
-        is_neighbour, quartiles = {}, {}
-        for name, share in QUARTILES.items():
-            steps = (F.col("span_rows") - 1) * float(share)
-            for side, whole_steps in (("below", F.floor(steps)), ("above", F.ceil(steps))):
-                offset = F.col("span_start") + whole_steps - F.col("first_rank")
-                is_neighbour[f"{name}_{side}"] = offset.between(0, F.col("weight") - 1)
-            below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-            quartiles[name] = (below + (above - below) * (steps % 1).cast("decimal(2,2)")).cast(self._quartile_type())
-        neighbours = (
-            self._beside(spans)
-            .where(any_of(is_neighbour.values()))
-            .groupBy(*spans.columns)
-            .agg(*(F.max(F.when(holds, F.col("value"))).alias(name) for name, holds in is_neighbour.items()))
-        )
-        return with_fences(neighbours.withColumns(quartiles).select(*spans.columns, *QUARTILES), self.multiple)
-
-    def _quartile_type(self) -> DataType:
-        """Decimals stay exact: a quarter of a step needs two more places."""
-        value_type = self.ranked.schema["value"].dataType
-        if isinstance(value_type, DecimalType):
-            return DecimalType(min(value_type.precision + 2, 38), value_type.scale + 2)
-        return DoubleType()
+        search = self._search
+        neighbours = self._beside(spans).where(search.is_neighbour).groupBy(*spans.columns).agg(*search.neighbours)
+        return with_fences(neighbours.select(*spans.columns, *search.quartiles), self.multiple)
 
     def _beside(self, per_group: DataFrame) -> DataFrame:
         """Join a table of one row per group, which is about as large as the stored spans, to the ranked values."""
@@ -107,11 +90,35 @@ class RankedValues:
         return lookup(self.ranked, per_group, self.group, "inner")
 
 
+class _QuartileSearch(NamedTuple):
+    """The same in every pass: which ranked values matter, how to pick them out, and how to interpolate them."""
+
+    is_neighbour: Column
+    neighbours: list[Column]
+    quartiles: list[Column]
+
+
+def _quartile_search(value_type: DataType) -> _QuartileSearch:
+    # Decimals stay exact: a quarter of a step needs two more places.
+    is_decimal = isinstance(value_type, DecimalType)
+    result_type = DecimalType(min(value_type.precision + 2, 38), value_type.scale + 2) if is_decimal else DoubleType()
+    holds, quartiles = {}, []
+    for name, share in QUARTILES.items():
+        steps = (F.col("span_rows") - 1) * share
+        for side, whole_steps in (("below", F.floor(steps)), ("above", F.ceil(steps))):
+            offset = F.col("span_start") + whole_steps - F.col("first_rank")
+            holds[f"{name}_{side}"] = offset.between(0, F.col("weight") - 1)
+        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
+        quartiles.append((below + (above - below) * (steps % 1).cast("decimal(2,2)")).cast(result_type).alias(name))
+    neighbours = [F.max(F.when(condition, F.col("value"))).alias(name) for name, condition in holds.items()]
+    return _QuartileSearch(any_of(holds.values()), neighbours, quartiles)
+
+
 def _rank(values: DataFrame, group: str) -> DataFrame:
     """Running totals are taken inside narrow buckets of values, and then across the buckets' sums."""
     amount = F.col("value").cast("double")
     bucket = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BUCKETS_PER_LOG_UNIT)
-    histogram = values.groupBy(group, "value").agg(F.count("*").alias("weight")).withColumn("bucket", bucket)
+    histogram = checkpointed(values.groupBy(group, "value").agg(F.count("*").alias("weight"), bucket.alias("bucket")))
     bucket_starts = (
         histogram.groupBy(group, "bucket")
         .agg(F.sum("weight").alias("weight"))

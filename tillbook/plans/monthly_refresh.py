@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import all_of
 from tillbook.operators.joins import absent_from, stacked
-from tillbook.plans.cleaning import NATURAL_KEY, distinct_orders, normalise, quantity_fences
+from tillbook.plans.cleaning import NATURAL_KEY, distinct_orders, quantity_fences
 from tillbook.plans.merges import CHANGEABLE, new_orders
 from tillbook.plans.revenue import month_cells, monthly_revenue
 from tillbook.schema import ORDERS

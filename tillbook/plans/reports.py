@@ -58,9 +58,8 @@ def customers_not_in_orders(customers: DataFrame, orders: DataFrame) -> DataFram
 
 def idle_customer_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """One row that counts customer rows without orders both by matching keys and by the rules of `NOT IN`."""
-    rows = stacked(
-        [customers.select("customer_id", F.lit(1).alias("customers")), orders.select("customer_id", F.lit(1).alias("orders"))]
-    )
+    sides = {"customers": customers, "orders": orders}
+    rows = stacked(side.select("customer_id", F.lit(1).alias(name)) for name, side in sides.items())
     per_key = rows.groupBy("customer_id").agg(total("customers").alias("customers"), total("orders").alias("orders"))
     is_null, is_unused = F.col("customer_id").isNull(), F.col("orders") == 0
     unmatched = total(F.when(is_null | is_unused, F.col("customers")))

@@ -64,7 +64,8 @@ def method_hypothesis(rates: DataFrame, method: str = "COD") -> DataFrame:
 
 def tier_drilldown(cells: DataFrame, method: str = "COD") -> DataFrame:
     """One method's return rate in each city tier, beside the blended rate that hides the differences."""
-    tiers = checkpointed(roll_up(cells.where(F.col("payment_method") == method).dropna(subset="city_tier"), "city_tier"))
+    paid_so = cells.where(F.col("payment_method") == method).dropna(subset="city_tier")
+    tiers = checkpointed(roll_up(paid_so, "city_tier"))
     blended = roll_up(tiers).select(return_rate()).scalar()
     return tiers.select("city_tier", "order_count", "returned_orders", return_rate(), blended.alias("blended_rate_pct"))
 

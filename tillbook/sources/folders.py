@@ -15,11 +15,21 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """A text that changes when a file or folder is replaced or grows."""
     file_system, resolved = _resolve(spark, path)
-    status, size = file_system.getFileStatus(resolved), file_system.getContentSummary(resolved).getLength()
-    return f"{status.getPath().toString()} {status.getModificationTime()} {size}"
+    status = file_system.getFileStatus(resolved)
+    return f"{status.getPath().toString()} {status.getModificationTime()} {size_in_bytes(spark, path)}"
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,7 +1,8 @@
-"""Two folder conventions that let plain Parquet be rewritten or extended by a job that may be stopped."""
+"""Folder conventions that let plain Parquet be rewritten or extended by a job that may be stopped."""
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,18 @@ class SnapshotTable:
         self.folder = folder
 
     def version(self) -> int:
-        """The number of completed writes."""
-        return max(map(int, folders.list_names(self.spark, f"{self.folder}/_versions")), default=0)
+        """The number of completed writes. A stream adds one per batch, so markers are searched, not listed."""
+
+        def is_unwritten(version: int) -> bool:
+            return not folders.exists(self.spark, self._marker(version))
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_unwritten)
+
+    def size_in_bytes(self) -> int:
+        return folders.size_in_bytes(self.spark, self.location(self.version()))
 
     def location(self, version: int) -> str:
         return f"{self.folder}/slot-{version % self.SLOTS}"
@@ -44,13 +55,44 @@ class SnapshotTable:
         """Make `rows`, which may derive from the current version, the next one, and read it back."""
         version = self.version() + 1
         stored = folders.publish(rows, self.location(version))
-        folders.write_marker(self.spark, f"{self.folder}/_versions/{version}")
+        folders.write_marker(self.spark, self._marker(version))
         return stored
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """The current version, after storing `rows` as the first if there is none."""
         return self.read(rows.schema) if self.version() else self.replace(rows)
 
+    def _marker(self, version: int) -> str:
+        return f"{self.folder}/_versions/{version}"
+
+
+class PatchedTable:
+    """A large keyed table, stored as a base and a patch of the rows that have changed since.
+
+    An upsert rewrites only the patch, until that has grown enough to be worth folding into the base.
+    A stop in between leaves rows in the patch that the base already has, which changes nothing.
+    """
+
+    FOLD_AT_SHARE = 0.25
+
+    def __init__(self, first_rows: DataFrame, folder: str, key: str):
+        self.key = key
+        self.base = SnapshotTable(first_rows.sparkSession, f"{folder}/base")
+        self.patch = SnapshotTable(first_rows.sparkSession, f"{folder}/patch")
+        self.schema = self.base.seed(first_rows).schema
+
+    def read(self) -> DataFrame:
+        return self._overlay(self.base.read(self.schema), self.patch.read(self.schema))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows with unique keys, each in place of any stored row with its key."""
+        self.patch.replace(self._overlay(self.patch.read(self.schema), rows))
+        if self.patch.size_in_bytes() > self.FOLD_AT_SHARE * self.base.size_in_bytes():
+            self.patch.replace(self.base.replace(self.read()).limit(0))
+
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.join(newer, self.key, "left_anti").unionByName(newer)
+
 
 class BatchLog:
     """A table that grows by one folder per numbered batch. Writing a batch again replaces only that folder."""

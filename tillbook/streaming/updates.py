@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.concurrency import run_together
 from tillbook.functions.columns import one_row_each
 from tillbook.functions.dates import MICROS_PER_DAY, period_number
 from tillbook.functions.money import rate_pct
-from tillbook.operators.joins import absent_from, lookup, matching, stacked
+from tillbook.operators.joins import lookup, matching, stacked
 from tillbook.plans.cleaning import normalise
 from tillbook.plans.merges import apply_changes, latest_changes
 from tillbook.plans.returns import SEGMENT
@@ -64,7 +63,6 @@ def return_rates(
 ) -> LiveTable:
     """Return rates by payment method and city tier, counting returns reported within `return_days` of the order."""
     spark = feed.sparkSession
-    counted = BatchLog(spark, f"{folder}/counted", "order_id string, event string")
     totals = RunningTotals(
         spark,
         f"{folder}/segment_totals",
@@ -73,20 +71,17 @@ def return_rates(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        events = staged(spark, batch, folder)
-        # The stream repeats an order whenever another row touches it, but each event may count only once.
-        fresh = absent_from(events, counted.read().where(F.col("batch_id") < batch_id), ["order_id", "event"])
-        known = lookup(fresh, customers.select("customer_id", "city_tier"), "customer_id", "inner", keys_like=events)
+        tiers = customers.select("customer_id", "city_tier")
+        events = lookup(staged(spark, batch, folder), tiers, "customer_id", "inner")
         is_return = F.col("event") == "returned"
         increments = {"order_count": (~is_return).cast("long"), "returned_orders": is_return.cast("long")}
-        run_together(
-            spark, lambda: counted.write(fresh, batch_id), lambda: totals.add(known.withColumns(increments), batch_id)
-        )
+        totals.add(events.withColumns(increments), batch_id)
 
     def read() -> DataFrame:
         return totals.read().withColumn("return_rate_pct", rate_pct(F.col("returned_orders"), F.col("order_count")))
 
-    return LiveTable(_order_events(feed, updates, return_days * MICROS_PER_DAY), store, read, folder)
+    # An order's events come again whenever another row touches it, but each may count only once.
+    return LiveTable(first_deliveries(_order_events(feed, updates, return_days * MICROS_PER_DAY)), store, read, folder)
 
 
 def _order_events(feed: DataFrame, updates: DataFrame, window: int) -> DataFrame:
