@@ -20,7 +20,10 @@ _DECOMPOSABLE_CODE_POINTS = range(0x30000)
 
 def normalised_label(label: Column | str) -> Column:
     """A label without outer white space, in upper case."""
-    return F.upper(F.btrim(label, F.lit(WHITE_SPACE)))
+    text = F.col(label) if isinstance(label, str) else label
+    # Trimming by a set of characters is slow, and most labels begin and end in visible ASCII.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.upper(F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE))))
 
 
 def starts_with_letter(name: Column | str, letter: str) -> Column:

@@ -7,6 +7,7 @@ checked against its own file's header. No record may span lines, so a huge file
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,30 +53,32 @@ def lines_of(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return lines.where(F.col("file_name").startswith(f"{spec.name}/"))
 
 
-def read_folder(spark: SparkSession, folder: str, spec: TableSpec, output_dir: str) -> CsvLoad:
+def read_folder(
+    spark: SparkSession, folder: str, spec: TableSpec, output_dir: str, null_tokens: Sequence[str] = NULL_TOKENS
+) -> CsvLoad:
     """Read a folder of CSV files as the declared table, storing accepted and rejected lines in `output_dir`."""
-    return load(read_lines(spark, folder), spec, output_dir)
+    return load(read_lines(spark, folder), spec, output_dir, null_tokens)
 
 
-def load(lines: DataFrame, spec: TableSpec, output_dir: str) -> CsvLoad:
+def load(lines: DataFrame, spec: TableSpec, output_dir: str, null_tokens: Sequence[str] = NULL_TOKENS) -> CsvLoad:
     """Parse lines in one pass into the partitions `outcome=accepted` and `outcome=rejected`."""
     is_rejected = F.col("reason").isNotNull()
     outcome = F.when(is_rejected, "rejected").otherwise("accepted")
-    judged = typed_lines(lines, spec).withColumns({"line": F.when(is_rejected, F.col("line")), "outcome": outcome})
-    stored = folders.publish(judged, output_dir, partition_by="outcome")
+    judged = typed_lines(lines, spec, null_tokens).withColumn("line", F.when(is_rejected, F.col("line")))
+    stored = folders.publish(judged.withColumn("outcome", outcome), output_dir, partition_by="outcome")
     return CsvLoad(
         accepted=stored.where(stored.outcome == "accepted").select("line_id", "file_name", *spec.columns),
         rejected=stored.where(stored.outcome == "rejected").select("line_id", "file_name", "line", "reason"),
     )
 
 
-def typed_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+def typed_lines(lines: DataFrame, spec: TableSpec, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Every data line with its typed values, and the `reason` to reject it if there is one.
 
     Columns match by exact name. Undeclared ones are ignored, absent ones are null, and nothing is trimmed.
     """
     headers = _headers(lines).withColumn("indexes", F.array(*map(_index_of, spec.columns)))
-    texts = F.transform("indexes", lambda index: _value(F.get("fields", index)))
+    texts = F.transform("indexes", lambda index: _value(F.get("fields", index), null_tokens))
     rows = _split_lines(lines, folders.spooled(headers)).withColumn("texts", texts)
     text_of = {field: F.get("texts", number) for number, field in enumerate(spec.fields)}
     misfits = [
@@ -194,8 +197,8 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _value(field: Column) -> Column:
-    return F.when(~field.isin(*NULL_TOKENS), field)
+def _value(field: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    return F.when(~field.isin(*null_tokens), field)
 
 
 def _index_of(name: str) -> Column:
