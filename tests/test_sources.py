@@ -5,7 +5,7 @@ import json
 import random
 from datetime import date
 
-from pyspark.sql import functions as F
+import pytest
 
 from tests.odd_shop import DOCUMENT, document
 from tests.support import frame, tuples
@@ -59,6 +59,7 @@ def test_documents_are_told_apart_by_syntax_and_types(spark):
             document(misfit="an extra field of any name"),
             document(cleaned_total_revenue_inr=10**30),
             '{"raw_total_revenue_inr": 1, ' + whole[1:],
+            whole.replace('{"UPI": 7', '{"COD": null, "UPI": 7'),
             segment(payment_method=""),
         ],
         "incomplete": [
@@ -127,10 +128,20 @@ def test_any_text_is_read_back_whole_from_split_files(spark, tmp_path, settings)
     rows = [(n, "a\n\x1e" if n % 2 else None, "".join(draw.choices(alphabet, k=n % 60))) for n in range(2_000)]
     texts = frame(spark, rows, "id long, label string, narrative string").coalesce(1)
     settings({"spark.sql.files.maxPartitionBytes": "16k"})
-    assert tuples(text_files.write_texts(texts, str(tmp_path))) == tuples(texts)
+    assert tuples(text_files.write_texts(texts, str(tmp_path / "texts"))) == tuples(texts)
+
+
+def test_a_folder_is_replaced_only_if_it_is_an_earlier_output(spark, tmp_path):
+    for size in (1, 2):
+        assert folders.publish(spark.range(size), str(tmp_path / "ours")).count() == size
+
+    spark.range(5).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError):
+        folders.publish(spark.range(1), str(tmp_path / "theirs"))
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 5
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path, settings):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     settings({folders.CHECKPOINT_SETTING: str(tmp_path)})
-    assert all(str(tmp_path) in path for path in folders.spooled(spark.range(3).where(F.col("id") > 0)).inputFiles())
+    assert all(str(tmp_path) in path for path in folders.spooled(spark.range(3)).inputFiles())

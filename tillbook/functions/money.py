@@ -35,13 +35,14 @@ def money(amount: Column | str) -> Column:
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """The exact quotient rounded to `places`; null when dividing by zero.
+    """The exact quotient of a decimal, rounded to `places`; null when dividing by zero.
 
     Decimal division rounds its own result, and rounding that again can tip a near tie the wrong way.
     Cutting the quotient off after one extra digit cannot.
     """
     shift = 10 ** (places + 1)
-    digits = F.call_function("div", numerator * shift, F.nullif(denominator, F.lit(0)))
+    scaled = numerator * shift
+    digits = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator)
     return F.round(digits * F.lit(1 / Decimal(shift)), places)
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.columns import all_of, evaluated_once, record
+from tillbook.functions.columns import all_of, evaluated_once
 from tillbook.functions.dates import is_year_month
+from tillbook.sources.folders import output_writer
 
 # The document layout: each flat column with its JSON path and type.
 LAYOUT = {
@@ -32,12 +33,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def write_findings(findings: DataFrame, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace a folder with one JSON line per row, missing findings as explicit nulls, and read it back."""
-    fields = [
-        (record(**{name: F.col(column) for name, column in part.items()}) if isinstance(part, dict) else F.col(part))
-        for part in _sections().values()
-    ]
-    documents = findings.select(*by, *fields).toDF(*by, *_sections())
-    documents.write.mode("overwrite").json(folder, ignoreNullFields=False)
+
+    def section(part: str | dict[str, str]) -> Column:
+        return F.col(part) if isinstance(part, str) else F.struct(*(F.col(part[name]).alias(name) for name in part))
+
+    documents = findings.select(*by, *(section(part).alias(name) for name, part in _sections().items()))
+    output_writer(documents, folder).json(folder, ignoreNullFields=False)
     return read_findings(findings.sparkSession, folder, keys=StructType([findings.schema[key] for key in by]))
 
 
@@ -66,12 +67,9 @@ def parse_documents(documents: DataFrame, text: str = "findings_json") -> DataFr
         text, _schema("variant") + ", misfit string", {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
     )
     parsed = evaluated_once(is_object=_is_json_object(F.col(text)), document=document)
-
-    def finding(place: str, data_type: str) -> Column:
-        value = F.col(f"document.{place}")
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if data_type == "string" else value
-
-    flat = documents.select("*", parsed).withColumns({name: finding(*declared) for name, declared in LAYOUT.items()})
+    flat = documents.select("*", parsed).withColumns(
+        {name: _finding(F.col(f"document.{place}"), data_type) for name, (place, data_type) in LAYOUT.items()}
+    )
     status = (
         F.when(~F.col("is_object"), "corrupt")
         .when(F.col("document.misfit").isNull() & is_complete(), "complete")
@@ -101,6 +99,18 @@ def is_complete() -> Column:
     return all_of([*present, *months, *rates]).eqNullSafe(True)
 
 
+def _finding(value: Column, data_type: str) -> Column:
+    """A parsed field as its flat column. Where an object repeats a key, the last value counts."""
+    if data_type == "string":
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    if data_type.startswith("map"):
+        entries = F.reverse(F.map_entries(value))
+        last_ones = F.filter(entries, lambda entry, index: F.array_position(entries.key, entry.key) == index + 1)
+        has_repeats = F.array_distinct(entries.key) != entries.key
+        return F.when(has_repeats, F.map_from_entries(last_ones)).otherwise(value)
+    return value
+
+
 def _is_json_object(text: Column) -> Column:
     """Whether a text is one JSON object and nothing else.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -79,16 +79,32 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def output_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces this library's earlier output in the folder, and refuses to replace anything else.
+
+    A hidden marker beside the folder, made before the first write, records that the folder is an output.
+    """
+    spark = rows.sparkSession
+    parent, _, name = qualified_path(spark, folder).rpartition("/")
+    marker = f"{parent}/.{name}.tillbook"
+    if not exists(spark, marker):
+        if list_names(spark, folder):
+            raise FileExistsError(f"{folder} holds files that are not an earlier output")
+        write_marker(spark, marker)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def publish(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as the folder's Parquet table, in place of an earlier one, and read them back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(folder, partitionBy=partition_by)
+    output_writer(rows, folder).parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def spooled(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table. Later steps see its true size and read only what they need."""
-    return publish(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    folder = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

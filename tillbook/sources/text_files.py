@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.sources.folders import output_writer
+
 SEPARATOR = "\x1e"
 
 # What the escape character and the separator become inside a saved text.
@@ -24,7 +26,7 @@ def write_texts(rows: DataFrame, folder: str, text: str = "narrative", partition
         body = F.replace(body, F.lit(plain), F.lit(escaped))
     entry = F.concat_ws("\n", F.to_json(F.struct(*labels.columns)), body)
     partitions = [partition_by] if partition_by else []
-    writer = rows.select(entry, *partitions).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = output_writer(rows.select(entry, *partitions), folder)
     writer.partitionBy(*partitions).text(folder, lineSep=SEPARATOR)
     return read_texts(rows.sparkSession, folder, labels.schema, text).select(*rows.columns)
 
