@@ -107,7 +107,8 @@ def test_targets_and_thresholds_are_parameters(spark, shop_dir):
 def test_the_report_suite_can_be_run_again_and_stops_on_a_failed_cross_check(spark, shop_dir, tmp_path, monkeypatch):
     first = tuples(reports.report_suite(spark, shop_dir, str(tmp_path)))
     assert tuples(reports.report_suite(spark, shop_dir, str(tmp_path))) == first
-    assert len(list((tmp_path / "reports").iterdir())) == len(first) == 10
+    completed = sorted(path.parent.name for path in tmp_path.glob("reports/*/_SUCCESS"))
+    assert completed == [report for report, _, _ in first] and len(completed) == 10
 
     monkeypatch.setattr(reports.reports, "customers_not_in_orders", lambda rows, _: rows.select("customer_id", "name"))
     with pytest.raises(ReconciliationError):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_shop import ODD_TABLES, ORDER_FEED, ORDER_UPDATES, STAGED_ORDERS
 from tests.support import Stop, assert_matches_sql, tuples, write_tables
-from tillbook.jobs import end_to_end, end_to_end_sql, store, store_sql
+from tillbook.jobs import store, store_sql, three_layers, three_layers_sql
 from tillbook.plans.merges import tracked_customers
 from tillbook.plans.monthly_refresh import MonthlyRevenueTable
 from tillbook.schema import CUSTOMERS, LOYALTY_TIER, ORDERS
@@ -147,12 +147,12 @@ def test_the_three_layers_resume_where_they_stopped_and_start_over_for_a_new_del
     source, output = write_tables(tmp_path / "in", **ODD_TABLES), tmp_path / "out"
 
     def run_and_check():
-        row = end_to_end.three_layer_run(spark, source, str(output))
-        assert_matches_sql(row.toArrow(), end_to_end_sql.THREE_LAYER_RUN, source)
+        row = three_layers.three_layer_run(spark, source, str(output))
+        assert_matches_sql(row.toArrow(), three_layers_sql.THREE_LAYER_RUN, source)
 
     stop_at_marker(monkeypatch, "/clean")
     with pytest.raises(Stop):
-        end_to_end.three_layer_run(spark, source, str(output))
+        three_layers.three_layer_run(spark, source, str(output))
     reported, half_cleaned = (set((output / name).rglob("part-*")) for name in ("reports", "cleaned_orders"))
     run_and_check()
     assert set((output / "reports").rglob("part-*")) == reported

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs import (
     cleaning,
-    end_to_end,
+    csv_analysis,
     findings,
     models,
     narration,
@@ -21,12 +21,26 @@ from tillbook.jobs import (
     revenue,
     store,
     streams,
+    three_layers,
 )
 from tillbook.session import cluster_session, local_session
 
 CHECK_COMMAND = "check_text_files"
 
-_JOB_MODULES = (store, quality, reports, cleaning, returns, revenue, findings, narration, end_to_end, streams, models)
+_JOB_MODULES = (
+    three_layers,
+    csv_analysis,
+    store,
+    quality,
+    reports,
+    cleaning,
+    returns,
+    revenue,
+    findings,
+    narration,
+    streams,
+    models,
+)
 _OPTION_TYPES = {"int": int, "float": float, "str": str, "str | None": str, "date": date.fromisoformat}
 
 

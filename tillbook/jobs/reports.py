@@ -74,7 +74,8 @@ def idle_customer_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_rate_by_city(spark: SparkSession, data_dir: str, above_pct: float = 20.0) -> DataFrame:
     """Rank the cities that send back more than a given share of their orders."""
-    return short_ranking(reports.return_rate_by_city(read_shop(spark, data_dir), above_pct))
+    shop = read_shop(spark, data_dir)
+    return short_ranking(reports.return_rate_by_city(shop.customers, reports.customer_activity(shop.orders), above_pct))
 
 
 def top_customers(spark: SparkSession, data_dir: str, limit: int = TOP_CUSTOMERS) -> DataFrame:
@@ -84,14 +85,16 @@ def top_customers(spark: SparkSession, data_dir: str, limit: int = TOP_CUSTOMERS
 
 def customer_page(spark: SparkSession, data_dir: str, offset: int = PAGE_OFFSET, limit: int = PAGE_SIZE) -> DataFrame:
     """Fetch one page of the spend ranking."""
-    shop = read_shop(spark, data_dir)
-    return presented(reports.spend_page(reports.customer_spend(shop, shop.orders), limit, offset))
+    return presented(reports.spend_page(_spend(read_shop(spark, data_dir)), limit, offset))
 
 
 def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every buying customer by spend, so that any page can be served by a filter."""
-    shop = read_shop(spark, data_dir)
-    return presented(reports.spend_ranking(reports.customer_spend(shop, shop.orders)))
+    return presented(reports.spend_ranking(_spend(read_shop(spark, data_dir))))
+
+
+def _spend(shop: Shop) -> DataFrame:
+    return reports.customer_spend(shop.customers, reports.customer_activity(shop.with_value(shop.orders, how="inner")))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,20 +128,20 @@ def publish_reports(shop: Shop, folder: str) -> DataFrame:
     spark = shop.orders.sparkSession
     written: dict[str, DataFrame] = {}
 
-    def write(name: str, report: Callable[..., DataFrame], *inputs: object) -> DataFrame:
+    def write(name: str, report: Callable[..., DataFrame], *inputs: object) -> None:
         written[name] = publish(report(*inputs), f"{folder}/reports/{name}")
-        return written[name]
-
-    def spend_reports() -> None:
-        spend = spooled(reports.customer_spend(shop, shop.orders))
-        top = write("top_customers", reports.spend_page, spend, TOP_CUSTOMERS)
-        page = write("customer_page", reports.spend_page, spend, PAGE_SIZE, PAGE_OFFSET)
-        _require_same_rows(page, top.where(F.col("position") > PAGE_OFFSET), "the page and the tail of the top list")
 
-    def idle_report() -> None:
-        idle = write("customers_without_orders", reports.customers_without_orders, shop.customers, shop.orders)
-        second_opinion = reports.customers_not_in_orders(shop.customers, shop.orders)
-        _require_same_rows(idle, second_opinion, "the lists of idle customers")
+    def customer_reports() -> None:
+        """Four reports from one pass over the orders."""
+        activity = spooled(reports.customer_activity(shop.with_value(shop.orders, how="left")))
+        spend = reports.customer_spend(shop.customers, activity)
+        run_together(
+            spark,
+            partial(write, "top_customers", reports.spend_page, spend, TOP_CUSTOMERS),
+            partial(write, "customer_page", reports.spend_page, spend, PAGE_SIZE, PAGE_OFFSET),
+            partial(write, "customers_without_orders", reports.customers_without_orders, shop.customers, activity),
+            partial(write, "return_rate_by_city", reports.return_rate_by_city, shop.customers, activity),
+        )
 
     def loyalty_report() -> None:
         store = Store(spark, f"{folder}/report_store")
@@ -146,18 +149,20 @@ def publish_reports(shop: Shop, folder: str) -> DataFrame:
         store.replace(CUSTOMERS, shop.customers)
         write("loyalty_tier_counts", reports.loyalty_tier_counts, add_loyalty_tier(store))
 
-    run_together(
+    surely_idle, *_ = run_together(
         spark,
-        spend_reports,
-        idle_report,
+        partial(spooled, reports.customers_not_in_orders(shop.customers, shop.orders)),
+        customer_reports,
         loyalty_report,
         partial(write, "order_totals", reports.order_totals, shop),
         partial(write, "rating_coverage", reports.rating_coverage, shop.orders),
-        partial(write, "return_rate_by_city", reports.return_rate_by_city, shop),
         partial(write, "category_revenue", reports.category_revenue, shop),
         partial(write, "customers_by_initial", reports.customers_by_initial, shop.customers),
         partial(write, "distinct_sources", reports.distinct_sources, shop.customers),
     )
+    top_tail = written["top_customers"].where(F.col("position") > PAGE_OFFSET)
+    _require_same_rows(written["customer_page"], top_tail, "the page and the tail of the top list")
+    _require_same_rows(written["customers_without_orders"], surely_idle, "the two lists of idle customers")
     controls = stacked(_control_figures(name, rows) for name, rows in sorted(written.items()))
     return publish(controls, f"{folder}/report_controls")
 

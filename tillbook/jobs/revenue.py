@@ -36,7 +36,8 @@ def _months(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_by_city(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """List each city's biggest spenders, not counting double submits."""
     shop = read_shop(spark, data_dir)
-    spend = reports.customer_spend(shop, distinct_orders(shop.orders), "city")
+    activity = reports.customer_activity(shop.with_value(distinct_orders(shop.orders), how="inner"))
+    spend = reports.customer_spend(shop.customers, activity, "city")
     return presented(reports.top_spenders_by(spend, "city", limit))
 
 

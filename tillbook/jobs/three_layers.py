@@ -1,94 +1,33 @@
-"""Jobs that run several layers in one go."""
+"""Store, analysis and narrator in one restartable job."""
 
 from __future__ import annotations
 
 import hashlib
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.concurrency import run_together
 from tillbook.functions.money import money, total
 from tillbook.jobs.cleaning import publish_cleaning, read_cleaning
-from tillbook.jobs.common import output_folder, presented, short_ranking
+from tillbook.jobs.common import output_folder, presented
 from tillbook.jobs.findings import publish_findings
 from tillbook.jobs.reports import publish_reports
 from tillbook.jobs.store import store_load
 from tillbook.narration.figures import needles, with_verdict
 from tillbook.narration.templates import with_narrative
 from tillbook.operators.joins import side_by_side
-from tillbook.plans import charts, returns
-from tillbook.plans.cleaning import flag_duplicates, quantity_fences
-from tillbook.plans.findings import findings_cells, method_rate, with_rate_columns
+from tillbook.plans.cleaning import flag_duplicates
+from tillbook.plans.findings import findings_cells, method_rate
 from tillbook.plans.reports import raw_totals
-from tillbook.plans.revenue import monthly_revenue
-from tillbook.schema import STORE_TABLES, TableSpec
+from tillbook.schema import STORE_TABLES
 from tillbook.shop import Shop
-from tillbook.sources import csv_files, folders
+from tillbook.sources import folders
 from tillbook.sources.findings_json import is_complete, read_findings, without_missing_rates
 from tillbook.sources.inputs import table_path
 from tillbook.sources.store import Store
 from tillbook.sources.text_files import read_texts, write_texts
 
 
-def analyse_csv_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole analysis on the CSV folders `customers`, `products` and `orders`, without any store."""
-    return analyse_csv_lines(csv_files.read_lines(spark, data_dir), output_folder(spark, output_dir))
-
-
-def analyse_csv_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """The same for CSV files that have been landed as a table of lines.
-
-    Writes the parsed and rejected lines, both cleaning outputs, the analysis tables, the chart series and the
-    findings, and returns the findings with the counts of accepted, kept and bulk orders.
-    """
-    spark = lines.sparkSession
-    shop = Shop(*run_together(spark, *(partial(_load_csv_table, lines, spec, folder) for spec in STORE_TABLES)))
-    flagged = folders.spooled(flag_duplicates(shop.orders))
-    cells = findings_cells(shop, flagged)
-    fences = quantity_fences(cells)
-
-    kept = flagged.where(~F.col("is_duplicate"))
-    rates = returns.return_rates(cells, ["payment_method"])
-    months = monthly_revenue(cells, fences)
-    tables = {
-        "analysis/return_rates": lambda: rates,
-        "analysis/segments": lambda: returns.return_rates(cells, returns.SEGMENT),
-        "analysis/cod_hypothesis": lambda: returns.method_hypothesis(rates),
-        "analysis/correlations": lambda: returns.correlation_bands(returns.correlation_matrix(kept)),
-        "analysis/discount_hypothesis": lambda: returns.discount_hypothesis(kept),
-        "analysis/monthly_revenue": lambda: months,
-        "charts/return_rates": lambda: short_ranking(charts.rate_chart(rates)),
-        "charts/revenue_trend": lambda: charts.trend_chart(months),
-    }
-
-    def write(name: str) -> DataFrame:
-        return folders.publish(presented(tables[name]()), f"{folder}/{name}")
-
-    findings, *_ = run_together(
-        spark,
-        partial(publish_findings, shop, cells, folder),
-        partial(publish_cleaning, shop, flagged, folder),
-        *(partial(write, name) for name in tables),
-    )
-    counts = cells.agg(
-        total(F.col("order_count") + F.col("dropped_orders")).alias("accepted_orders"),
-        total("order_count").alias("kept_orders"),
-        total(F.when(fences.is_outlier(F.col("quantity")), F.col("order_count"))).alias("outlier_orders"),
-    )
-    return side_by_side([counts, with_rate_columns(findings)])
-
-
-def _load_csv_table(lines: DataFrame, spec: TableSpec, folder: str) -> DataFrame:
-    """All accepted orders; or a dimension's first accepted line per key, so that no join multiplies an order."""
-    accepted = csv_files.load(csv_files.lines_of(lines, spec), spec, f"{folder}/lines/{spec.name}").accepted
-    if spec.parents:
-        return accepted.select(*spec.columns)
-    first = F.min_by(F.struct(*spec.columns), "line_id")
-    return accepted.dropna(subset=spec.key).groupBy(spec.key).agg(first.alias("row")).select("row.*")
-
-
 def three_layer_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a delivery, report on it, clean it, export the findings and narrate them; then reconcile the layers.
 
@@ -100,7 +39,7 @@ def three_layer_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 class ThreeLayerRun:
-    """Store, analysis and narrator as stages that hand over only through what they write."""
+    """The stages of a run, which hand over only through what they write."""
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str):
         self.spark = spark

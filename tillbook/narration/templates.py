@@ -42,7 +42,7 @@ SECTIONS = {
         "The unadjusted book shows {raw_text}; repeated submissions of the same order explain the gap of {delta_text}.",
     ),
     "COMPLICATION": (
-        "Parcels come back most often on {top_label}, at {top_rate_text}.",
+        "Of the reported ways of paying, {top_label} sees the most parcels come back, at {top_rate_text}.",
         "That compares with {compared_rates}.",
         "The most exposed group is {segment_label} in tier {segment_tier} cities, "
         "where {segment_rate_text} of orders are sent back.",

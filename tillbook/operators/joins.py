@@ -49,7 +49,7 @@ def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str], nulls_equa
 
 
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str], nulls_equal: bool = False) -> DataFrame:
-    """The rows of a batch, unique in `keys`, that a large table does not hold yet.
+    """The rows of a batch, in which no key is hot, that a large table does not hold yet.
 
     An anti join can broadcast only its right side. Cutting the table down to the batch's keys first lets
     Spark scan it in place whenever the batch is small.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_RATE = 0.01
 MIN_HOT_ROWS = 5_000
+MAX_HOT_KEYS = 1_000
 SLICES_PER_PARTITION = 8
 
 
@@ -21,12 +22,15 @@ def fingerprint(keys: Sequence[str]) -> Column:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The fingerprints of oversized keys, each with the number of slices that it should be cut into.
 
-    A slice is a fraction of one shuffle partition's fair share of the rows. No more keys than slices
-    can be hot, so the result is bounded by the partition count, not by the data. It comes from a sample
-    and only guides how work is spread; no result may depend on it.
+    A slice is a fraction of one shuffle partition's fair share of the rows. Only the hottest keys are named;
+    any other holds under a thousandth of the rows and takes the ordinary path. The counts come from a sample,
+    so they may guide how work is spread but never what it returns.
     """
     slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(*keys).sample(SAMPLE_RATE, seed=0).select(fingerprint(keys).alias("key"))
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(slices + 1).collect())
-    slice_size = max(counts.pop(None, 0) / slices, MIN_HOT_ROWS * SAMPLE_RATE)
+    fewest = MIN_HOT_ROWS * SAMPLE_RATE
+    sample = rows.select(*keys).sample(fraction=SAMPLE_RATE, seed=0).select(fingerprint(keys).alias("key"))
+    frequent = sample.rollup("key").count().where(F.col("count") > fewest)
+    counts = dict(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    sample_size = counts.pop(None, 0)
+    slice_size = max(sample_size / slices, fewest)
     return {key: math.ceil(count / slice_size) for key, count in counts.items() if count > slice_size}

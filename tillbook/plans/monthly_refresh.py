@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.concurrency import run_together
 from tillbook.functions.columns import all_of
-from tillbook.operators.joins import absent_from, stacked
-from tillbook.plans.cleaning import NATURAL_KEY, distinct_orders, quantity_fences
+from tillbook.operators.joins import absent_from
+from tillbook.plans.cleaning import NATURAL_KEY, distinct_orders, flags, normalise, quantity_fences
 from tillbook.plans.merges import CHANGEABLE, new_orders
 from tillbook.plans.revenue import month_cells, monthly_revenue
 from tillbook.schema import ORDERS
@@ -31,41 +32,35 @@ class MonthlyRevenueTable:
         self.shop = shop
         self.months = SnapshotTable(spark, f"{folder}/months")
         self.cells = BatchLog(spark, f"{folder}/cells", _CELLS)
-        self.added = BatchLog(spark, f"{folder}/added_orders", distinct_orders(shop.orders).schema)
+        self.added = BatchLog(spark, f"{folder}/added_orders", shop.orders.select(*NATURAL_KEY).schema)
 
     def build(self) -> None:
         """Store the months of the shop's own orders, unless that has been done."""
         if self.months.version() == 0:
             self._commit(distinct_orders(self.shop.orders), received_through=None)
 
-    def apply(self, batch: DataFrame, received_through: int | None = None) -> None:
-        """Add the feed rows that are neither stored nor a double submit of any order seen before.
-
-        `received_through` records, in epoch microseconds, how far the feed has been applied without gaps.
-        """
+    def apply(self, batch: DataFrame) -> None:
+        """Add the feed rows that are neither stored nor a double submit of any order seen before."""
         self.build()
-        batch_id = self.months.version()
-        offered = spooled(distinct_orders(new_orders(batch, self.shop.orders)))
-        first_day, last_day = offered.agg(F.min("order_date"), F.max("order_date")).first()
-        seen = stacked([self._comparable_history(), self.added.read().where(F.col("batch_id") < batch_id)])
-        nearby = seen.where(F.col("order_date").between(first_day, last_day))
-        unseen = absent_from(offered, nearby, NATURAL_KEY, nulls_equal=True)
-        mark = self.received_through() if received_through is None else received_through
-        self._commit(self.added.write(unseen, batch_id), mark)
+        self._add(self._new_to_history(batch), self.received_through())
 
     def catch_up(self, feed: DataFrame, batches: int = 2) -> None:
-        """Apply what the feed has received since the last batch, cut into equal spans of `received_at`."""
-        self.build()
-        received = F.col("received_at")
-        mark = self.received_through()
-        pending = feed if mark is None else feed.where(received >= F.timestamp_micros(F.lit(mark)))
-        first, last = pending.agg(F.unix_micros(F.min(received)), F.unix_micros(F.max(received))).first()
+        """Apply what the feed has received since the last batch, cut into equal spans of `received_at`.
+
+        The shop's orders are searched once for all these batches. A row that joins the feed with an older
+        `received_at` is taken for a repeated delivery; hand a backfill to `apply` instead.
+        """
+        mark, received = self.received_through(), F.unix_micros("received_at")
+        pending = feed if mark is None else feed.where(F.col("received_at") >= F.timestamp_micros(F.lit(mark)))
+        first, last = pending.agg(F.min(received), F.max(received)).first()
         if last is None or last == mark:
+            self.build()
             return
-        cuts = [first + (last - first) * number // batches for number in range(batches + 1)]
-        for start, end in zip(cuts, cuts[1:]):
-            span = received.between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
-            self.apply(feed.where(span), received_through=end)
+        ends = [first + (last - first) * number // batches for number in range(1, batches + 1)]
+        batched = pending.withColumn("batch_end", F.coalesce(*(F.when(received <= end, end) for end in ends)))
+        _, candidates = run_together(feed.sparkSession, self.build, lambda: self._new_to_history(batched, "batch_end"))
+        for end in ends:
+            self._add(candidates.where(F.col("batch_end") == end), received_through=end)
 
     def received_through(self) -> int | None:
         """How far the feed has been applied, in epoch microseconds."""
@@ -75,10 +70,22 @@ class MonthlyRevenueTable:
     def read(self) -> DataFrame:
         return self.months.read().drop("received_through")
 
-    def _comparable_history(self) -> DataFrame:
-        """A feed order is unrated and not returned, so only such stored orders can be its twin."""
+    def _new_to_history(self, rows: DataFrame, *labels: str) -> DataFrame:
+        """The distinct orders among feed rows that the shop's orders hold neither by id nor as a twin.
+
+        A feed order is unrated and not returned, so only such stored orders, of the same days, can be its twin.
+        """
+        offered = spooled(normalise(new_orders(rows, self.shop.orders)).select(*NATURAL_KEY, *labels).distinct())
+        days = offered.agg(F.min("order_date"), F.max("order_date")).first()
         is_untouched = all_of(F.col(name).eqNullSafe(ORDERS.field(name).default) for name in CHANGEABLE)
-        return distinct_orders(self.shop.orders.where(is_untouched))
+        twins = distinct_orders(self.shop.orders.where(is_untouched & F.col("order_date").between(*days)))
+        return spooled(absent_from(offered, twins, NATURAL_KEY, nulls_equal=True))
+
+    def _add(self, candidates: DataFrame, received_through: int | None) -> None:
+        batch_id = self.months.version()
+        earlier = self.added.read().where(F.col("batch_id") < batch_id)
+        unseen = self.added.write(absent_from(candidates, earlier, NATURAL_KEY, nulls_equal=True), batch_id)
+        self._commit(unseen.withColumns(flags(F.lit(False))), received_through)
 
     def _commit(self, kept: DataFrame, received_through: int | None) -> None:
         self.cells.write(month_cells(self.shop, kept), batch_id=self.months.version())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import record
 from tillbook.functions.money import charged_percent, money, priced, rate_pct, rounded_ratio, total
 from tillbook.functions.text import starts_with_letter
 from tillbook.operators.joins import stacked
@@ -37,6 +38,15 @@ def rating_coverage(orders: DataFrame) -> DataFrame:
     return orders.agg(rows.alias("total_rows"), rated.alias("rated_rows"), (rows - rated).alias("unrated_diff"))
 
 
+def customer_activity(orders: DataFrame) -> DataFrame:
+    """Per customer, the count of `orders` and the sums of `returned` and `order_value`, where those are given.
+
+    Reports join this to the customers instead of the orders, so a hot account reaches the join as one row.
+    """
+    sums = [F.sum(name).alias(name) for name in ("returned", "order_value") if name in orders.columns]
+    return orders.groupBy("customer_id").agg(F.count("*").alias("orders"), *sums)
+
+
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The customers whom no order names."""
     buyers = orders.select("customer_id").distinct()
@@ -48,12 +58,11 @@ def customers_not_in_orders(customers: DataFrame, orders: DataFrame) -> DataFram
 
     Spark runs a literal `NOT IN` by broadcasting all order keys whatever their size, so its rules are spelled out.
     """
-    order_counts = orders.groupBy("customer_id").agg(F.count("*").alias("order_rows"))
-    all_orders = order_counts.agg(total("order_rows")).scalar()
-    null_keys = order_counts.agg(total(F.when(F.col("customer_id").isNull(), F.col("order_rows")))).scalar()
-    surely_absent = F.col("customer_id").isNotNull() & F.col("order_rows").isNull() & (null_keys == 0)
-    counted = customers.join(order_counts, "customer_id", "left")
-    return counted.where(surely_absent | (all_orders == 0)).select("customer_id", "name")
+    counts = orders.agg(record(rows=F.count("*"), keys=F.count("customer_id"))).scalar()
+    rows, keys = F.col("counts.rows"), F.col("counts.keys")
+    surely_absent = F.col("customer_id").isNotNull() & F.col("orders").isNull() & (keys == rows)
+    counted = customers.join(customer_activity(orders.select("customer_id")), "customer_id", "left")
+    return counted.withColumn("counts", counts).where(surely_absent | (rows == 0)).select("customer_id", "name")
 
 
 def idle_customer_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -77,28 +86,22 @@ def idle_customer_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def return_rate_by_city(shop: Shop, above_pct: float = 20) -> DataFrame:
+def return_rate_by_city(customers: DataFrame, activity: DataFrame, above_pct: float = 20) -> DataFrame:
     """The cities whose rounded return rate exceeds a threshold, ranked from the worst."""
-    per_customer = shop.orders.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum("returned").alias("back"))
     cities = (
-        per_customer.join(shop.customers, "customer_id")
+        activity.join(customers, "customer_id")
         .groupBy("city")
-        .agg(F.sum("orders").alias("total_orders"), F.sum("back").alias("returned_orders"))
+        .agg(F.sum("orders").alias("total_orders"), F.sum("returned").alias("returned_orders"))
         .withColumn("return_rate_pct", rate_pct(F.col("returned_orders"), F.col("total_orders")))
         .where(F.col("return_rate_pct") > above_pct)
     )
     return with_position(cities, [F.desc("return_rate_pct"), "city"]).select("city", "position", *cities.columns[1:])
 
 
-def customer_spend(shop: Shop, orders: DataFrame, *columns: str) -> DataFrame:
-    """Each known customer's `name`, further columns and rounded `total_spend` on known products.
-
-    Orders are summed before they meet the customers, so a hot account reaches the join as one row.
-    """
-    spend = shop.with_value(orders, how="inner").groupBy("customer_id").agg(F.sum("order_value").alias("spend"))
-    return spend.join(shop.customers, "customer_id").select(
-        "customer_id", "name", *columns, money("spend").alias("total_spend")
-    )
+def customer_spend(customers: DataFrame, activity: DataFrame, *columns: str) -> DataFrame:
+    """The `name`, further columns and rounded `total_spend` of each customer who has a priced order."""
+    buyers = activity.dropna(subset="order_value").join(customers, "customer_id")
+    return buyers.select("customer_id", "name", *columns, money("order_value").alias("total_spend"))
 
 
 def _spend_order() -> list[Column]:
