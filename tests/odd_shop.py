@@ -141,10 +141,10 @@ ORDER_FEED = [
     ("F4", "K3", "X2", date(2024, 3, 1), 2, 0, "cod", at(3), at(3)),
     ("F5", None, "X1", date(2026, 11, 1), None, None, None, at(17), at(18)),
     ("F6", None, "X1", date(2026, 11, 1), None, None, None, at(17), at(90)),
-    ("F7", "K2", "X9", date(2026, 12, 1), 500, 5, "Card", at(47), at(47)),
+    ("F7", "K2", "X9", date.min, 500, 5, "Card", at(47), at(47)),
     ("F0", "K1", "X1", date(2026, 10, 15), 2, None, "Cod", at(0.5), at(80)),
     ("F1", "K1", "X1", date(2026, 10, 15), 2, None, " cod", at(), at(1)),
-    ("F7", "K2", "X9", date(2026, 12, 1), 500, 5, "Card", at(47), at(47)),
+    ("F7", "K2", "X9", date.min, 500, 5, "Card", at(47), at(47)),
 ]
 
 ORDER_UPDATES = [

@@ -13,6 +13,7 @@ from tillbook.operators.ranking import page
 from tillbook.plans import profiling
 from tillbook.schema import ORDERS, STORE_TABLES, TableSpec
 from tillbook.sources import csv_files
+from tillbook.sources.folders import spooled
 from tillbook.sources.inputs import read_delivery, read_table, table_path
 
 
@@ -46,6 +47,18 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.foreign_key_violations(delivery[ORDERS], ORDERS, delivery)
 
 
+def store_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a store load: list each offered row that it would refuse, and why, without touching the store."""
+    delivery = read_delivery(spark, data_dir)
+    screened = {parent: spooled(constraints.screen(delivery[parent], parent, {})) for parent in ORDERS.parents}
+    loadable = {parent: rows.where(F.isnull("reason")) for parent, rows in screened.items()}
+    screened[ORDERS] = constraints.screen(delivery[ORDERS], ORDERS, loadable)
+    return stacked(
+        rows.select(F.lit(spec.name).alias("table_name"), "row_id", F.col(spec.key).alias("key_value"), "reason")
+        for spec, rows in screened.items()
+    ).dropna(subset="reason")
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how CSV deliveries drift: each file's columns, their apparent types and their missing values."""
     return csv_files.infer_columns(read_table(spark, data_dir, "csv_lines"))

@@ -11,6 +11,7 @@ from tillbook.jobs.common_sql import (
     is_unfit,
     required,
 )
+from tillbook.jobs.store_sql import LOADING
 
 _PROBLEMS = {as_int: "not_int", as_date: "not_date", as_price: "not_decimal"}
 
@@ -48,6 +49,13 @@ FROM staged_orders ANTI JOIN {parent} USING ({key}) WHERE {key} IS NOT NULL"""
     for key, parent in (("customer_id", "staged_customers"), ("product_id", "staged_products"))
 )
 
+STORE_REFUSALS = f"WITH {LOADING}\n" + " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, row_id, {next(iter(columns))} AS key_value, fate AS reason
+FROM judged_{table} WHERE fate <> 'loaded'"""
+    for table, columns in DECLARED.items()
+)
+
 CSV_SCHEMA_INFERENCE = f"""
 WITH {CSV_RECORDS},
 named AS (

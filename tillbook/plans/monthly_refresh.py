@@ -76,7 +76,8 @@ class MonthlyRevenueTable:
         A feed order is unrated and not returned, so only such stored orders, of the same days, can be its twin.
         """
         offered = spooled(normalise(new_orders(rows, self.shop.orders)).select(*NATURAL_KEY, *labels).distinct())
-        days = offered.agg(F.min("order_date"), F.max("order_date")).first()
+        day_numbers = offered.agg(F.unix_date(F.min("order_date")), F.unix_date(F.max("order_date"))).first()
+        days = [F.date_from_unix_date(F.lit(number)) for number in day_numbers]
         is_untouched = all_of(F.col(name).eqNullSafe(ORDERS.field(name).default) for name in CHANGEABLE)
         twins = distinct_orders(self.shop.orders.where(is_untouched & F.col("order_date").between(*days)))
         return spooled(absent_from(offered, twins, NATURAL_KEY, nulls_equal=True))
