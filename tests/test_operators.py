@@ -6,14 +6,15 @@ from decimal import Decimal
 from fractions import Fraction
 from statistics import correlation
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
-from tillbook.operators import ranking
+from tillbook.operators import quantiles, ranking
 from tillbook.operators.correlation import correlate, correlate_histogram, strength_band
+from tillbook.operators.fences import Fences
 from tillbook.operators.joins import absent_from, lookup, side_by_side
-from tillbook.operators.quantiles import Fences, measure_fences
 from tillbook.operators.ranked_values import RankedValues
 from tillbook.operators.skew import hot_keys
 
@@ -83,13 +84,31 @@ def test_the_highest_score_skips_nulls_and_settles_ties(spark):
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
-    fences = measure_fences(frame(spark, [(1, 2), (2, 3), (3, 1), (40, 1), (None, 9)], "x int, n long"), "x", "n")
+    histogram = frame(spark, [(1, 2), (2, 3), (3, 1), (40, 1), (None, 9)], "x int, n long")
+    fences = quantiles.measure_fences(histogram, "x", "n")
     assert fences == Fences(q1=1.5, q3=2.5, lower_fence=0.0, upper_fence=4.0)
     values = frame(spark, [(-1,), (0,), (4,), (5,), (None,)], "x int")
     flags = values.select(fences.is_outlier(F.col("x")))
     assert [row[0] for row in flags.collect()] == [True, False, False, True, False]
 
 
+@pytest.mark.parametrize("values_per_task", [1_000, 10])
+def test_quantiles_are_exact_whether_or_not_the_values_fit_one_task(spark, monkeypatch, values_per_task):
+    monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", values_per_task)
+    draw = random.Random(6)
+    rows = [(draw.choice("ab"), draw.randint(-(2**31), 2**31 - 1), draw.randint(1, 2)) for _ in range(300)]
+    histogram = frame(spark, [*rows, ("a", None, 500), ("c", None, 1)], "g string, x int, n long")
+    shares = {"low": 0.01, "median": 0.5, "q3": 0.75}
+
+    def expected(groups):
+        values = [value for group, value, weight in rows if group in groups for _ in range(weight)]
+        return pytest.approx(list(np.quantile(values, list(shares.values()))), rel=1e-12)
+
+    assert list(quantiles.exact_quantiles(histogram, "x", "n", shares).values()) == expected("ab")
+    by_group = quantiles.quantiles_by(histogram, "g", "x", "n", shares).collect()
+    assert {group: found for group, *found in by_group} == {"a": expected("a"), "b": expected("b")}
+
+
 def brute_fences(values):
     def quantile(share):
         whole, fraction = divmod(share * (len(values) - 1), 1)

@@ -38,7 +38,7 @@ def lookup(
     slices_by_key = F.create_map(*(F.lit(number).cast("long") for number in chain.from_iterable(hot.items())))
     identity = fingerprint([key])
     slices = F.when(identity.isin(*hot), slices_by_key[identity]).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), slices))
+    salted = facts.withColumn("_salt", F.when(slices > 1, F.pmod(F.xxhash64(*facts.columns), slices)).otherwise(0))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 

@@ -1,59 +1,53 @@
-"""Quartiles and Tukey's outlier fences. Exact quantiles interpolate linearly between sorted values.
+"""Medians and quartiles. Exact ones interpolate linearly between sorted values.
 
-There are three ways to get them, by the kind of column:
-
-* `measure_fences` for counts and scores, which take few distinct values however many rows there are;
-* `ranked_values.RankedValues` for amounts, whose distinct values must stay spread over the cluster;
-* `approximate_fences` when one pass with a fixed-size sketch per group is enough.
+They are taken from histograms, whose rows each stand for `weight` observations. Spark's exact percentile keeps
+a counter per distinct value in one task. That suits counts and scores, so it is used after a check that the
+values are few; otherwise `RankedValues` finds the same result across the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-IQR_MULTIPLE = Decimal("1.5")
-QUARTILES = {"q1": 0.25, "q3": 0.75}
+from tillbook.operators.fences import IQR_MULTIPLE, QUARTILES, Fences, with_fences
+from tillbook.operators.ranked_values import RankedValues
 
+MAX_VALUES_PER_TASK = 100_000
 
-@dataclass(frozen=True)
-class Fences:
-    """The quartiles and outlier limits of one column; all None if it has no values."""
 
-    q1: float | None
-    q3: float | None
-    lower_fence: float | None
-    upper_fence: float | None
+def exact_quantiles(histogram: DataFrame, value: str, weight: str, shares: Mapping[str, float]) -> dict:
+    """The named quantiles of a whole column, as floats; None if it has no values."""
+    counts = histogram.groupBy(value).agg(F.sum(weight).alias(weight))
+    attempt = counts.limit(MAX_VALUES_PER_TASK + 1).agg(F.count("*"), *_percentiles(value, weight, shares))
+    distinct_values, *found = attempt.first()
+    if distinct_values > MAX_VALUES_PER_TASK:
+        _, *found = _across_cluster(counts.withColumn("_all", F.lit(0)), "_all", value, weight, shares).first()
+    return dict(zip(shares, found))
 
-    def column(self, name: str) -> Column:
-        return F.lit(getattr(self, name)).cast("double").alias(name)
 
-    def is_outlier(self, value: Column) -> Column:
-        """Whether a value lies strictly outside the fences; never null."""
-        if self.q1 is None:
-            return F.lit(False)
-        return value.isNotNull() & ((value < self.lower_fence) | (value > self.upper_fence))
+def quantiles_by(histogram: DataFrame, group: str, value: str, weight: str, shares: Mapping[str, float]) -> DataFrame:
+    """The named quantiles of each group that has values."""
+    if histogram.select(value).distinct().count() > MAX_VALUES_PER_TASK:
+        return _across_cluster(histogram, group, value, weight, shares)
+    return histogram.dropna(subset=[group, value]).groupBy(group).agg(*_percentiles(value, weight, shares))
 
 
-def with_fences(quartiles: DataFrame, multiple: Decimal = IQR_MULTIPLE) -> DataFrame:
-    """Add `lower_fence` and `upper_fence` to rows that have `q1` and `q3`."""
-    reach = (F.col("q3") - F.col("q1")) * F.lit(multiple)
-    return quartiles.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
+def _percentiles(value: str, weight: str, shares: Mapping[str, float]) -> list[Column]:
+    return [F.percentile(value, share, F.col(weight)).alias(name) for name, share in shares.items()]
 
 
-def weighted_quantile(value: Column | str, share: float, weight: str) -> Column:
-    """Aggregate: an exact quantile of a histogram. It holds one counter per distinct value."""
-    return F.percentile(value, share, F.col(weight))
+def _across_cluster(rows: DataFrame, group: str, value: str, weight: str, shares: Mapping[str, float]) -> DataFrame:
+    quantiles = RankedValues(rows, group, value, weight).quantiles(shares)
+    return quantiles.select(group, *(F.col(name).cast("double") for name in shares))
 
 
 def measure_fences(histogram: DataFrame, value: str, weight: str, multiple: Decimal = IQR_MULTIPLE) -> Fences:
-    """The fences of a column with few distinct values, where each row stands for `weight` observations."""
-    quartiles = histogram.agg(*(weighted_quantile(value, p, weight).alias(name) for name, p in QUARTILES.items()))
-    return Fences(**with_fences(quartiles, multiple).first().asDict())
+    """The exact fences of a whole column."""
+    return Fences.around(**exact_quantiles(histogram, value, weight, QUARTILES), multiple=multiple)
 
 
 def approximate_fences(

@@ -1,8 +1,8 @@
-"""Exact quartiles and outlier fences per group, for columns with too many distinct values to hold in one task."""
+"""Exact quantiles and outlier fences per group, for columns with too many distinct values to hold in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType
 
 from tillbook.functions.columns import any_of
 from tillbook.functions.money import total
+from tillbook.operators.fences import IQR_MULTIPLE, QUARTILES, with_fences
 from tillbook.operators.joins import fits_broadcast, lookup
-from tillbook.operators.quantiles import IQR_MULTIPLE, QUARTILES, with_fences
 from tillbook.sources.folders import checkpointed, spooled
 
 # Values are bucketed on a log scale, so a bucket spans 0.1% of its magnitude and their number is bounded.
@@ -28,13 +28,21 @@ class RankedValues:
     The rows themselves are read once, and a group that holds most of them is still spread over many tasks.
     """
 
-    def __init__(self, rows: DataFrame, group: str, value: str, multiple: Decimal = IQR_MULTIPLE):
+    def __init__(
+        self, rows: DataFrame, group: str, value: str, weight: str | None = None, multiple: Decimal = IQR_MULTIPLE
+    ):
         self.group = group
         self.multiple = multiple
-        self.ranked = spooled(_rank(rows.select(group, F.col(value).alias("value")).dropna(), group))
+        observations = rows.select(group, value, weight or F.lit(1)).toDF(group, "value", "weight")
+        self.ranked = spooled(_rank(observations.dropna(), group))
         self.whole_spans = spooled(self.ranked.groupBy(group).agg(*_span()))
-        self._search = _quartile_search(self.ranked.schema["value"].dataType)
         self._has_few_groups = fits_broadcast(self.whole_spans)
+        self._quartile_search = _search(QUARTILES, self.ranked.schema["value"].dataType)
+
+    def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
+        """Per group, the named quantiles. Shares are whole percentages, such as 0.25 or 0.99."""
+        search = _search(shares, self.ranked.schema["value"].dataType)
+        return self._find(self.whole_spans, search).select(self.group, *shares)
 
     def outliers(self) -> DataFrame:
         """Per group: `row_count`, quartiles, fences, and the `outlier_rows` outside them with their `outlier_sum`."""
@@ -78,10 +86,12 @@ class RankedValues:
         )
 
     def _fences(self, spans: DataFrame) -> DataFrame:
-        """Each span with its quartiles and fences. Only the values on either side of a quartile are aggregated."""
-        search = self._search
+        return with_fences(self._find(spans, self._quartile_search), self.multiple)
+
+    def _find(self, spans: DataFrame, search: _Search) -> DataFrame:
+        """Each span with its quantiles. Only the values on either side of one are aggregated."""
         neighbours = self._beside(spans).where(search.is_neighbour).groupBy(*spans.columns).agg(*search.neighbours)
-        return with_fences(neighbours.select(*spans.columns, *search.quartiles), self.multiple)
+        return neighbours.select(*spans.columns, *search.quantiles)
 
     def _beside(self, per_group: DataFrame) -> DataFrame:
         """Join a table of one row per group, which is about as large as the stored spans, to the ranked values."""
@@ -90,35 +100,36 @@ class RankedValues:
         return lookup(self.ranked, per_group, self.group, "inner")
 
 
-class _QuartileSearch(NamedTuple):
+class _Search(NamedTuple):
     """The same in every pass: which ranked values matter, how to pick them out, and how to interpolate them."""
 
     is_neighbour: Column
     neighbours: list[Column]
-    quartiles: list[Column]
+    quantiles: list[Column]
 
 
-def _quartile_search(value_type: DataType) -> _QuartileSearch:
-    # Decimals stay exact: a quarter of a step needs two more places.
+def _search(shares: Mapping[str, float], value_type: DataType) -> _Search:
+    # Decimals stay exact: a percentage of a step needs two more places.
     is_decimal = isinstance(value_type, DecimalType)
     result_type = DecimalType(min(value_type.precision + 2, 38), value_type.scale + 2) if is_decimal else DoubleType()
-    holds, quartiles = {}, []
-    for name, share in QUARTILES.items():
-        steps = (F.col("span_rows") - 1) * share
+    holds, quantiles = {}, []
+    for name, share in shares.items():
+        steps = (F.col("span_rows") - 1) * F.lit(share).cast("decimal(3,2)")
         for side, whole_steps in (("below", F.floor(steps)), ("above", F.ceil(steps))):
             offset = F.col("span_start") + whole_steps - F.col("first_rank")
             holds[f"{name}_{side}"] = offset.between(0, F.col("weight") - 1)
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        quartiles.append((below + (above - below) * (steps % 1).cast("decimal(2,2)")).cast(result_type).alias(name))
+        quantiles.append((below + (above - below) * (steps % 1).cast("decimal(2,2)")).cast(result_type).alias(name))
     neighbours = [F.max(F.when(condition, F.col("value"))).alias(name) for name, condition in holds.items()]
-    return _QuartileSearch(any_of(holds.values()), neighbours, quartiles)
+    return _Search(any_of(holds.values()), neighbours, quantiles)
 
 
 def _rank(values: DataFrame, group: str) -> DataFrame:
     """Running totals are taken inside narrow buckets of values, and then across the buckets' sums."""
     amount = F.col("value").cast("double")
     bucket = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BUCKETS_PER_LOG_UNIT)
-    histogram = checkpointed(values.groupBy(group, "value").agg(F.count("*").alias("weight"), bucket.alias("bucket")))
+    distinct_values = values.groupBy(group, "value").agg(F.sum("weight").alias("weight"))
+    histogram = checkpointed(distinct_values.withColumn("bucket", bucket))
     bucket_starts = (
         histogram.groupBy(group, "bucket")
         .agg(F.sum("weight").alias("weight"))

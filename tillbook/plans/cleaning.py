@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import year_month
 from tillbook.functions.text import normalised_label
+from tillbook.operators.fences import Fences
 from tillbook.operators.joins import lookup
-from tillbook.operators.quantiles import Fences, measure_fences, weighted_quantile
+from tillbook.operators.quantiles import exact_quantiles, measure_fences, quantiles_by
 from tillbook.operators.ranking import number_in_groups
 from tillbook.schema import CUSTOMERS, ORDERS, PRODUCTS
 from tillbook.shop import Shop
@@ -31,6 +32,8 @@ NATURAL_KEY = (
     "returned",
 )
 
+_MEDIAN = {"median": 0.5}
+
 
 def normalise(orders: DataFrame) -> DataFrame:
     """Give every payment method one spelling."""
@@ -77,20 +80,14 @@ def quantity_fences(counts: DataFrame) -> Fences:
     return measure_fences(counts, "quantity", "order_count")
 
 
-def median_rating() -> Column:
-    """Aggregate: the median of a histogram's non-null ratings."""
-    return weighted_quantile("rating", 0.5, "order_count").alias("median_rating")
+def median_rating(counts: DataFrame) -> Column:
+    """The median of the given ratings as a constant, from any table of `rating` and `order_count`."""
+    return F.lit(exact_quantiles(counts, "rating", "order_count", _MEDIAN)["median"]).cast("double")
 
 
-def fill_gaps(kept: DataFrame, counts: DataFrame) -> DataFrame:
-    """A missing discount becomes 0, and a missing rating the median of the histogram `counts`."""
-    median = counts.agg(median_rating()).scalar()
-    return kept.withColumns(
-        {
-            "discount_pct": F.coalesce("discount_pct", F.lit(0)),
-            "rating": F.coalesce(F.col("rating").cast("double"), median),
-        }
-    )
+def fill_gaps(kept: DataFrame, median: Column) -> DataFrame:
+    """A missing discount becomes 0, and a missing rating the median, which makes ratings fractional."""
+    return kept.fillna({"discount_pct": 0}).withColumn("rating", F.coalesce(F.col("rating").cast("double"), median))
 
 
 def cleaned_orders(shop: Shop, flagged: DataFrame) -> DataFrame:
@@ -100,7 +97,7 @@ def cleaned_orders(shop: Shop, flagged: DataFrame) -> DataFrame:
     """
     kept = flagged.where(~F.col("is_duplicate")).select(*ORDERS.columns)
     counts = checkpointed(histogram(kept, "quantity", "rating"))
-    priced = shop.with_value(fill_gaps(kept, counts), "product_name", "category", how="left")
+    priced = shop.with_value(fill_gaps(kept, median_rating(counts)), "product_name", "category", how="left")
     return shop.with_customer(priced, *CUSTOMERS.columns[1:], how="left").select(
         *ORDERS.columns,
         *PRODUCTS.columns[1:],
@@ -120,9 +117,9 @@ def duplicate_audit(shop: Shop, flagged: DataFrame) -> DataFrame:
 def ratings_filled_by_product(orders: DataFrame) -> DataFrame:
     """Each kept order's rating; else its product's median; else the median of all. `source` says which."""
     kept = spooled(kept_orders(orders).select("order_id", "product_id", "rating"))
-    medians = spooled(histogram(kept, "product_id", "rating").groupBy("product_id").agg(median_rating()))
-    overall = histogram(kept, "rating").agg(median_rating()).scalar()
-    candidates = {"given": F.col("rating").cast("double"), "product": F.col("median_rating"), "global": overall}
+    counts = checkpointed(histogram(kept, "product_id", "rating"))
+    medians = spooled(quantiles_by(counts, "product_id", "rating", "order_count", _MEDIAN))
+    candidates = {"given": F.col("rating").cast("double"), "product": F.col("median"), "global": median_rating(counts)}
     source = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in candidates.items()), F.lit("none"))
     return lookup(kept, medians, "product_id", "left").select(
         "order_id", "product_id", F.coalesce(*candidates.values()).alias("filled_rating"), source.alias("source")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.functions.money import money, rate_pct, total
+from tillbook.operators.fences import Fences
 from tillbook.operators.joins import side_by_side
-from tillbook.operators.quantiles import Fences
 from tillbook.plans.returns import SEGMENT, riskiest_segment
 from tillbook.plans.revenue import monthly_revenue, peak_months
 from tillbook.plans.summary import summarise

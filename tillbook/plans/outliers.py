@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start, year_month
 from tillbook.functions.money import money, total
-from tillbook.operators.quantiles import Fences, approximate_fences
+from tillbook.operators.fences import Fences
+from tillbook.operators.quantiles import approximate_fences
 from tillbook.operators.ranked_values import RankedValues
 from tillbook.plans.cleaning import distinct_orders, histogram, kept_orders, quantity_fences
 from tillbook.shop import Shop

@@ -11,8 +11,15 @@ from tillbook.functions.columns import one_row_each, record
 from tillbook.functions.money import total
 from tillbook.functions.text import normalised_label
 from tillbook.operators.joins import side_by_side, stacked
-from tillbook.operators.quantiles import QUARTILES, weighted_quantile
-from tillbook.plans.cleaning import NATURAL_KEY, distinct_orders, fill_gaps, histogram, median_rating, normalise
+from tillbook.plans.cleaning import (
+    NATURAL_KEY,
+    distinct_orders,
+    fill_gaps,
+    histogram,
+    median_rating,
+    normalise,
+    quantity_fences,
+)
 from tillbook.schema import ORDERS
 from tillbook.sources.folders import checkpointed
 
@@ -78,17 +85,20 @@ def cleaning_metrics(orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("order_count"), F.sum("dropped").alias("dropped"))
     )
     gaps = F.col("discount_pct").isNull().cast("int") + F.col("rating").isNull().cast("int")
-    quartiles = [weighted_quantile("quantity", p, "order_count").alias(f"quantity_{q}") for q, p in QUARTILES.items()]
-    return side_by_side(
-        [
-            spellings.agg(
-                F.count("payment_method").alias("raw_payment_spellings"),
-                F.count_distinct(normalised_label("payment_method")).alias("payment_methods"),
-            ),
-            counts.agg(median_rating().alias("rating_median"), *quartiles, total("dropped").alias("duplicate_orders")),
-            fill_gaps(counts, counts).agg(total(gaps * F.col("order_count")).alias("nulls_after_fill")),
-        ]
+    median = median_rating(counts)
+    fences = quantity_fences(counts)
+    labels = spellings.agg(
+        F.count("payment_method").alias("raw_payment_spellings"),
+        F.count_distinct(normalised_label("payment_method")).alias("payment_methods"),
     )
+    values = fill_gaps(counts, median).agg(
+        median.alias("rating_median"),
+        fences.column("q1").alias("quantity_q1"),
+        fences.column("q3").alias("quantity_q3"),
+        total("dropped").alias("duplicate_orders"),
+        total(gaps * F.col("order_count")).alias("nulls_after_fill"),
+    )
+    return side_by_side([labels, values])
 
 
 def check_expectations(metrics: DataFrame, expected: Mapping[str, float]) -> DataFrame:

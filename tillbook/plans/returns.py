@@ -12,7 +12,7 @@ from tillbook.functions.money import money, rate_pct, total
 from tillbook.functions.text import signed_text
 from tillbook.operators.correlation import correlate, correlate_histogram, strength_band
 from tillbook.operators.ranking import highest
-from tillbook.plans.cleaning import distinct_orders, fill_gaps, histogram
+from tillbook.plans.cleaning import distinct_orders, fill_gaps, histogram, median_rating
 from tillbook.plans.summary import roll_up, summarise
 from tillbook.shop import Shop
 from tillbook.sources.folders import checkpointed
@@ -97,7 +97,7 @@ def correlation_matrix(kept: DataFrame) -> DataFrame:
     """Pearson's `r` for every ordered pair of rating, returned, discount and quantity, with gaps filled."""
     counts = checkpointed(histogram(kept, *CORRELATED_COLUMNS))
     pairs = list(product(CORRELATED_COLUMNS, repeat=2))
-    return correlate_histogram(fill_gaps(counts, counts), pairs, "order_count").drop("pair_count")
+    return correlate_histogram(fill_gaps(counts, median_rating(counts)), pairs, "order_count").drop("pair_count")
 
 
 def correlation_bands(matrix: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import record
 from tillbook.functions.dates import month_start, year_month
 from tillbook.functions.money import money, rate_pct, total
+from tillbook.operators.fences import Fences
 from tillbook.operators.joins import side_by_side
-from tillbook.operators.quantiles import Fences
 from tillbook.operators.ranking import highest
 from tillbook.plans.cleaning import distinct_orders
 from tillbook.plans.reports import raw_totals

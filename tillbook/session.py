@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Where a dimension's partitions turn out this small, hash them instead of sorting the orders.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes building plans four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.concurrency import run_together
 from tillbook.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
 from tillbook.functions.money import money
+from tillbook.operators.fences import Fences
 from tillbook.operators.joins import stacked
-from tillbook.operators.quantiles import Fences
 from tillbook.plans.cleaning import NATURAL_KEY, normalise
 from tillbook.plans.merges import FEED_COLUMNS, with_refusal
 from tillbook.shop import Shop
