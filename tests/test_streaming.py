@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_shop import ODD_TABLES, ORDER_FEED
 from tests.support import Stop, arrow_table, assert_matches_sql, tuples, write_tables
 from tillbook.jobs import store, streams, streams_sql
-from tillbook.sources.inputs import INPUT_SCHEMAS, read_table, stream_table
+from tillbook.sources.inputs import BATCH_BYTES_SETTING, INPUT_SCHEMAS, read_table, stream_table
 from tillbook.streaming import live, orders
 from tillbook.streaming.updates import UpdatedOrders
 
@@ -70,10 +70,11 @@ def test_streamed_updates_leave_the_same_orders_as_a_batch_merge(spark, tmp_path
     assert tuples(stored.current()) == tuples(store.orders_upsert(spark, source).drop("action"))
 
 
-def test_a_running_stream_takes_a_backlog_in_batches_and_keeps_state_on_disk(spark, tmp_path):
+def test_a_running_stream_takes_a_backlog_in_batches_and_keeps_state_on_disk(spark, tmp_path, settings):
+    settings({BATCH_BYTES_SETTING: "1"})
     for part in range(2):
         deliver(tmp_path / "in", part, 2)
-    table = orders.double_submits(stream_table(spark, str(tmp_path / "in"), "order_feed", batch_bytes=1), str(tmp_path))
+    table = orders.double_submits(stream_table(spark, str(tmp_path / "in"), "order_feed"), str(tmp_path))
     query = table.start(every="50 milliseconds")
     try:
         query.processAllAvailable()

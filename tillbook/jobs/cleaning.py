@@ -14,15 +14,14 @@ from tillbook.plans.revenue import reconciliation
 from tillbook.plans.summary import summarise
 from tillbook.schema import ORDERS
 from tillbook.shop import Shop
-from tillbook.sources.folders import publish, spooled
+from tillbook.sources.folders import publish
 from tillbook.sources.inputs import read_shop, read_table
 
 
 def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the wide table `cleaned_orders`, and the removed double submits as `duplicate_audit`."""
     shop = read_shop(spark, data_dir)
-    flagged = spooled(cleaning.flag_duplicates(shop.orders))
-    return presented(publish_cleaning(shop, flagged, output_folder(spark, output_dir)))
+    return presented(publish_cleaning(shop, cleaning.stored_flags(shop.orders), output_folder(spark, output_dir)))
 
 
 def publish_cleaning(shop: Shop, flagged: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillbook.jobs.common import output_folder, presented, short_ranking
 from tillbook.jobs.findings import publish_findings
 from tillbook.operators.joins import side_by_side
 from tillbook.plans import charts, returns
-from tillbook.plans.cleaning import flag_duplicates, quantity_fences
+from tillbook.plans.cleaning import quantity_fences, stored_flags
 from tillbook.plans.findings import findings_cells, with_rate_columns
 from tillbook.plans.revenue import monthly_revenue
 from tillbook.schema import ORDERS, STORE_TABLES, TableSpec
@@ -35,7 +35,7 @@ def analyse_csv_lines(lines: DataFrame, folder: str) -> DataFrame:
     """
     spark = lines.sparkSession
     shop = Shop(*run_together(spark, *(partial(_load_csv_table, lines, spec, folder) for spec in STORE_TABLES)))
-    flagged = folders.spooled(flag_duplicates(shop.orders))
+    flagged = stored_flags(shop.orders)
     cells = findings_cells(shop, flagged)
     fences = quantity_fences(cells)
 

@@ -16,7 +16,7 @@ from tillbook.jobs.store import store_load
 from tillbook.narration.figures import needles, with_verdict
 from tillbook.narration.templates import with_narrative
 from tillbook.operators.joins import side_by_side
-from tillbook.plans.cleaning import flag_duplicates
+from tillbook.plans.cleaning import stored_flags
 from tillbook.plans.findings import findings_cells, method_rate
 from tillbook.plans.reports import raw_totals
 from tillbook.schema import STORE_TABLES
@@ -64,7 +64,7 @@ class ThreeLayerRun:
 
     def clean(self) -> None:
         shop = self._shop()
-        publish_cleaning(shop, folders.spooled(flag_duplicates(shop.orders)), self.folder)
+        publish_cleaning(shop, stored_flags(shop.orders), self.folder)
 
     def export_findings(self) -> None:
         shop = self._shop()

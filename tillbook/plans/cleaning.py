@@ -65,6 +65,12 @@ def flag_duplicates(orders: DataFrame) -> DataFrame:
     return numbered.withColumns(flags(F.col("place") > 1)).withColumnsRenamed(names)
 
 
+def stored_flags(orders: DataFrame) -> DataFrame:
+    """`flag_duplicates` computed once for several readers. A kept order's own id is not stored a second time."""
+    twin = F.when(F.col("is_duplicate"), F.col("first_order_id"))
+    return spooled(flag_duplicates(orders).withColumn("first_order_id", twin))
+
+
 def flags(is_duplicate: Column) -> dict[str, Column]:
     """The columns by which summaries tell a kept row from one that cleaning drops."""
     return {"is_duplicate": is_duplicate, "dropped": is_duplicate.cast("long")}
@@ -93,7 +99,7 @@ def fill_gaps(kept: DataFrame, median: Column) -> DataFrame:
 def cleaned_orders(shop: Shop, flagged: DataFrame) -> DataFrame:
     """The wide cleaned table: kept orders, filled, priced, joined to both dimensions and marked if bulk.
 
-    `flagged` comes from `flag_duplicates`. It is read twice, so it should be stored.
+    `flagged` is read twice, so it should come from `stored_flags`.
     """
     kept = flagged.where(~F.col("is_duplicate")).select(*ORDERS.columns)
     counts = checkpointed(histogram(kept, "quantity", "rating"))

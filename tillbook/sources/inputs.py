@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.schema import STORE_TABLES, TableSpec
 from tillbook.shop import Shop
 
-MAX_BATCH_BYTES = 16 * 1024**3
+BATCH_BYTES_SETTING = "spark.tillbook.stream.batchBytes"
+DEFAULT_BATCH_BYTES = 16 * 1024**3
 
 
 def _typed(spec: TableSpec) -> str:
@@ -44,8 +45,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, so that a backlog is worked off in batches of bounded size."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern. The braces make a pattern that also matches a single file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
