@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +24,7 @@ RUN_SCHEMA = "shard int, shard_offset long, n_tokens long, doc_ids array<long>,
 
 _CACHE_BITS = 22
 _CACHED_IDS = 1 << 24
-# A word of its own that marks, among the ids of many words, where each one ends.
-_MARK = "~"
+_LATIN = range(0x250)
 _PROBE = "  It's\tCafé au\nlait, 42 times!\r\n( see\v~\fabove ) "
 
 
@@ -38,7 +37,7 @@ class Encoder:
     """Encodes as the `tokenizers` library does without special tokens, and appends `end_id` to each text.
 
     A tokenizer that drops white space encodes each word on its own. Its words are looked up in a cache of
-    fixed size, and only new ones go to the library, which is about six times faster on running text.
+    fixed size, and only new ones go to the library, which is many times faster on running text.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -79,18 +78,39 @@ class Encoder:
 
     def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         decoded = [text.decode(errors="replace") for text in texts]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), self._id_type), np.fromiter(map(len, ids), np.int64)
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return self._flattened([encoding.ids for encoding in encodings])
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Like `_encode_each`, in far fewer calls unless a word itself yields the mark's id."""
-        mark = f" {_MARK} ".encode()
-        mark_ids, _ = self._encode_each([mark])
-        ids, _ = self._encode_each([mark.join([*group, b""]) for group in batched(words, 64)])
-        marks = np.flatnonzero(np.isin(ids, mark_ids))
-        if len(mark_ids) != 1 or len(marks) != len(words):
-            return self._encode_each(words)
-        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        """Like `_encode_each`. Plain letters and a final stop skip the costly steps before the tokenizer's model."""
+        letters, stops = self._plain_characters
+        is_plain, spelling, split = frozenset(letters).issuperset, str.maketrans(letters), self._tokenizer.model.tokenize
+
+        def ids_of(word: str) -> list[int]:
+            stop = stops.get(word[-1], [])
+            stem = word[:-1] if stop else word
+            if is_plain(stem):
+                return [token.id for token in split(stem.translate(spelling))] + stop
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+        return self._flattened([ids_of(word.decode(errors="replace")) for word in words])
+
+    @cached_property
+    def _plain_characters(self) -> tuple[dict[str, str], dict[str, list[int]]]:
+        """Found by trial: Latin letters as the model sees them inside a word, and the ids of stops split off it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def pieces(text: str) -> list[str]:
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else []
+
+        alone = {char: "".join(pieces(char)) for char in map(chr, _LATIN) if char.isalpha()}
+        letters = {char: seen for char, seen in alone.items() if pieces(f"a{char}{char}a") == [f"a{seen}{seen}a"]}
+        stops = [stop for stop in ".,;:!?" if pieces(f"a{stop}") == ["a", *pieces(stop)]]
+        return letters, {stop: self._tokenizer.encode(stop, add_special_tokens=False).ids for stop in stops}
+
+    def _flattened(self, ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        return np.fromiter(chain.from_iterable(ids), self._id_type), np.fromiter(map(len, ids), np.int64)
 
 
 class _WordCache:
