@@ -1,11 +1,12 @@
 """The block format of token files: a range coder driven by an adaptive mix of order-0, -1 and -2 predictions.
 
-A block is cut into lanes of consecutive ids. Every lane has its own coder, and all share one model that starts
-empty and learns after each step, so a step codes one id of every lane in a few array operations. All arithmetic
-is in integers, so any machine decodes what any other has written.
+A block's ids become symbols, their ranks among the ids that it holds, and are cut into lanes of consecutive
+ones. Every lane has its own coder, and all share one model that starts empty and learns as they go, so a step
+codes one symbol of every lane in a few array operations. Every result is an exact integer, so any machine
+decodes what any other has written.
 
-Layout, little-endian: the magic `TRC1`; the numbers of ids and lanes, the vocabulary size and the CRC-32 of the
-ids; each lane's number of 32-bit words; those words; and the CRC-32 of all bytes before it.
+Layout, little-endian: the magic `TRC1`; the numbers of ids, lanes and alphabet bytes, and the CRC-32 of the
+ids; the alphabet, one bit per id; each lane's number of 32-bit words; those words; and the CRC-32 of all that.
 """
 
 from __future__ import annotations
@@ -24,13 +25,11 @@ _HEADER = struct.Struct("<4sIIII")
 _CHECKSUM = struct.Struct("<I")
 _IDS_PER_LANE = 512
 _MAX_LANES = 4096
-# A probability is a whole number of parts in 2^28: a mixing weight out of 2^8 times a share out of 2^20.
-_WEIGHT_BITS, _SHARE_BITS = 8, 20
-_TOTAL_BITS = _WEIGHT_BITS + _SHARE_BITS
+_WEIGHT_BITS, _MAX_SHARE_BITS, _ORDER2_BITS = 8, 20, 16
+# The model learns from each of its first steps, and later from one in a few.
+_FIRST_STEPS, _LEARNING_PERIOD = 32, 5
 # A coder's range stays within these limits by moving on one word whenever it falls below the lower.
 _WIDEST, _NARROWEST = (1 << 63) - 1, 1 << 31
-_WORD = (1 << 32) - 1
-_ORDER2_BITS = 18
 
 
 class CorruptBlock(ValueError):
@@ -38,111 +37,109 @@ class CorruptBlock(ValueError):
 
 
 class _Model:
-    """Gives id x the probability `w0 * share[x] + w1 * (x == guess1) + w2 * (x == guess2)`.
+    """Gives symbol x `weight0 * share[x] + bonus1 * (x == guess1) + bonus2 * (x == guess2)` parts of `2 ** bits`.
 
-    Order 0 is each id's share of the block so far. Orders 1 and 2 each keep, per context, one guess with a
-    confidence from 0 to 3. The weights follow how often each order was right at the same two confidences.
+    Order 0 is each symbol's share of the block so far. Orders 1 and 2 each keep, per context, one guess with a
+    confidence from 0 to 3. The mixing weights follow how often each order was right at the same confidences.
     """
 
-    def __init__(self, vocabulary: int, lanes: int):
-        self.counts = np.zeros(vocabulary, np.int64)
-        self.tables = np.zeros(vocabulary, np.int32), np.zeros(1 << _ORDER2_BITS, np.int32)
-        self.contexts = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.outcomes = np.ones(64, np.int64)
-        self.uncounted: list[np.ndarray] = []
+    def __init__(self, symbols: int, lanes: int):
+        self.share_bits = min(max(symbols.bit_length() + 5, 12), _MAX_SHARE_BITS)
+        self.bits = self.share_bits + _WEIGHT_BITS
+        self.counts, self.outcomes = np.zeros(symbols, np.int64), np.ones(64, np.int64)
+        # Hashed order-2 contexts come first in the table, then the order-1 contexts.
+        self.table = np.zeros((1 << _ORDER2_BITS) + symbols, np.int32)
+        self.contexts = np.full((2, lanes), [[1 << _ORDER2_BITS], [0]])
         self.steps = 0
         self._refresh_shares()
         self._refresh_weights()
         self._predict()
 
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of all smaller ids together, and that of the id itself."""
-        below, size = self.weight0 * self.share_starts.take(ids), self.weight0 * self.shares.take(ids)
-        for guess, bonus in zip(self.guesses, self.bonuses):
-            below += bonus * (guess < ids)
-            size += bonus * (guess == ids)
-        return below, size
+    def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The parts of all smaller symbols together, and those of the symbol itself."""
+        below, size = self.weight0 * self.shares.take(symbols, axis=0).T
+        before, own = self.bonuses * (self.guesses < symbols), self.bonuses * (self.guesses == symbols)
+        return below + before[0] + before[1], size + own[0] + own[1]
 
-    def id_at(self, point: np.ndarray) -> np.ndarray:
-        """The id whose interval holds the point: take out the two guesses' bonuses, then consult order 0."""
+    def symbol_at(self, point: np.ndarray) -> np.ndarray:
+        """The symbol whose interval holds the point: take out the two guesses' bonuses, then consult order 0."""
         if self.share_owners is None:
-            self.share_owners = np.repeat(np.arange(len(self.shares), dtype=np.int32), self.shares)
-        (guess1, guess2), (bonus1, bonus2) = self.guesses, self.bonuses
-        into1 = point - self.weight0 * self.share_starts.take(guess1) - bonus2 * (guess2 < guess1)
-        into2 = point - self.weight0 * self.share_starts.take(guess2) - bonus1 * (guess1 <= guess2)
-        rest = point - np.minimum(np.maximum(into1, 0), bonus1) - np.minimum(np.maximum(into2, 0), bonus2)
-        return self.share_owners.take(rest // self.weight0)
-
-    def learn(self, ids: np.ndarray) -> None:
-        outcome = self.state
-        for table, context, guess, confidence in zip(self.tables, self.contexts, self.guesses, self.confidences):
-            right = guess == ids
-            confidence = np.minimum(confidence - 1 + right + right, 3)
-            table[context] = np.where(confidence < 0, ids << 2, guess << 2 | confidence)
-            outcome = outcome + outcome + right
-        self.outcomes += np.bincount(outcome, minlength=64)
-        latest = ids.astype(np.int64)
-        self.contexts = latest, (self.contexts[0] * 0x9E3779B1 >> 7 ^ latest) & ((1 << _ORDER2_BITS) - 1)
-        self.uncounted.append(latest)
+            self.share_owners = np.repeat(np.arange(len(self.shares), dtype=np.int32), self.shares[:, 1])
+        into = point - self.weight0 * self.share_starts.take(self.guesses)
+        first_leads = self.guesses[0] <= self.guesses[1]
+        into[0] -= self.bonuses[1] * ~first_leads
+        into[1] -= self.bonuses[0] * first_leads
+        passed = np.minimum(np.maximum(into, 0), self.bonuses)
+        return self.share_owners.take(((point - passed[0] - passed[1]) / self.weight0).astype(np.int64))
+
+    def advance(self, symbols: np.ndarray) -> None:
         self.steps += 1
-        if self.steps in (1, 4, 16, 64) or self.steps % 256 == 0:
+        if self.steps <= _FIRST_STEPS or self.steps % _LEARNING_PERIOD == 0:
+            self._learn(symbols)
+        if self.steps.bit_count() == 1:
             self._refresh_shares()
-        if self.steps < 8 or self.steps % 8 == 0:
-            self._refresh_weights()
+        self.contexts[1] = (self.contexts[0] * 0x9E37 + symbols) & ((1 << _ORDER2_BITS) - 1)
+        self.contexts[0] = symbols + (1 << _ORDER2_BITS)
         self._predict()
 
+    def _learn(self, symbols: np.ndarray) -> None:
+        """A right guess gains confidence and a wrong one loses it; one that has none left is replaced."""
+        right = (self.guesses == symbols).astype(np.int32)
+        confidences = np.minimum(self.confidences + 2 * right - 1, 3)
+        entries = np.where(confidences < 0, symbols << 2, self.guesses << 2 | confidences)
+        self.table.put(self.contexts, entries)
+        self.outcomes += np.bincount(self.state << 2 | right[0] << 1 | right[1], minlength=64)
+        np.add.at(self.counts, symbols, 1)
+        self._refresh_weights()
+
     def _predict(self) -> None:
-        entries = [table.take(context) for table, context in zip(self.tables, self.contexts)]
-        self.guesses = [entry >> 2 for entry in entries]
-        self.confidences = [entry & 3 for entry in entries]
-        self.state = (self.confidences[0] << 2 | self.confidences[1]).astype(np.int64)
-        self.weight0, *self.bonuses = (weights.take(self.state) for weights in self.weights)
+        entries = self.table.take(self.contexts)
+        self.guesses, self.confidences = entries >> 2, entries & 3
+        self.state = self.confidences[0] << 2 | self.confidences[1]
+        weights = self.weights.take(self.state, axis=1)
+        self.weight0, self.bonuses = (1 << _WEIGHT_BITS) - weights[0] - weights[1], weights << self.share_bits
 
     def _refresh_shares(self) -> None:
-        if self.uncounted:
-            self.counts += np.bincount(np.concatenate(self.uncounted), minlength=len(self.counts))
-            self.uncounted = []
-        spare = (1 << _SHARE_BITS) - len(self.counts)
-        smoothed = 64 * self.counts + 1
-        self.shares = (1 + smoothed * spare // smoothed.sum()).astype(np.int32)
-        self.share_starts = bounds_of(self.shares).astype(np.int32)
-        self.share_owners = None
+        smoothed, spare = 8 * self.counts + 1, (1 << self.share_bits) - len(self.counts)
+        sizes = 1 + smoothed * spare // smoothed.sum()
+        self.share_starts = bounds_of(sizes)[:-1].astype(np.int32)
+        self.shares, self.share_owners = np.column_stack([self.share_starts, sizes.astype(np.int32)]), None
 
     def _refresh_weights(self) -> None:
         neither, only2, only1, both = self.outcomes.reshape(16, 4).T
-        seen, most = neither + only1 + only2 + both, (1 << _WEIGHT_BITS) - 1
-        weight1, weight2 = most * only1 // seen, most * (only2 + both) // seen
-        weights = most + 1 - weight1 - weight2, weight1 << _SHARE_BITS, weight2 << _SHARE_BITS
-        self.weights = np.array(weights, np.int32)
+        credit = np.array([only1, only2 + both]) * ((1 << _WEIGHT_BITS) - 1)
+        self.weights = (credit // (neither + only1 + only2 + both)).astype(np.int32)
 
 
 def encode_block(ids: np.ndarray) -> bytes:
     """Compress ids from 0 to `MAX_VOCABULARY - 1` into a block that can be decoded on its own."""
-    vocabulary = int(ids.max(initial=0)) + 1
-    if vocabulary > MAX_VOCABULARY or ids.min(initial=0) < 0:
+    if ids.max(initial=0) >= MAX_VOCABULARY or ids.min(initial=0) < 0:
         raise ValueError(f"ids must lie between 0 and {MAX_VOCABULARY - 1}")
     lanes = min(max(len(ids) // _IDS_PER_LANE, 1), _MAX_LANES)
-    steps = np.pad(ids, (0, -len(ids) % lanes)).reshape(lanes, -1).T.astype(np.int32, order="C")
+    steps = np.ascontiguousarray(np.pad(ids, (0, -len(ids) % lanes)).reshape(lanes, -1).T)
+    present = np.zeros(int(ids.max(initial=0)) // 32 * 32 + 32, bool)
+    present[0] = present[ids] = True
+    ranks = np.cumsum(present, dtype=np.int32) - 1
 
-    model = _Model(vocabulary, lanes)
+    model = _Model(int(present.sum()), lanes)
     span, low = np.full(lanes, _WIDEST), np.zeros(lanes, np.int64)
     # Row k holds what each lane added to its number while word k + 1 was the last; carries are settled at the end.
-    sums, cursor = np.zeros((len(steps) + 2) * lanes, np.int64), np.arange(lanes)
-    for step in steps:
-        below, size = model.interval(step)
-        unit = span >> _TOTAL_BITS
+    sums, cursor = np.zeros((len(steps) + 1) * lanes, np.int64), np.arange(lanes)
+    for symbols in map(ranks.take, steps):
+        below, size = model.interval(symbols)
+        unit = span >> model.bits
         low += unit * below
         span = unit * size
-        sums[cursor] = low
         narrow = np.flatnonzero(span < _NARROWEST)
-        low[narrow] = 0
+        places = cursor[narrow]
+        sums[places], low[narrow], cursor[narrow] = low[narrow], 0, places + lanes
         span[narrow] <<= 32
-        cursor[narrow] += lanes
-        model.learn(step)
+        model.advance(symbols)
+    sums[cursor] = low
 
-    word_counts = cursor // lanes + 2
-    header = _HEADER.pack(_MAGIC, len(ids), lanes, vocabulary, zlib.crc32(ids.astype("<u4")))
-    body = header + word_counts.astype("<u4").tobytes() + _words(sums.reshape(-1, lanes), word_counts).tobytes()
+    word_counts = (cursor // lanes + 2).astype("<u4")
+    header = _HEADER.pack(_MAGIC, len(ids), lanes, len(present) // 8, zlib.crc32(ids.astype("<u4")))
+    body = b"".join([header, np.packbits(present), word_counts, _words(sums.reshape(-1, lanes), word_counts)])
     return body + _CHECKSUM.pack(zlib.crc32(body))
 
 
@@ -152,7 +149,7 @@ def _words(sums: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
     carry = np.zeros(len(word_counts), np.uint64)
     for row in range(len(words) - 1, 0, -1):
         carry += sums[row - 1].view(np.uint64)
-        words[row] = carry & _WORD
+        words[row] = carry & 0xFFFFFFFF
         carry >>= 32
     words[0] = carry
     return words.T[np.arange(len(words)) < word_counts[:, None]]
@@ -163,26 +160,34 @@ def decode_block(block: bytes) -> np.ndarray:
     body = memoryview(block)[: -_CHECKSUM.size]
     if len(body) < _HEADER.size or body[:4] != _MAGIC or block[len(body) :] != _CHECKSUM.pack(zlib.crc32(body)):
         raise CorruptBlock("the block's bytes do not match their checksum")
-    _, count, lanes, vocabulary, checksum = _HEADER.unpack_from(body)
-    word_counts, words = np.split(np.frombuffer(body, "<u4", offset=_HEADER.size), [lanes])
+    _, count, lanes, alphabet_bytes, checksum = _HEADER.unpack_from(body)
+    alphabet = np.flatnonzero(np.unpackbits(np.frombuffer(body, np.uint8, alphabet_bytes, _HEADER.size))).astype("<u4")
+    word_counts, words = np.split(np.frombuffer(body, "<u4", offset=_HEADER.size + alphabet_bytes), [lanes])
 
-    model = _Model(vocabulary, lanes)
+    model = _Model(len(alphabet), lanes)
     cursor = bounds_of(word_counts)[:-1] + 1
     span, code = np.full(lanes, _WIDEST), words[cursor - 1].astype(np.int64) << 32 | words[cursor]
-    steps = np.empty((-(-count // lanes), lanes), np.int32)
+    steps = np.empty((-(-count // lanes), lanes), "<u4")
     for step in steps:
-        unit = span >> _TOTAL_BITS
-        step[:] = model.id_at((code // unit).astype(np.int32))
-        below, size = model.interval(step)
+        unit = span >> model.bits
+        symbols = model.symbol_at(_quotient(code, unit))
+        below, size = model.interval(symbols)
         code -= unit * below
         span = unit * size
         narrow = np.flatnonzero(span < _NARROWEST)
+        cursor[narrow] = places = cursor[narrow] + 1
+        code[narrow] = code[narrow] << 32 | words.take(places)
         span[narrow] <<= 32
-        cursor[narrow] += 1
-        code[narrow] = code[narrow] << 32 | words[cursor[narrow]]
-        model.learn(step)
+        step[:] = alphabet.take(symbols)
+        model.advance(symbols)
 
-    ids = steps.T.astype("<u4", order="C").ravel()[:count]
+    ids = steps.T.ravel()[:count]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("the decoded ids do not match their checksum")
     return ids
+
+
+def _quotient(code: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """`code // unit` without slow 64-bit division: an estimate that is never too small, corrected exactly."""
+    estimate = (code / unit + 1e-6).astype(np.int64)
+    return (estimate + ((code - estimate * unit) >> 63)).astype(np.int32)
