@@ -26,7 +26,9 @@ _CHANNELS = 2 * _EMBEDDING + 3
 _WINDOWS_PER_PASS = 256
 _FOLDS, _PSEUDO_COUNT = 8, 3
 _ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_CLASS = 3, 100, 24
-_RATE, _EMBEDDING_RATE = 0.02, 0.5
+_RATE, _EMBEDDING_RATE, _CROPPED_SHARE = 0.02, 1.0, 0.25
+# The share of harmless windows that are taken to carry a toxic label, so that those are not learned by heart.
+_LABEL_NOISE = 0.08
 
 
 class Passages:
@@ -142,8 +144,11 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray, seed: int = 0) -> ToxicityMod
             words, present = passages.windows(batch)
             vectors = model.embedded(passages, words.ravel()).reshape(*words.shape, -1)
             inputs = _channels(vectors, evidence, folds[passages.window_text[batch]], words)
+            present = _cropped(present, inputs, random)
             forward = ForwardPass(model.network, inputs, present, keep_gates=True)
-            gradients, of_inputs = forward.gradients((sigmoid(forward.logits) - targets) / len(batch))
+            belief = sigmoid(forward.logits)
+            truth = targets * belief / (belief + _LABEL_NOISE * (1 - belief))
+            gradients, of_inputs = forward.gradients((belief - truth) / len(batch))
             cooling = 1 - optimiser.steps / (_ROUNDS * _STEPS_PER_ROUND)
             optimiser.descend(gradients, _RATE * cooling)
             _move_embeddings(model, passages, words[present], -_EMBEDDING_RATE * cooling * of_inputs[present].T)
@@ -163,6 +168,13 @@ def _channels(vectors: np.ndarray, evidence: np.ndarray, folds: np.ndarray, word
     return np.concatenate([vectors, own_evidence, np.ones((*words.shape, 1), np.float32)], axis=2)
 
 
+def _cropped(present: np.ndarray, inputs: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Cut some windows down to a few words around their most suspect one, so that short texts are learned too."""
+    suspect = (inputs[:, :, 2 * _EMBEDDING :].sum(axis=2) * present).argmax(axis=0)
+    reach = np.where(random.random(len(suspect)) < _CROPPED_SHARE, random.geometric(0.3, len(suspect)), WINDOW)
+    return present & (np.abs(np.arange(WINDOW)[:, None] - suspect) < reach)
+
+
 def _context_counts(passages: Passages, toxic: np.ndarray, folds: np.ndarray) -> np.ndarray:
     """By fold, label and word, in how many different surroundings it stands; so copied text counts once."""
     sequence = passages.sequence.view(np.uint64)
