@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import run_sql, tuples
 from tillbook.jobs import cleaning, models, revenue
 from tillbook.jobs.common_sql import CLEANING
+from tillbook.models import kmeans
 from tillbook.models.customers import customer_segments
 from tillbook.models.forecast import category_forecast
 from tillbook.models.orders import predicted_ratings, return_risk
@@ -131,3 +132,10 @@ def test_estimated_buyers_are_close(spark, medium_data):
     for key, buyers in groups.items():
         assert estimates[key].order_count == len(buyers)
         assert estimates[key].buyers == pytest.approx(buyers.nunique(), rel=0.05, abs=2)
+
+
+def test_clustering_goes_on_until_it_settles_however_poor_the_start(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_best_of_restarts", lambda *_: np.array([[-1.73], [-1.72], [-1.71], [-1.70]]))
+    rows = spark.range(0, 4000, numPartitions=1)
+    sizes = rows.groupBy(kmeans.cluster(rows, [F.col("id")], k=4, tolerance=0.002)).count()
+    assert [row["count"] for row in sizes.collect()] == pytest.approx([1000] * 4, abs=15)

@@ -98,7 +98,7 @@ def test_quantiles_are_exact_whether_or_not_the_values_fit_one_task(spark, monke
     draw = random.Random(6)
     rows = [(draw.choice("ab"), draw.randint(-(2**31), 2**31 - 1), draw.randint(1, 2)) for _ in range(300)]
     histogram = frame(spark, [*rows, ("a", None, 500), ("c", None, 1)], "g string, x int, n long")
-    shares = {"low": 0.01, "median": 0.5, "q3": 0.75}
+    shares = {"least": 0, "tiny": 1e-7, "eighth": 0.125, "third": 1 / 3, "median": 0.5, "high": 0.999, "most": 1.0}
 
     def expected(groups):
         values = [value for group, value, weight in rows if group in groups for _ in range(weight)]
@@ -109,6 +109,14 @@ def test_quantiles_are_exact_whether_or_not_the_values_fit_one_task(spark, monke
     assert {group: found for group, *found in by_group} == {"a": expected("a"), "b": expected("b")}
 
 
+def test_a_deep_page_is_the_same_as_a_shallow_one(spark, monkeypatch):
+    rows, order = spark.range(500).withColumn("score", F.col("id") % 7), [F.desc("score"), "id"]
+    shallow = ranking.page(rows, order, limit=5, offset=300)
+    monkeypatch.setattr(ranking, "MAX_ROWS_PER_TASK", 100)
+    deep = ranking.page(rows, order, limit=5, offset=300)
+    assert (deep.dtypes, tuples(deep)) == (shallow.dtypes, tuples(shallow))
+
+
 def brute_fences(values):
     def quantile(share):
         whole, fraction = divmod(share * (len(values) - 1), 1)

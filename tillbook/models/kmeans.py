@@ -27,12 +27,11 @@ _GRID_ITERATIONS = 50
 _DECIMALS = 6
 
 
-def cluster(
-    rows: DataFrame, features: Sequence[Column], k: int, tolerance: float = 0.02, max_passes: int = 20
-) -> Column:
+def cluster(rows: DataFrame, features: Sequence[Column], k: int, tolerance: float = 0.02) -> Column:
     """An expression for each row's cluster, from 0, over the standardised features.
 
-    `rows` is read once per pass, until no centre moves by more than `tolerance` standard deviations.
+    `rows` is read once per pass, until no centre moves by more than `tolerance` standard deviations. That
+    point is always reached, because every larger move lowers the rows' squared distances to their centres.
     Clusters are numbered in the order of their centres. There are fewer than `k` if the rows are too alike.
     """
     if len(features) > MAX_FEATURES:
@@ -44,11 +43,10 @@ def cluster(
         return F.lit(0)
 
     centres = _best_of_restarts(cell_means, cell_sizes, min(k, len(cell_means)))
-    for _ in range(max_passes):
+    while True:
         previous, (centres, _) = centres, _group_means(rows, point, _nearest(point, centres))
         if centres.shape == previous.shape and np.abs(centres - previous).max() <= tolerance:
-            break
-    return _nearest(point, np.array(sorted(centres.tolist())))
+            return _nearest(point, np.array(sorted(centres.tolist())))
 
 
 def _standardised(rows: DataFrame, features: Sequence[Column]) -> list[Column]:

@@ -18,6 +18,9 @@ from tillbook.sources.folders import checkpointed, spooled
 
 # Values are bucketed on a log scale, so a bucket spans 0.1% of its magnitude and their number is bounded.
 _BUCKETS_PER_LOG_UNIT = 1024
+# A rank times a share of this many decimal places just fits an exact decimal.
+_MAX_SHARE_PLACES = 19
+_SIDES = ("below", "above")
 
 
 class RankedValues:
@@ -40,7 +43,7 @@ class RankedValues:
         self._quartile_search = _search(QUARTILES, self.ranked.schema["value"].dataType)
 
     def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
-        """Per group, the named quantiles. Shares are whole percentages, such as 0.25 or 0.99."""
+        """Per group, the named quantiles, for any shares from 0 to 1."""
         search = _search(shares, self.ranked.schema["value"].dataType)
         return self._find(self.whole_spans, search).select(self.group, *shares)
 
@@ -109,21 +112,31 @@ class _Search(NamedTuple):
 
 
 def _search(shares: Mapping[str, float], value_type: DataType) -> _Search:
-    # Decimals stay exact: a percentage of a step needs two more places.
-    is_decimal = isinstance(value_type, DecimalType)
-    result_type = DecimalType(min(value_type.precision + 2, 38), value_type.scale + 2) if is_decimal else DoubleType()
     holds, quantiles = {}, []
     for name, share in shares.items():
-        steps = (F.col("span_rows") - 1) * F.lit(share).cast("decimal(3,2)")
-        for side, whole_steps in (("below", F.floor(steps)), ("above", F.ceil(steps))):
+        exact_share = Decimal(str(share))
+        places = min(max(-exact_share.as_tuple().exponent, 2), _MAX_SHARE_PLACES)
+        last_rank = (F.col("span_rows") - 1).cast("decimal(17,0)")
+        steps = last_rank * F.lit(exact_share).cast(DecimalType(places + 1, places))
+        for side, whole_steps in zip(_SIDES, (F.floor(steps), F.ceil(steps))):
             offset = F.col("span_start") + whole_steps - F.col("first_rank")
             holds[f"{name}_{side}"] = offset.between(0, F.col("weight") - 1)
-        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        quantiles.append((below + (above - below) * (steps % 1).cast("decimal(2,2)")).cast(result_type).alias(name))
+        result_type = _result_type(value_type, places)
+        is_exact = isinstance(result_type, DecimalType)
+        fraction = (steps % 1).cast(DecimalType(places, places) if is_exact else result_type)
+        below, above = (F.col(f"{name}_{side}").cast(value_type if is_exact else result_type) for side in _SIDES)
+        quantiles.append((below + (above - below) * fraction).cast(result_type).alias(name))
     neighbours = [F.max(F.when(condition, F.col("value"))).alias(name) for name, condition in holds.items()]
     return _Search(any_of(holds.values()), neighbours, quantiles)
 
 
+def _result_type(value_type: DataType, places: int) -> DataType:
+    """Decimals stay exact if there is room for the share's further places; anything else becomes a double."""
+    if isinstance(value_type, DecimalType) and value_type.precision + places + 2 <= 38:
+        return DecimalType(value_type.precision + places, value_type.scale + places)
+    return DoubleType()
+
+
 def _rank(values: DataFrame, group: str) -> DataFrame:
     """Running totals are taken inside narrow buckets of values, and then across the buckets' sums."""
     amount = F.col("value").cast("double")

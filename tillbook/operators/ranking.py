@@ -16,6 +16,8 @@ from tillbook.sources.folders import checkpointed
 # `monotonically_increasing_id` holds the partition above this many bits, and the row's index below.
 _INDEX_BITS = 33
 
+MAX_ROWS_PER_TASK = 100_000
+
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `position`, counting all rows from 1 in the given order.
@@ -34,8 +36,12 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def page(rows: DataFrame, order: Sequence[Column | str], limit: int, offset: int = 0) -> DataFrame:
     """The `limit` rows after the first `offset`, led by their `position` in the whole order.
 
-    Each task passes on only its own first `offset + limit` rows. For deep pages, filter `with_position`.
+    Each task passes on only its own first `offset + limit` rows. Where those are too many to end up in one
+    task, the page is cut from the whole distributed ranking instead.
     """
+    if offset + limit > MAX_ROWS_PER_TASK:
+        ranked = with_position(rows, order).where(F.col("position").between(offset + 1, offset + limit))
+        return ranked.select(F.col("position").cast("int"), *rows.columns)
     head = rows.orderBy(*order).limit(offset + limit)
     position = F.row_number().over(Window.orderBy(*order))
     return head.select(position.alias("position"), "*").where(F.col("position") > offset)
