@@ -1,8 +1,6 @@
-import os
-
 import pytest
 
-from tests.support import start_session
+from tests.support import generated_data, start_session
 
 
 @pytest.fixture(scope="session")
@@ -12,12 +10,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_data("sf0.01")
 
 
 @pytest.fixture

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.session import local_session
+from tillbook.sources import folders
 from tillbook.sources.inputs import INPUT_SCHEMAS, table_path
 
 
@@ -21,6 +24,19 @@ class Stop(Exception):
     """Stands for a job being killed."""
 
 
+def stop_at_marker(monkeypatch, ending):
+    """Kill the job once, after it has written its data but before it records that."""
+    write_marker = folders.write_marker
+
+    def write_or_stop(spark, path):
+        if path.endswith(ending):
+            monkeypatch.setattr(folders, "write_marker", write_marker)
+            raise Stop
+        write_marker(spark, path)
+
+    monkeypatch.setattr(folders, "write_marker", write_or_stop)
+
+
 def start_session(folder: Path) -> SparkSession:
     """A session far from UTC and with daylight saving, since no result may depend on the time zone."""
     spark = local_session(
@@ -35,6 +51,13 @@ def start_session(folder: Path) -> SparkSession:
     return spark
 
 
+def generated_data(name: str) -> str:
+    """One of the data folders under `TEST_DATA_DIR`. Without that variable, the tests that need one are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
