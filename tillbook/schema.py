@@ -20,10 +20,15 @@ class Field:
     def is_text(self) -> bool:
         return isinstance(self.data_type, VarcharType)
 
+    @property
+    def stored_type(self) -> str:
+        """Text is stored without a limit: Spark would fail a whole insert for one long value, and trim padded ones."""
+        return "string" if self.is_text else self.data_type.simpleString()
+
     @property
     def ddl(self) -> str:
         default = "" if self.default is None else f" DEFAULT {self.default}"
-        return f"{self.name} {self.data_type.simpleString()}{default}"
+        return f"{self.name} {self.stored_type}{default}"
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ DEFAULT_BATCH_BYTES = 16 * 1024**3
 
 
 def _typed(spec: TableSpec) -> str:
-    return ", ".join(f"{f.name} {'string' if f.is_text else f.data_type.simpleString()}" for f in spec.fields)
+    return ", ".join(f"{field.name} {field.stored_type}" for field in spec.fields)
 
 
 def _untyped(spec: TableSpec) -> str:
