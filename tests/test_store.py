@@ -1,21 +1,23 @@
 """Stored tables under reruns and stops."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.odd_shop import ODD_TABLES, ORDER_FEED, ORDER_UPDATES, STAGED_ORDERS
-from tests.support import Stop, assert_matches_sql, tuples, write_tables
+from tests.odd_shop import ODD_TABLES, ORDER_FEED, ORDER_UPDATES, PLAIN_TABLES, STAGED_ORDERS, at
+from tests.support import Stop, assert_matches_sql, stop_at_marker, tuples, write_tables
 from tillbook.jobs import store, store_sql, three_layers, three_layers_sql
 from tillbook.plans.merges import tracked_customers
 from tillbook.plans.monthly_refresh import MonthlyRevenueTable
 from tillbook.schema import CUSTOMERS, LOYALTY_TIER, ORDERS
 from tillbook.sources import folders
 from tillbook.sources.inputs import read_shop, read_table
+from tillbook.sources.patched import PatchedTable
 from tillbook.sources.store import Store
-from tillbook.sources.versioned import PatchedTable, SnapshotTable
+from tillbook.sources.versioned import SnapshotTable
 
 
 @pytest.fixture(scope="module")
@@ -23,22 +25,9 @@ def data_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
 
 
-def stop_at_marker(monkeypatch, ending):
-    """Kill the job once, after it has written its data but before it records that."""
-    write_marker = folders.write_marker
-
-    def write_or_stop(spark, path):
-        if path.endswith(ending):
-            monkeypatch.setattr(folders, "write_marker", write_marker)
-            raise Stop
-        write_marker(spark, path)
-
-    monkeypatch.setattr(folders, "write_marker", write_or_stop)
-
-
 def test_a_failed_replacement_leaves_the_earlier_version_and_storage_stays_bounded(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
-    table.seed(spark.range(1))
+    table.replace(spark.range(1))
     for _ in range(4):
         table.replace(table.read().select((F.col("id") + 1).alias("id")))
     with pytest.raises(PySparkException):
@@ -47,19 +36,46 @@ def test_a_failed_replacement_leaves_the_earlier_version_and_storage_stays_bound
     assert len(list(tmp_path.glob("slot-*"))) == SnapshotTable.SLOTS
 
 
-def test_an_upsert_leaves_the_base_alone_until_the_patch_is_large(spark, tmp_path, monkeypatch):
-    def rows(start, end, value):
-        return spark.range(start, end, numPartitions=1).withColumn("value", F.lit(value))
+def numbered(spark, start, end, value):
+    return spark.range(start, end, numPartitions=1).withColumn("value", F.lit(value))
+
 
-    table = PatchedTable(rows(0, 20_000, "old"), str(tmp_path), "id")
-    table.upsert(rows(19_990, 20_010, "small"))
-    assert table.base.version() == 1
+def test_an_upsert_writes_only_its_rows_until_the_patches_are_large(spark, tmp_path, monkeypatch):
+    table = PatchedTable(numbered(spark, 0, 20_000, "old"), str(tmp_path), "id")
+    table.upsert(numbered(spark, 19_990, 20_010, "small"))
+    before = set(tmp_path.rglob("part-*"))
+    table.upsert(numbered(spark, 10_000, 20_000, "large"))
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("part-*")) ^ before)).count() == 10_000
 
-    stop_at_marker(monkeypatch, "patch/_versions/3")
+    stop_at_marker(monkeypatch, "base/_versions/2")
     with pytest.raises(Stop):
-        table.upsert(rows(10_000, 20_000, "large"))
-    assert table.base.version() == 2
+        table.upsert(numbered(spark, 0, 1, "last"))
     assert tuples(table.read().groupBy("value").count()) == [("large", 10_000), ("old", 10_000), ("small", 10)]
+    table.upsert(numbered(spark, 0, 10_000, "last"))
+    assert table.base.version() == 2
+    assert tuples(table.read().groupBy("value").count()) == [("large", 10_000), ("last", 10_000), ("small", 10)]
+
+
+def test_many_small_upserts_keep_storage_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(PatchedTable, "MAX_PATCHES", 2)
+    table = PatchedTable(numbered(spark, 0, 20_000, "old"), str(tmp_path), "id")
+    for number in range(7):
+        table.upsert(numbered(spark, number, number + 2, str(number)))
+    assert [row.value for row in sorted(table.read().where("id < 9").collect())] == [*"01234566", "old"]
+    assert len(list(tmp_path.glob("patch/slot-*"))) == 4
+
+
+def test_the_base_is_never_shuffled_and_a_batch_reads_only_its_range(spark, tmp_path, as_if_large, capsys):
+    table = PatchedTable(numbered(spark, 0, 200_000, "old"), str(tmp_path), "id")
+    table.upsert(numbered(spark, 5, 15, "first"))
+    table.upsert(numbered(spark, 12, 20, "second"))
+    rows = table.rows_for(numbered(spark, 4, 13, ""))
+    rows.explain()
+    lines = capsys.readouterr().out.splitlines()
+    (scan,) = (number for number, line in enumerate(lines) if "Bucketed: true" in line)
+    assert not any("Exchange" in line for line in lines[:scan])
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,4\), LessThanOrEqual\(id,12\)", lines[scan])
+    assert tuples(rows.groupBy("value").count()) == [("first", 7), ("old", 1), ("second", 1)]
 
 
 def test_a_load_replaces_the_store_and_quarantines_with_reasons(spark, data_dir, tmp_path):
@@ -87,6 +103,21 @@ def test_a_migration_stopped_halfway_can_be_finished_without_the_catalog(spark,
         assert_matches_sql(migrated.toArrow(), store_sql.LOYALTY_TIER_MIGRATION, data_dir)
 
 
+def test_a_new_catalog_sees_the_added_column_without_migrating_again(spark, data_dir, tmp_path):
+    store.loyalty_tier_migration(spark, data_dir, str(tmp_path))
+    reopened = Store(spark, str(tmp_path / "store"), database="reopened")
+    reopened.create(CUSTOMERS)
+    reopened.update(CUSTOMERS, "city", F.col("city"))
+    assert_matches_sql(reopened.read(CUSTOMERS).toArrow(), store_sql.LOYALTY_TIER_MIGRATION, data_dir)
+
+
+def test_long_and_padded_labels_are_appended_as_they_are(spark, tmp_path):
+    labels = ["NET BANKING", "WALLET      "]
+    feed = [(f"F{n}", "K1", "X1", date(2026, 7, 1), 1, None, label, at(), at()) for n, label in enumerate(labels)]
+    appended = store.orders_append(spark, write_tables(tmp_path, **PLAIN_TABLES, order_feed=feed))
+    assert tuples(appended.select("outcome", "payment_method")) == [("inserted", label) for label in labels]
+
+
 def test_offering_the_feed_again_inserts_only_what_is_not_there(spark, data_dir, tmp_path):
     first_part = write_tables(tmp_path / "part", **ODD_TABLES | {"order_feed": ORDER_FEED[:3]})
     for source in (first_part, data_dir, data_dir):
@@ -121,6 +152,23 @@ def test_a_customer_merge_survives_a_stop_and_a_repeat(spark, data_dir, tmp_path
         assert_matches_sql(merged.toArrow(), store_sql.CUSTOMERS_UPSERT, data_dir)
 
 
+def test_an_old_customer_delivery_does_not_undo_a_newer_one(spark, tmp_path):
+    old, new = (1, "K1", "Asha", "Oldtown", "1", "2023-11-05", "Ad"), (2, "K1", "Asha", "Newtown", "2", "2023-11-05", "Ad")
+    for number, row in enumerate((old, new, old)):
+        source = write_tables(tmp_path / f"in{number}", **PLAIN_TABLES, staged_customers=[row])
+        merged = store.customers_upsert(spark, source, str(tmp_path))
+    assert tuples(merged.where("action <> 'unchanged'").select("city", "loyalty_tier")) == [("Newtown", "Silver")]
+
+
+def test_a_monthly_refresh_counts_orders_delivered_at_before_and_after_the_last_one(spark, tmp_path):
+    hours = [1, 5, 5, 3, 7]
+    feed = [(f"F{n}", "K1", "X2", date(2026, 7, 1 + n), 1, None, "UPI", at(), at(hours=h)) for n, h in enumerate(hours)]
+    for number, size in enumerate((2, 3, 5, 5)):
+        source = write_tables(tmp_path / f"in{number}", **PLAIN_TABLES, order_feed=feed[:size])
+        july = store.incremental_monthly_refresh(spark, source, str(tmp_path)).where("year_month = '2026-07'").first()
+        assert (july.kept_orders, july.revenue) == (size, 200 * size)
+
+
 def test_a_monthly_refresh_resumes_and_ignores_a_repeated_batch(spark, data_dir, tmp_path, monkeypatch):
     table = MonthlyRevenueTable(read_shop(spark, data_dir), str(tmp_path))
     feed = read_table(spark, data_dir, "order_feed")
@@ -131,7 +179,6 @@ def test_a_monthly_refresh_resumes_and_ignores_a_repeated_batch(spark, data_dir,
     for _ in range(2):
         table.catch_up(feed, batches=1)
         assert table.months.version() == 3
-    table.apply(feed)
     assert_matches_sql(store.presented(table.read()).toArrow(), store_sql.INCREMENTAL_MONTHLY_REFRESH, data_dir)
 
 

@@ -95,3 +95,28 @@ WITH {_ALL_ORDERS}, {cleaning(orders="all_orders")}
 SELECT year_month, count(*) AS kept_orders, {money("coalesce(sum(order_value), 0)")} AS revenue,
        {money("coalesce(sum(order_value) FILTER (NOT is_outlier), 0)")} AS corrected_revenue
 FROM kept GROUP BY year_month"""
+
+
+def _cleaned(orders: str) -> str:
+    return f"""(
+    WITH {cleaning(orders)}
+    SELECT order_id, payment_method, coalesce(discount_pct, 0) AS discount_pct,
+           coalesce(rating::DOUBLE, (SELECT quantile_cont(rating, 0.5) FROM kept)) AS rating, returned, city_tier,
+           order_value::DOUBLE AS order_value, is_outlier, year_month
+    FROM kept
+)"""
+
+
+CLEANED_ORDERS_REFRESH = f"""
+WITH {_ALL_ORDERS}, {CHANGES},
+final_orders AS (
+    SELECT o.* REPLACE (coalesce(new_rating, rating) AS rating, coalesce(new_returned, returned) AS returned)
+    FROM all_orders o LEFT JOIN changes USING (order_id)
+    WHERE NOT from_feed OR order_id IN (SELECT order_id FROM ({ORDERS_APPEND}) WHERE outcome = 'inserted')
+),
+earlier AS {_cleaned("shop_orders")}, later AS {_cleaned("final_orders")}
+SELECT coalesce(later.order_id, earlier.order_id) AS order_id,
+       CASE WHEN earlier.order_id IS NULL THEN 'added' WHEN later.order_id IS NULL THEN 'removed'
+            WHEN earlier IS DISTINCT FROM later THEN 'updated' ELSE 'unchanged' END AS action,
+       later.* EXCLUDE (order_id)
+FROM earlier FULL JOIN later ON earlier.order_id = later.order_id"""

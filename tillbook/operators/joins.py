@@ -16,7 +16,12 @@ from tillbook.operators.skew import fingerprint, hot_keys
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate: close for a scan of files, but far too high for a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def lookup(
@@ -43,6 +48,15 @@ def lookup(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def spanned_by(batch: DataFrame, column: str) -> Column:
+    """Whether a value lies between a batch's smallest and largest, as a filter that scans can push down.
+
+    Ids and dates rise over time, so this lets a recent batch skip the stored history's row groups.
+    """
+    ends = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(end).cast(batch.schema[column].dataType) for end in ends))
+
+
 def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str], nulls_equal: bool = False) -> DataFrame:
     """The rows of a large table whose keys occur in a batch."""
     return _filter_join(table, batch, keys, "left_semi", nulls_equal)

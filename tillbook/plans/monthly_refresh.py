@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_together
 from tillbook.functions.columns import all_of
-from tillbook.operators.joins import absent_from
+from tillbook.operators.joins import absent_from, matching, spanned_by, stacked
 from tillbook.plans.cleaning import NATURAL_KEY, distinct_orders, flags, normalise, quantity_fences
-from tillbook.plans.merges import CHANGEABLE, new_orders
+from tillbook.plans.merges import CHANGEABLE, in_batches, with_defaults
 from tillbook.plans.revenue import month_cells, monthly_revenue
 from tillbook.schema import ORDERS
 from tillbook.shop import Shop
@@ -32,63 +32,51 @@ class MonthlyRevenueTable:
         self.shop = shop
         self.months = SnapshotTable(spark, f"{folder}/months")
         self.cells = BatchLog(spark, f"{folder}/cells", _CELLS)
-        self.added = BatchLog(spark, f"{folder}/added_orders", shop.orders.select(*NATURAL_KEY).schema)
+        self.applied = BatchLog(spark, f"{folder}/applied_orders", shop.orders.schema)
 
     def build(self) -> None:
         """Store the months of the shop's own orders, unless that has been done."""
         if self.months.version() == 0:
-            self._commit(distinct_orders(self.shop.orders), received_through=None)
-
-    def apply(self, batch: DataFrame) -> None:
-        """Add the feed rows that are neither stored nor a double submit of any order seen before."""
-        self.build()
-        self._add(self._new_to_history(batch), self.received_through())
+            self._commit(distinct_orders(self.shop.orders))
 
     def catch_up(self, feed: DataFrame, batches: int = 2) -> None:
-        """Apply what the feed has received since the last batch, cut into equal spans of `received_at`.
+        """Apply the feed's orders whose ids are new, cut into equal spans of `received_at`.
 
-        The shop's orders are searched once for all these batches. A row that joins the feed with an older
-        `received_at` is taken for a repeated delivery; hand a backfill to `apply` instead.
+        Progress is the log of applied orders and not a time, so an order counts however late it is delivered.
+        The shop's orders are searched once for all these batches.
         """
-        mark, received = self.received_through(), F.unix_micros("received_at")
-        pending = feed if mark is None else feed.where(F.col("received_at") >= F.timestamp_micros(F.lit(mark)))
-        first, last = pending.agg(F.min(received), F.max(received)).first()
-        if last is None or last == mark:
-            self.build()
-            return
-        ends = [first + (last - first) * number // batches for number in range(1, batches + 1)]
-        batched = pending.withColumn("batch_end", F.coalesce(*(F.when(received <= end, end) for end in ends)))
-        _, candidates = run_together(feed.sparkSession, self.build, lambda: self._new_to_history(batched, "batch_end"))
-        for end in ends:
-            self._add(candidates.where(F.col("batch_end") == end), received_through=end)
-
-    def received_through(self) -> int | None:
-        """How far the feed has been applied, in epoch microseconds."""
-        row = self.months.read("received_through bigint").first()
-        return row.received_through if row else None
+        _, pending = run_together(feed.sparkSession, self.build, lambda: self._pending(feed))
+        if not pending.isEmpty():
+            for batch in in_batches(pending, "received_at", batches):
+                self._add(batch)
 
     def read(self) -> DataFrame:
-        return self.months.read().drop("received_through")
+        return self.months.read()
 
-    def _new_to_history(self, rows: DataFrame, *labels: str) -> DataFrame:
-        """The distinct orders among feed rows that the shop's orders hold neither by id nor as a twin.
+    def _pending(self, feed: DataFrame) -> DataFrame:
+        """The orders with new ids, each once, and whether the shop's orders hold a twin of theirs.
 
-        A feed order is unrated and not returned, so only such stored orders, of the same days, can be its twin.
+        Only the ids and days that the feed spans are read. A feed order is unrated and not returned, so only
+        such stored orders can be its twin.
         """
-        offered = spooled(normalise(new_orders(rows, self.shop.orders)).select(*NATURAL_KEY, *labels).distinct())
-        day_numbers = offered.agg(F.unix_date(F.min("order_date")), F.unix_date(F.max("order_date"))).first()
-        days = [F.date_from_unix_date(F.lit(number)) for number in day_numbers]
+        known = stacked([self.shop.orders, self._applied()]).where(spanned_by(feed, "order_id"))
+        offered = feed.dropna(subset="order_id").drop("placed_at").distinct()
+        new = spooled(normalise(with_defaults(absent_from(offered, known, ["order_id"]))))
         is_untouched = all_of(F.col(name).eqNullSafe(ORDERS.field(name).default) for name in CHANGEABLE)
-        twins = distinct_orders(self.shop.orders.where(is_untouched & F.col("order_date").between(*days)))
-        return spooled(absent_from(offered, twins, NATURAL_KEY, nulls_equal=True))
+        twins = distinct_orders(self.shop.orders.where(is_untouched & spanned_by(new, "order_date")))
+        repeats = matching(new, matching(twins, new, NATURAL_KEY, nulls_equal=True), NATURAL_KEY, nulls_equal=True)
+        return spooled(new.join(repeats.select("order_id", F.lit(True).alias("has_twin")), "order_id", "left"))
+
+    def _applied(self) -> DataFrame:
+        return self.applied.read().where(F.col("batch_id") < self.months.version())
 
-    def _add(self, candidates: DataFrame, received_through: int | None) -> None:
-        batch_id = self.months.version()
-        earlier = self.added.read().where(F.col("batch_id") < batch_id)
-        unseen = self.added.write(absent_from(candidates, earlier, NATURAL_KEY, nulls_equal=True), batch_id)
-        self._commit(unseen.withColumns(flags(F.lit(False))), received_through)
+    def _add(self, batch: DataFrame) -> None:
+        earlier = self._applied().where(spanned_by(batch, "order_date")).select(*NATURAL_KEY).distinct()
+        candidates = batch.where(F.isnull("has_twin")).select(*NATURAL_KEY).distinct()
+        self.applied.write(batch.sortWithinPartitions("order_date"), self.months.version())
+        self._commit(absent_from(candidates, earlier, NATURAL_KEY, nulls_equal=True).withColumns(flags(F.lit(False))))
 
-    def _commit(self, kept: DataFrame, received_through: int | None) -> None:
+    def _commit(self, kept: DataFrame) -> None:
         self.cells.write(month_cells(self.shop, kept), batch_id=self.months.version())
         cells = self.cells.read()
         self.months.replace(
@@ -97,6 +85,5 @@ class MonthlyRevenueTable:
                 F.col("order_count").alias("kept_orders"),
                 "revenue",
                 F.coalesce("corrected_revenue", F.lit(0)).alias("corrected_revenue"),
-                F.lit(received_through).cast("long").alias("received_through"),
             )
         )

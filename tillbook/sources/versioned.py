@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.sources import folders
 
+T = TypeVar("T")
+
 
 class SnapshotTable:
     """A table that is replaced whole, with the earlier version readable until the next is complete.
@@ -21,9 +24,10 @@ class SnapshotTable:
 
     SLOTS = 3
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, slots: int = SLOTS):
         self.spark = spark
         self.folder = folder
+        self.slots = slots
 
     def version(self) -> int:
         """The number of completed writes. A stream adds one per batch, so markers are searched, not listed."""
@@ -36,11 +40,8 @@ class SnapshotTable:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_unwritten)
 
-    def size_in_bytes(self) -> int:
-        return folders.size_in_bytes(self.spark, self.location(self.version()))
-
     def location(self, version: int) -> str:
-        return f"{self.folder}/slot-{version % self.SLOTS}"
+        return f"{self.folder}/slot-{version % self.slots}"
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current version. Given a schema, a table that was never written reads as empty."""
@@ -53,47 +54,19 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from the current version, the next one, and read it back."""
+        return self.commit(lambda location: folders.publish(rows, location))
+
+    def commit(self, write: Callable[[str], T]) -> T:
+        """Have a function fill the next version's folder, which counts only if that succeeds."""
         version = self.version() + 1
-        stored = folders.publish(rows, self.location(version))
+        result = write(self.location(version))
         folders.write_marker(self.spark, self._marker(version))
-        return stored
-
-    def seed(self, rows: DataFrame) -> DataFrame:
-        """The current version, after storing `rows` as the first if there is none."""
-        return self.read(rows.schema) if self.version() else self.replace(rows)
+        return result
 
     def _marker(self, version: int) -> str:
         return f"{self.folder}/_versions/{version}"
 
 
-class PatchedTable:
-    """A large keyed table, stored as a base and a patch of the rows that have changed since.
-
-    An upsert rewrites only the patch, until that has grown enough to be worth folding into the base.
-    A stop in between leaves rows in the patch that the base already has, which changes nothing.
-    """
-
-    FOLD_AT_SHARE = 0.25
-
-    def __init__(self, first_rows: DataFrame, folder: str, key: str):
-        self.key = key
-        self.base = SnapshotTable(first_rows.sparkSession, f"{folder}/base")
-        self.patch = SnapshotTable(first_rows.sparkSession, f"{folder}/patch")
-        self.schema = self.base.seed(first_rows).schema
-
-    def read(self) -> DataFrame:
-        return self._overlay(self.base.read(self.schema), self.patch.read(self.schema))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows with unique keys, each in place of any stored row with its key."""
-        self.patch.replace(self._overlay(self.patch.read(self.schema), rows))
-        if self.patch.size_in_bytes() > self.FOLD_AT_SHARE * self.base.size_in_bytes():
-            self.patch.replace(self.base.replace(self.read()).limit(0))
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer, self.key, "left_anti").unionByName(newer)
-
-
 class BatchLog:
     """A table that grows by one folder per numbered batch. Writing a batch again replaces only that folder."""
 
@@ -103,6 +76,11 @@ class BatchLog:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         folders.make_folder(spark, folder)
 
+    def next_batch_id(self) -> int:
+        """One more than the highest number that has a folder."""
+        names = [name for name in folders.list_names(self.spark, self.folder) if name.startswith("batch_id=")]
+        return max((int(name.removeprefix("batch_id=")) + 1 for name in names), default=0)
+
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and read it back."""
         return folders.publish(rows.select(*self.schema.names), f"{self.folder}/batch_id={batch_id}")

@@ -8,36 +8,34 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import one_row_each
 from tillbook.functions.dates import MICROS_PER_DAY, period_number
 from tillbook.functions.money import rate_pct
-from tillbook.operators.joins import lookup, matching, stacked
+from tillbook.operators.joins import lookup, stacked
 from tillbook.plans.cleaning import normalise
 from tillbook.plans.merges import apply_changes, latest_changes
 from tillbook.plans.returns import SEGMENT
-from tillbook.sources.versioned import BatchLog, SnapshotTable
+from tillbook.sources.patched import PatchedTable
 from tillbook.streaming.live import LiveTable, RunningTotals, first_deliveries, staged
 
 
 class UpdatedOrders:
-    """Stored orders as a base table and a log of changed rows, so that a batch writes only what it touches."""
+    """Stored orders of which a batch reads only the range of ids that it spans, and writes only what it touches."""
 
     def __init__(self, orders: DataFrame, folder: str):
-        spark = orders.sparkSession
-        self.base = SnapshotTable(spark, f"{folder}/orders").seed(orders)
-        columns = f"{self.base.schema.toDDL()}, update_count bigint, last_changed_at timestamp"
-        self.log = BatchLog(spark, f"{folder}/changed_orders", columns)
+        self.columns = orders.columns
+        history = {"update_count": F.lit(0).cast("long"), "last_changed_at": F.lit(None).cast("timestamp")}
+        self.table = PatchedTable(orders.withColumns(history), f"{folder}/orders", "order_id")
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the new state of the orders in `changes`, which sums up all their updates so far."""
-        touched = matching(self.base, changes, ["order_id"]).join(changes, "order_id")
-        self.log.write(apply_changes(touched), batch_id)
+    def merge(self, changes: DataFrame) -> None:
+        """Store the new state of the orders in `changes`. That sums up all their updates, so a replay is harmless."""
+        touched = self.table.rows_for(changes).select(*self.columns)
+        self.table.upsert(apply_changes(touched.join(changes, "order_id")))
 
     def changed(self) -> DataFrame:
         """The current state of every order that has had an update."""
-        return self.log.latest(["order_id"])
+        return self.table.read().where(F.col("update_count") > 0)
 
     def current(self) -> DataFrame:
         """The current state of all orders."""
-        untouched = self.base.join(self.log.read(), "order_id", "left_anti")
-        return untouched.unionByName(self.changed().select(*self.base.columns))
+        return self.table.read().select(*self.columns)
 
 
 def order_updates(updates: DataFrame, orders: DataFrame, folder: str) -> LiveTable:
@@ -50,7 +48,7 @@ def order_updates(updates: DataFrame, orders: DataFrame, folder: str) -> LiveTab
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored.merge(staged(orders.sparkSession, batch, folder), batch_id)
+        stored.merge(staged(orders.sparkSession, batch, folder))
 
     def read() -> DataFrame:
         return stored.changed().select("order_id", "rating", "returned", "update_count", "last_changed_at")
