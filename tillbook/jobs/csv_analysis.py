@@ -34,8 +34,8 @@ def analyse_csv_lines(lines: DataFrame, folder: str) -> DataFrame:
     findings, and returns the findings with the counts of accepted, kept and bulk orders.
     """
     spark = lines.sparkSession
-    shop = Shop(*run_together(spark, *(partial(_load_csv_table, lines, spec, folder) for spec in STORE_TABLES)))
-    flagged = stored_flags(shop.orders)
+    shop = accepted_shop(lines, folder)
+    flagged = stored_flags(shop.orders.drop("line_id"))
     cells = findings_cells(shop, flagged)
     fences = quantity_fences(cells)
 
@@ -70,10 +70,16 @@ def analyse_csv_lines(lines: DataFrame, folder: str) -> DataFrame:
     return side_by_side([counts, with_rate_columns(findings)])
 
 
+def accepted_shop(lines: DataFrame, folder: str) -> Shop:
+    """The shop as the analysis reads it from CSV lines, with no constraint but types. Orders keep their `line_id`."""
+    loads = (partial(_load_csv_table, lines, spec, folder) for spec in STORE_TABLES)
+    return Shop(*run_together(lines.sparkSession, *loads))
+
+
 def _load_csv_table(lines: DataFrame, spec: TableSpec, folder: str) -> DataFrame:
     """All accepted orders; or a dimension's first accepted line per key, so that no join multiplies an order."""
     accepted = csv_files.load(csv_files.lines_of(lines, spec), spec, f"{folder}/lines/{spec.name}").accepted
     if spec is ORDERS:
-        return accepted.select(*spec.columns)
+        return accepted.select(*spec.columns, "line_id")
     first = F.min_by(F.struct(*spec.columns), "line_id")
     return folders.spooled(accepted.dropna(subset=spec.key).groupBy(spec.key).agg(first.alias("row")).select("row.*"))

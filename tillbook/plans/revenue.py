@@ -11,7 +11,7 @@ from tillbook.functions.columns import record
 from tillbook.functions.dates import month_start, year_month
 from tillbook.functions.money import money, rate_pct, total
 from tillbook.operators.fences import Fences
-from tillbook.operators.joins import side_by_side
+from tillbook.operators.joins import side_by_side, stacked
 from tillbook.operators.ranking import highest
 from tillbook.plans.cleaning import distinct_orders
 from tillbook.plans.reports import raw_totals
@@ -51,6 +51,46 @@ def require_reconciled(reconciled: DataFrame) -> None:
         raise ReconciliationError(f"raw revenue is not cleaned plus dropped revenue: {row}")
 
 
+def layer_bridge(stored: Shop, analysed: Shop, refused: DataFrame) -> DataFrame:
+    """Per month, the steps from a store's revenue to the cleaned revenue of an analysis of the same delivery.
+
+    The stored orders are `repriced` at the analysis's prices, the analysed orders that the store `refused` are
+    added, and the `duplicate` ones taken off. Each step is summed on its own, so `reconciled` is a real check.
+    """
+    value, one = F.col("order_value"), F.lit(1)
+
+    def step(priced_by: Shop, orders: DataFrame, **measures: Column) -> DataFrame:
+        month = F.coalesce(year_month("order_date"), F.lit("unknown")).alias("year_month")
+        sums = [total(measure).alias(name) for name, measure in measures.items()]
+        return priced_by.with_value(orders, how="left").groupBy(month).agg(*sums)
+
+    cleaning = {"duplicate_orders": F.col("dropped"), "duplicate": value * F.col("dropped"), "cleaned": value}
+    steps = [
+        step(stored, stored.orders, store_orders=one, store=value),
+        step(analysed, stored.orders, revalued=value),
+        step(analysed, refused, refused_orders=one, refused=value),
+        step(analysed, distinct_orders(analysed.orders), cleaned_orders=one, **cleaning),
+    ]
+    repriced = total("revalued") - total("store")
+    bridged = total("store") + repriced + total("refused") - total("duplicate")
+
+    def pair(name: str) -> list[Column]:
+        return [total(f"{name}_orders").alias(f"{name}_orders"), money(total(name)).alias(f"{name}_revenue")]
+
+    return (
+        stacked(steps)
+        .groupBy("year_month")
+        .agg(
+            *pair("store"),
+            money(repriced).alias("repriced_revenue"),
+            *pair("refused"),
+            *pair("duplicate"),
+            *pair("cleaned"),
+            (bridged == total("cleaned")).alias("reconciled"),
+        )
+    )
+
+
 def month_cells(shop: Shop, kept: DataFrame) -> DataFrame:
     """Orders summed by month and quantity, from which bulk orders can be taken out under any fences."""
     return summarise(shop.with_value(kept, how="left"), month_start("order_date").alias("month"), "quantity")

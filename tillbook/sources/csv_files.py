@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import evaluated_once, record
+from tillbook.functions.columns import any_of, evaluated_once, record
 from tillbook.functions.parsing import parsed, unfit_problem
 from tillbook.operators.joins import lookup
 from tillbook.schema import Field, TableSpec
@@ -72,15 +72,24 @@ def load(lines: DataFrame, spec: TableSpec, output_dir: str, null_tokens: Sequen
     )
 
 
+def text_lines(lines: DataFrame, spec: TableSpec, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Every data line as a row offered to the store: its values as text, and the `fault` in its structure, if any.
+
+    A column that the line's file omits takes its declared default, if it has one, and the row is `defaulted`.
+    """
+    rows, text_of = _with_texts(lines, spec, null_tokens)
+    omitted = {field: F.get("indexes", n) < 0 for n, field in enumerate(spec.fields) if field.default is not None}
+    text_of |= {field: F.when(absent, str(field.default)).otherwise(text_of[field]) for field, absent in omitted.items()}
+    values = [text.alias(field.name) for field, text in text_of.items()]
+    return rows.select("line_id", "file_name", "line", "fault", any_of(omitted.values()).alias("defaulted"), *values)
+
+
 def typed_lines(lines: DataFrame, spec: TableSpec, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Every data line with its typed values, and the `reason` to reject it if there is one.
 
     Columns match by exact name. Undeclared ones are ignored, absent ones are null, and nothing is trimmed.
     """
-    headers = _headers(lines).withColumn("indexes", F.array(*map(_index_of, spec.columns)))
-    texts = F.transform("indexes", lambda index: _value(F.get("fields", index), null_tokens))
-    rows = _split_lines(lines, folders.spooled(headers)).withColumn("texts", texts)
-    text_of = {field: F.get("texts", number) for number, field in enumerate(spec.fields)}
+    rows, text_of = _with_texts(lines, spec, null_tokens)
     misfits = [
         F.when(text.isNotNull() & F.isnull(field.name), f"{field.name} {unfit_problem(field)}")
         for field, text in text_of.items()
@@ -91,6 +100,14 @@ def typed_lines(lines: DataFrame, spec: TableSpec, null_tokens: Sequence[str] =
     )
 
 
+def _with_texts(lines: DataFrame, spec: TableSpec, null_tokens: Sequence[str]) -> tuple[DataFrame, dict[Field, Column]]:
+    """The data lines, and for each declared field the expression of its text in them."""
+    headers = _headers(lines).withColumn("indexes", F.array(*map(_index_of, spec.columns)))
+    texts = F.transform("indexes", lambda index: _value(F.get("fields", index), null_tokens))
+    rows = _split_lines(lines, folders.spooled(headers)).withColumn("texts", texts)
+    return rows, {field: F.get("texts", number) for number, field in enumerate(spec.fields)}
+
+
 def infer_columns(lines: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type that all values fit, and how many are missing."""
     headers = folders.spooled(_headers(lines))
