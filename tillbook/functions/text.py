@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from string import Formatter
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ WHITE_SPACE = (
 
 # No character beyond Unicode's first three planes has a canonical decomposition.
 _DECOMPOSABLE_CODE_POINTS = range(0x30000)
+# Unicode's block of combining diacritical marks.
+_NO_ACCENTS = dict.fromkeys(range(0x300, 0x370))
 
 
 def normalised_label(label: Column | str) -> Column:
@@ -40,6 +44,32 @@ def _base_letter(char: str) -> str:
     return unicodedata.normalize("NFD", char)[0]
 
 
+def folded(text: str) -> str:
+    """A text as the store compares it: decomposed, without accents, and in lower case."""
+    return unicodedata.normalize("NFD", text).translate(_NO_ACCENTS).lower()
+
+
+def folded_column(text: Column) -> Column:
+    """`folded` for a column. Spark cannot decompose characters, so texts beyond ASCII go through Python."""
+
+    @F.arrow_udf("string")
+    def fold(texts: pa.Array) -> pa.Array:
+        spellings = texts.dictionary_encode()
+        return pa.array(map(folded, spellings.dictionary.to_pylist()), pa.string()).take(spellings.indices)
+
+    return F.coalesce(fold(F.when(F.octet_length(text) > F.length(text), F.make_valid_utf8(text))), F.lower(text))
+
+
+def matches_wildcards(text: Column, pattern: str) -> Column:
+    """Whether a whole text matches: `%` is any run of characters, `_` any one, and a backslash quotes the next."""
+
+    def for_like(escape: re.Match) -> str:
+        literal = escape[1] or "\\"
+        return f"\\{literal}" if literal in "\\%_" else literal
+
+    return text.like(re.sub(r"\\(.?)", for_like, pattern, flags=re.DOTALL))
+
+
 def formatted(number: Column, pattern: str) -> Column:
     """A number written by a `java.text.DecimalFormat` pattern."""
     return F.call_function("format_number", number, F.lit(pattern))

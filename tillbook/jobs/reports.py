@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from tillbook.sources.store import Store
 
 TOP_CUSTOMERS = 5
 PAGE_OFFSET, PAGE_SIZE = 2, 3
+NAME_PATTERNS = ("An%", "él%", "%MOR %", "_a%vik", "%, jr.", "guest checkout")
 
 # The column whose sum is published beside a report, so that a reader can tell a complete copy from a broken one.
 CONTROL_COLUMNS = {
@@ -107,6 +108,11 @@ def customers_by_initial(spark: SparkSession, data_dir: str, letter: str = "A")
     return reports.customers_by_initial(read_table(spark, data_dir, "shop_customers"), letter)
 
 
+def customer_name_search(spark: SparkSession, data_dir: str, patterns: Sequence[str] = NAME_PATTERNS) -> DataFrame:
+    """Find customers by wildcard patterns for their whole name, whatever its case or accents."""
+    return reports.customers_matching(read_table(spark, data_dir, "shop_customers"), patterns)
+
+
 def distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the channels through which customers were won."""
     return short_ranking(reports.distinct_sources(read_table(spark, data_dir, "shop_customers")))

@@ -82,3 +82,8 @@ REPORT_SUITE = " UNION ALL ".join(
         ("loyalty_tier_counts", "customer_count", LOYALTY_TIER_COUNTS),
     )
 )
+
+CUSTOMER_NAME_SEARCH = r"""
+SELECT pattern, customer_id, name
+FROM shop_customers, (SELECT unnest(['An%', 'él%', '%MOR %', '_a%vik', '%, jr.', 'guest checkout']) AS pattern)
+WHERE lower(strip_accents(name)) LIKE lower(strip_accents(pattern)) ESCAPE '\'"""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import record
+from tillbook.functions.columns import evaluated_once, record
 from tillbook.functions.money import charged_percent, money, priced, rate_pct, rounded_ratio, total
-from tillbook.functions.text import starts_with_letter
+from tillbook.functions.text import folded, folded_column, matches_wildcards, starts_with_letter
 from tillbook.operators.joins import stacked
 from tillbook.operators.ranking import page, top_per_group, with_position
+from tillbook.session import share_library
 from tillbook.shop import Shop
 
 
@@ -150,6 +153,18 @@ def customers_by_initial(customers: DataFrame, letter: str = "A") -> DataFrame:
     return customers.where(starts_with_letter("name", letter)).select("customer_id", "name")
 
 
+def customers_matching(customers: DataFrame, patterns: Iterable[str]) -> DataFrame:
+    """Each distinct wildcard `pattern` with the customers whose whole name matches it, ignoring case and accents.
+
+    All patterns are tried in one scan, and each name is folded once.
+    """
+    share_library(customers.sparkSession)
+    names = customers.select("customer_id", "name", evaluated_once(folded=folded_column(F.col("name"))))
+    hits = [F.when(matches_wildcards(F.col("folded"), folded(pattern)), pattern) for pattern in dict.fromkeys(patterns)]
+    matched = F.array_compact(F.array(*hits).cast("array<string>"))
+    return names.select(F.explode(matched).alias("pattern"), "customer_id", "name")
+
+
 def distinct_sources(customers: DataFrame) -> DataFrame:
     """The acquisition sources in order."""
     return with_position(customers.select("acquisition_source").distinct(), ["acquisition_source"])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +37,11 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     sizes = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
     merged = {**COMMON_SETTINGS, **SINGLE_MACHINE_SETTINGS, **sizes, **(settings or {})}
     return SparkSession.builder.appName("tillbook").master(f"local[{cores}]").config(map=merged).getOrCreate()
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this library. A cluster gets it through `--py-files`."""
+    context, root = spark.sparkContext, str(Path(__file__).resolve().parents[1])
+    paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.partition("[")[0] == "local" and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
