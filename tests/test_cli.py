@@ -2,7 +2,7 @@ import csv
 
 import pytest
 
-from tests.odd_shop import PLAIN_TABLES, document
+from tests.odd_shop import ODD_TABLES, PLAIN_TABLES, document
 from tests.support import tuples, write_tables
 from tillbook import cli
 from tillbook.jobs.findings import findings_export
@@ -16,6 +16,8 @@ def run(spark, *words):
 def test_a_job_takes_its_parameters_as_options(spark, tmp_path, capsys):
     assert run(spark, "customers_by_initial", write_tables(tmp_path, **PLAIN_TABLES), "--letter", "c") == 0
     assert "Chen" in capsys.readouterr().out
+    assert run(spark, "customer_name_search", tmp_path, "--patterns", "be%", "_mir") == 0
+    assert {"Bela", "amir"} <= set(capsys.readouterr().out.split("|"))
     with pytest.raises(SystemExit):
         run(spark, "order_totals", tmp_path, "--letter", "c")
 
@@ -23,7 +25,17 @@ def test_a_job_takes_its_parameters_as_options(spark, tmp_path, capsys):
 def test_a_text_that_misses_a_figure_fails_the_command(spark, tmp_path):
     (tmp_path / "text.txt").write_text("No figures at all.")
     (tmp_path / "findings.json").write_text(document())
-    assert run(spark, cli.CHECK_COMMAND, tmp_path / "text.txt", tmp_path / "findings.json") == 1
+    assert run(spark, "check_text_files", tmp_path / "text.txt", tmp_path / "findings.json") == 1
+
+
+def test_both_checks_of_saved_texts_fail_if_any_text_does(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", **ODD_TABLES)
+    assert run(spark, "saved_narrative_check", data_dir, "--output-dir", tmp_path) == 1
+    assert run(spark, "check_saved_texts", tmp_path / "model_texts", data_dir) == 1
+
+    write_tables(tmp_path / "good", **ODD_TABLES | {"model_replies": ODD_TABLES["model_replies"][:1]})
+    assert run(spark, "saved_narrative_check", tmp_path / "good", "--output-dir", tmp_path) == 0
+    assert run(spark, "check_saved_texts", tmp_path / "model_texts", data_dir) == 0
 
 
 def test_csv_folders_lead_to_the_same_findings_as_parquet_tables(spark, tmp_path):

@@ -7,10 +7,10 @@ import pytest
 
 from tests.odd_shop import ODD_TABLES
 from tests.support import assert_matches_sql, write_tables
-from tillbook.cli import jobs
+from tillbook.cli import FOLDER_JOBS, jobs
 from tillbook.jobs import cleaning_sql, narration_sql, returns_sql
 
-JOBS = {name: job for name, job in jobs().items() if name != "analyse_csv_folders"}
+JOBS = {name: job for name, job in jobs().items() if name not in FOLDER_JOBS}
 
 # Jobs with columns of free wording: the statement of the other columns, and the names of the free ones.
 PARTLY_STATED = {
@@ -23,11 +23,12 @@ PARTLY_STATED = {
     "narratives_by_product": (narration_sql.PRODUCT_NARRATIVE_FACTS, ("narrative",)),
 }
 
-# Estimates and models, whose results are tested elsewhere, with the columns that must always have a value.
+# Estimates, models and free texts, whose results are tested elsewhere, with the columns that must always have a value.
 UNSTATED = {
     "approx_value_fences": ["q1", "median_value", "q3"],
     "approx_distinct_buyers": ["buyers"],
     "online_narratives": ["status"],
+    "findings_to_narratives": ["source", "document_key", "route"],
     "return_odds_model": ["term", "order_count"],
     "return_risk_scores": ["risk"],
     "rating_prediction": ["predicted_rating"],

@@ -10,7 +10,7 @@ import pytest
 
 from tests.odd_shop import DOCUMENT, FULL_TEXT, MODEL_REPLIES, ODD_TABLES, document
 from tests.support import frame, tuples, write_tables
-from tillbook.jobs import narration
+from tillbook.jobs import narration, narrator
 from tillbook.narration import figures, hosted_model, replies, templates
 from tillbook.sources.findings_json import complete_findings
 from tillbook.sources.inputs import read_table
@@ -73,11 +73,11 @@ def test_hand_kept_files_are_checked_against_one_document(spark, tmp_path):
     (tmp_path / "texts" / "bad.txt").write_text(FULL_TEXT.replace("May", "June"), encoding="utf-8")
     (tmp_path / "findings.json").write_text(json.dumps(DOCUMENT, indent=2))
 
-    results, failed = narration.check_text_files(spark, str(tmp_path / "texts"), str(tmp_path / "findings.json"))
+    results, failed = narrator.check_text_files(spark, str(tmp_path / "texts"), str(tmp_path / "findings.json"))
     assert failed == 1
     assert dict(results.select("file_name", "results").collect())["bad.txt"] == "PASS,PASS,PASS,PASS,FAIL,PASS"
     with pytest.raises(ValueError):
-        narration.check_text_files(spark, str(tmp_path / "texts"), str(tmp_path / "texts" / "bad.txt"))
+        narrator.check_text_files(spark, str(tmp_path / "texts"), str(tmp_path / "texts" / "bad.txt"))
 
 
 def test_failed_calls_are_recorded_and_only_they_are_asked_again(spark, data_dir, tmp_path):

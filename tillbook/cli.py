@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.jobs import (
     cleaning,
     csv_analysis,
+    csv_store,
     findings,
     models,
     narration,
+    narrator,
     quality,
     reports,
     returns,
@@ -25,11 +27,19 @@ from tillbook.jobs import (
 )
 from tillbook.session import cluster_session, local_session
 
-CHECK_COMMAND = "check_text_files"
+# The jobs whose folder holds CSV files or written findings rather than the input tables.
+FOLDER_JOBS = ("analyse_csv_folders", "load_csv_folders", "reconcile_csv_layers", "narrate_findings")
+
+# The commands that only check saved texts, each with what it takes after the texts, and how many of those.
+_CHECKS = {
+    "check_saved_texts": (narrator.check_saved_texts, "folders of written or delivered findings", "+"),
+    "check_text_files": (narrator.check_text_files, "the findings document", 1),
+}
 
 _JOB_MODULES = (
     three_layers,
     csv_analysis,
+    csv_store,
     store,
     quality,
     reports,
@@ -38,10 +48,12 @@ _JOB_MODULES = (
     revenue,
     findings,
     narration,
+    narrator,
     streams,
     models,
 )
 _OPTION_TYPES = {"int": int, "float": float, "str": str, "str | None": str, "date": date.fromisoformat}
+_LIST_OPTION = "Sequence[str]"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -71,29 +83,33 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         for option in _options(job):
             flag = "--" + option.name.replace("_", "-")
-            parse = _OPTION_TYPES[option.annotation]
-            command.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
+            form = {"nargs": "+"} if option.annotation == _LIST_OPTION else {"type": _OPTION_TYPES[option.annotation]}
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **form)
 
-    check = commands.add_parser(CHECK_COMMAND, parents=[shared], help=narration.check_text_files.__doc__)
-    check.add_argument("texts_path", help="a text file, or a folder of them")
-    check.add_argument("findings_path", help="the findings document; the exit status is 1 if a text misses a figure")
+    for name, (check, findings_help, count) in _CHECKS.items():
+        summary = inspect.getdoc(check)
+        command = commands.add_parser(name, parents=[shared], help=summary.splitlines()[0], description=summary)
+        command.add_argument("texts_path", help="the saved texts; the exit status is 1 if any misses a figure")
+        command.add_argument("findings", nargs=count, help=findings_help)
     return parser
 
 
 def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     parameters = list(inspect.signature(job).parameters.values())[2:]
-    return [parameter for parameter in parameters if parameter.annotation in _OPTION_TYPES]
+    return [parameter for parameter in parameters if parameter.annotation in (*_OPTION_TYPES, _LIST_OPTION)]
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Run a parsed command and return its exit status."""
+    """Run a parsed command and return its exit status: 1 if it checks saved texts and any of them fails."""
     failures = 0
-    if arguments.command == CHECK_COMMAND:
-        result, failures = narration.check_text_files(spark, arguments.texts_path, arguments.findings_path)
+    if arguments.command in _CHECKS:
+        result, failures = _CHECKS[arguments.command][0](spark, arguments.texts_path, *arguments.findings)
     else:
         job = jobs()[arguments.command]
         options = {option.name: getattr(arguments, option.name) for option in _options(job)}
         result = job(spark, arguments.data_dir, **options)
+        if job is narration.saved_narrative_check:
+            failures = result.where("NOT all_passed").count()
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

@@ -29,17 +29,20 @@ def publish_findings(shop: Shop, cells: DataFrame, folder: str) -> DataFrame:
 
 def findings_by_city(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one findings document per city to `findings_by_city/`."""
-    return with_rate_columns(publish_slices(read_shop(spark, data_dir), "city", output_folder(spark, output_dir)))
+    return _findings_by("city", read_shop(spark, data_dir), output_folder(spark, output_dir))
 
 
 def findings_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one findings document per product category to `findings_by_category/`."""
-    return with_rate_columns(publish_slices(read_shop(spark, data_dir), "category", output_folder(spark, output_dir)))
+    return _findings_by("category", read_shop(spark, data_dir), output_folder(spark, output_dir))
 
 
-def publish_slices(shop: Shop, key: str, folder: str) -> DataFrame:
+def _findings_by(key: str, shop: Shop, folder: str) -> DataFrame:
+    return with_rate_columns(publish_slices(findings_cells(shop, distinct_orders(shop.orders), [key]), key, folder))
+
+
+def publish_slices(cells: DataFrame, key: str, folder: str) -> DataFrame:
     """Write the findings for each value of a column and read them back. What counts as bulk stays shop-wide."""
-    cells = findings_cells(shop, distinct_orders(shop.orders), [key])
     return write_findings(findings(cells, quantity_fences(cells), [key]), f"{folder}/findings_by_{key}", [key])
 
 

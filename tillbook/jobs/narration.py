@@ -3,38 +3,27 @@
 from __future__ import annotations
 
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_together
 from tillbook.jobs.common import output_folder, presented
+from tillbook.jobs.narrator import checked
 from tillbook.narration import figures, replies, templates
-from tillbook.narration.hosted_model import ANSWER_SCHEMA, ChatModel, Model, ask_model
+from tillbook.narration.answer_log import answers_to
+from tillbook.narration.hosted_model import ChatModel, Model
 from tillbook.operators.joins import stacked
 from tillbook.plans.cleaning import distinct_orders, quantity_fences
 from tillbook.plans.findings import findings, findings_cells, method_rate
-from tillbook.sources.findings_json import (
-    complete_findings,
-    is_complete,
-    parse_documents,
-    read_findings,
-    without_missing_rates,
-)
-from tillbook.sources.folders import checkpointed, publish
+from tillbook.sources.findings_json import complete_findings, parse_documents
+from tillbook.sources.folders import publish, spooled
 from tillbook.sources.inputs import read_shop, read_table
-from tillbook.sources.text_files import read_texts, read_whole_files, write_texts
-from tillbook.sources.versioned import SnapshotTable
+from tillbook.sources.text_files import read_texts, write_texts
 
 log = logging.getLogger(__name__)
 
 
-class TextCheck(NamedTuple):
-    results: DataFrame
-    failed_texts: int
-
-
 def narrative_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the instruction and the prompt that ask a text model to narrate each complete document."""
     return templates.with_prompt(_findings(spark, data_dir)).select(
@@ -56,18 +45,17 @@ def online_narratives(
 ) -> DataFrame:
     """Have a hosted model narrate every document, keeping each text or error in `model_answers/`.
 
-    A later run asks only about documents that have no text yet. Without a configured endpoint nothing is sent,
-    and every document is recorded as an error.
+    Answers are logged as they come, and a later or restarted run asks only about documents that have no text
+    yet. Without a configured endpoint nothing is sent, and every document is recorded as an error.
     """
-    answers = SnapshotTable(spark, f"{output_folder(spark, output_dir)}/model_answers")
-    answered = answers.read(ANSWER_SCHEMA).where(F.col("status") == "success")
-    pending = parse_documents(read_table(spark, data_dir, "findings_docs").join(answered, "report_id", "left_anti"))
+    parsed = spooled(parse_documents(read_table(spark, data_dir, "findings_docs")).drop("findings_json"))
     is_sound = F.col("status") == "complete"
-    asked = ask_model(templates.with_prompt(pending.where(is_sound)), model or ChatModel.from_settings(spark), tasks)
-    not_asked = pending.where(~is_sound).select(
+    prompts = templates.with_prompt(parsed.where(is_sound)).select("report_id", "instruction", "prompt")
+    log_folder = f"{output_folder(spark, output_dir)}/model_answers"
+    not_asked = parsed.where(~is_sound).select(
         "report_id", F.lit("error").alias("status"), F.concat(F.lit("the findings are "), "status").alias("message")
     )
-    return answers.replace(stacked([answered, asked, not_asked]))
+    return stacked([answers_to(prompts, model or ChatModel.from_settings(spark), log_folder, tasks), not_asked])
 
 
 def narration_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,33 +81,13 @@ def saved_narrative_check(spark: SparkSession, data_dir: str, output_dir: str |
     """Save the model's texts to `model_texts/`, then check what was saved for the six required figures."""
     folder = f"{output_folder(spark, output_dir)}/model_texts"
     write_texts(_texts(spark, data_dir).select("reply_id", "report_id", "narrative").distinct(), folder)
-    check = check_saved_texts(folder, _findings(spark, data_dir))
+    texts = read_texts(spark, folder, "reply_id bigint, report_id bigint")
+    check = checked(figures.with_needles(texts, _findings(spark, data_dir)), "reply_id", "report_id")
     if check.failed_texts:
         log.warning("%d saved texts lack a required figure", check.failed_texts)
     return check.results
 
 
-def check_saved_texts(folder: str, complete: DataFrame) -> TextCheck:
-    """Check a folder of saved narratives against their findings. It generates no text and leaves the folder alone."""
-    texts = read_texts(complete.sparkSession, folder, "reply_id bigint, report_id bigint")
-    return _check(figures.with_needles(texts, complete), "reply_id", "report_id")
-
-
-def check_text_files(spark: SparkSession, texts_path: str, findings_path: str) -> TextCheck:
-    """Check narratives kept one per file, such as hand-edited ones, against a single findings document."""
-    document = without_missing_rates(read_findings(spark, findings_path, indented=True)).where(is_complete())
-    if document.count() != 1:
-        raise ValueError(f"{findings_path} does not hold exactly one complete findings document")
-    needles = document.select(figures.needles()).scalar()
-    return _check(read_whole_files(spark, texts_path).withColumn("needles", needles), "file_name")
-
-
-def _check(texts: DataFrame, *labels: str) -> TextCheck:
-    length = F.length("narrative").alias("text_length")
-    results = checkpointed(figures.with_verdict(texts).select(*labels, length, "results", "all_passed"))
-    return TextCheck(results, results.where(~F.col("all_passed")).count())
-
-
 def figure_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look for each required figure in every model text, both as a substring and as a whole number."""
     return figures.figure_details(_texts(spark, data_dir), _findings(spark, data_dir))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 URL_SETTING = "spark.tillbook.model.url"
 NAME_SETTING = "spark.tillbook.model.name"
@@ -28,7 +29,6 @@ Model = Callable[[str, str], tuple[str | None, int | None]]
 
 _ANSWER = pa.schema(
     [
-        ("report_id", pa.int64()),
         ("status", pa.string()),
         ("narrative", pa.string()),
         ("tokens", pa.int32()),
@@ -37,7 +37,7 @@ _ANSWER = pa.schema(
 )
 ANSWER_SCHEMA = from_arrow_schema(_ANSWER)
 
-# This is the only code that runs in Python workers. Shipping it with each task spares installing it there.
+# Shipping this module with each task spares installing the library where the Python workers run.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -90,25 +90,28 @@ def _may_pass(error: OSError) -> bool:
 
 
 def ask_model(prompts: DataFrame, model: Model, tasks: int, calls_per_task: int = 8) -> DataFrame:
-    """One answer per row of `report_id`, `instruction` and `prompt`: a text and its tokens, or an error message.
+    """Replace each row's `instruction` and `prompt` by the answer: a text and its tokens, or an error message.
 
     At most `tasks` x `calls_per_task` calls are open at once, however large the cluster is. They are billed
     and not repeatable, so store the result before using it twice.
     """
+    labels = prompts.drop("instruction", "prompt").schema
 
-    def answer(request: dict) -> dict:
+    def answer(instruction: str, prompt: str) -> dict:
         try:
-            text, tokens = model(request["instruction"], request["prompt"])
+            text, tokens = model(instruction, prompt)
             result = {"narrative": pa.scalar(text or None, pa.string()), "tokens": pa.scalar(tokens, pa.int32())}
             outcome = {"status": "success"} if text else {"status": "error", "message": "the model returned no text"}
         except Exception as error:
             result, outcome = {}, {"status": "error", "message": f"{type(error).__name__}: {error}"}
-        return {"report_id": request["report_id"], **result, **outcome}
+        return result | outcome
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                yield pa.RecordBatch.from_pylist(list(pool.map(answer, batch.to_pylist())), schema=_ANSWER)
+                answers = pool.map(answer, batch["instruction"].to_pylist(), batch["prompt"].to_pylist())
+                columns = batch.select(labels.names).columns + pa.RecordBatch.from_pylist(list(answers), _ANSWER).columns
+                yield pa.record_batch(columns, names=labels.names + _ANSWER.names)
 
-    requests = prompts.select("report_id", "instruction", "prompt").repartition(tasks, "report_id")
-    return requests.mapInArrow(answer_batches, ANSWER_SCHEMA)
+    requests = prompts.repartition(tasks, *labels.names)
+    return requests.mapInArrow(answer_batches, StructType(labels.fields + ANSWER_SCHEMA.fields))

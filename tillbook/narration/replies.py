@@ -31,11 +31,15 @@ def is_usable() -> Column:
     return F.col("status").eqNullSafe("success") & has_text()
 
 
+def latest_usable(replies: DataFrame) -> DataFrame:
+    """Per `report_id`, its latest usable `reply`: a struct of `reply_id`, `tokens` and `narrative`."""
+    latest = F.max_by(F.struct("reply_id", "tokens", "narrative"), F.struct("replied_at", "reply_id"))
+    return replies.where(is_usable()).groupBy("report_id").agg(latest.alias("reply"))
+
+
 def choose_narratives(findings: DataFrame, replies: DataFrame) -> DataFrame:
     """A checked narrative per report: the latest usable reply (`route` online), or else the template's (offline)."""
-    latest = F.max_by(F.struct("reply_id", "tokens", "narrative"), F.struct("replied_at", "reply_id"))
-    usable = replies.where(is_usable()).groupBy("report_id").agg(latest.alias("reply"))
-    chosen = with_narrative(findings.join(usable, "report_id", "left")).select(
+    chosen = with_narrative(findings.join(latest_usable(replies), "report_id", "left")).select(
         "report_id",
         F.when(F.col("reply").isNotNull(), "online").otherwise("offline").alias("route"),
         "reply.reply_id",

@@ -55,12 +55,12 @@ def without_missing_rates(findings: DataFrame) -> DataFrame:
     return findings.withColumn("rates", F.map_filter("rates", lambda _, rate: rate.isNotNull()))
 
 
-def parse_documents(documents: DataFrame, text: str = "findings_json") -> DataFrame:
+def parse_documents(documents: DataFrame, text: str = "findings_json", own: bool = False) -> DataFrame:
     """Add a `status` and the flat findings to rows of untrusted JSON text. Nothing in a text can fail the job.
 
     A document is `corrupt` unless it is one well-formed JSON object, and `complete` if every field of the
     layout is there with its type, the months are real and COD has a rate. Otherwise it is `incomplete`.
-    The findings are null unless it is complete.
+    The findings are null unless it is complete. In this library's `own` documents, a null rate counts as absent.
     """
     # Spark reads any JSON value as a string, so texts are read as variants, which remember what they were.
     document = F.from_json(
@@ -70,6 +70,8 @@ def parse_documents(documents: DataFrame, text: str = "findings_json") -> DataFr
     flat = documents.select("*", parsed).withColumns(
         {name: _finding(F.col(f"document.{place}"), data_type) for name, (place, data_type) in LAYOUT.items()}
     )
+    if own:
+        flat = without_missing_rates(flat)
     status = (
         F.when(~F.col("is_object"), "corrupt")
         .when(F.col("document.misfit").isNull() & is_complete(), "complete")

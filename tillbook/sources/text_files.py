@@ -42,6 +42,11 @@ def read_texts(spark: SparkSession, folder: str, labels: StructType | str, text:
 
 
 def read_whole_files(spark: SparkSession, path: str, text: str = "narrative") -> DataFrame:
-    """One text per file, with its `file_name`: for narratives that were saved or edited by hand."""
+    """One text per file, with its `file_name`: for narratives that were saved or edited by hand.
+
+    Files of `write_texts` are refused, since one good text in such a file would vouch for all the others.
+    """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    if not files.where(files.value.contains(SEPARATOR)).isEmpty():
+        raise ValueError(f"{path} holds files of many saved texts, which have to be read text by text")
     return files.select("_metadata.file_name", files.value.alias(text))
