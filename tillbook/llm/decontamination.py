@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once
 from tillbook.llm.arrays import combined, list_array, ranges
+from tillbook.llm.bloom import bloom_filter, passing
 from tillbook.llm.documents import KEY, doc_id, joined_to_documents, text_bytes, version
 from tillbook.llm.tasks import Columns, map_texts, stored
 from tillbook.llm.words import NON_ALPHANUMERIC, split_words
 
 # Seeds that start within this many words share one excerpt of their text.
 _TILE_WORDS = 64
-_FILTER_BITS_PER_SEED = 256
-_MAX_FILTER_BITS = 1 << 29
-_PROBE_SHIFTS = (58, 52, 46)
 _EXCERPT_SCHEMA = (
     "doc_id long, version long, first_word long, words array<long>, seeds array<struct<seed: long, word: long>>"
 )
@@ -73,7 +71,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     tests = stored(_excerpts(items, scheme))
-    suspects = stored(_excerpts(documents, scheme, _seed_filter(tests)))
+    suspects = stored(_excerpts(documents, scheme, bloom_filter(tests, F.explode("seeds.seed"))))
 
     def seeds(excerpts: DataFrame, side: str) -> DataFrame:
         return excerpts.select(F.col("excerpt").alias(side), F.inline("seeds")).withColumnRenamed("word", f"{side}_at")
@@ -155,7 +153,7 @@ def _spaced_seeds(
     for number, offsets in enumerate(scheme.mask_offsets()):
         count = max(len(hashes) - offsets[-1], 0)
         seeds = combined(*(hashes[offset : offset + count] for offset in offsets), np.uint64(number))
-        places = np.arange(count) if seed_filter is None else _passing(seeds, seed_filter)
+        places = np.arange(count) if seed_filter is None else passing(seeds, seed_filter)
         places = places[places + offsets[-1] < bounds[np.searchsorted(bounds, places, side="right")]]
         all_places.append(places)
         all_seeds.append(seeds[places])
@@ -163,25 +161,6 @@ def _spaced_seeds(
     return np.concatenate(all_places)[order], np.concatenate(all_seeds)[order]
 
 
-def _seed_filter(excerpts: DataFrame) -> np.ndarray:
-    """A Bloom filter in which a seed's low bits choose a 64-bit cell, and its high bits three bits of that."""
-    seeds = excerpts.select(F.explode("seeds.seed").alias("seed"))
-    size = min(1 << (seeds.count() * _FILTER_BITS_PER_SEED + 63).bit_length(), _MAX_FILTER_BITS) // 64
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {shift}) & 63))" for shift in _PROBE_SHIFTS)
-    filled = seeds.groupBy(F.col("seed").bitwiseAND(size - 1).alias("cell")).agg(F.bit_or(F.expr(bits)).alias("bits"))
-    table, cells = filled.toArrow(), np.zeros(size, np.int64)
-    cells[table["cell"].to_numpy()] = table["bits"].to_numpy()
-    return cells.view(np.uint64)
-
-
-def _passing(seeds: np.ndarray, seed_filter: np.ndarray) -> np.ndarray:
-    cells = seed_filter.take(seeds.view(np.int64) & (len(seed_filter) - 1))
-    places = np.flatnonzero(cells != 0)
-    for shift in _PROBE_SHIFTS:
-        places = places[cells[places] >> (seeds[places] >> shift & 63) & 1 == 1]
-    return places
-
-
 def _verified(aligned: DataFrame, scheme: SeedScheme) -> DataFrame:
     """Keep the alignments with enough equal words within one window, and say from where to where those reach."""
     needed = scheme.window - scheme.substitutions

@@ -108,9 +108,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     If that document's id and text are repeated, the row that sorts first as JSON stays.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = stored(groups.where("is_first").groupBy(*KEY).count())
-    kept = joined_to_documents(documents, firsts.where("count = 1"), "left_semi").select("document")
-    repeated = firsts.where("count > 1")
+    surplus = stored(groups.groupBy(*KEY, "is_first").count().where("count > 1 OR NOT is_first"))
+    kept = joined_to_documents(documents, surplus, "left_anti").select("document")
+    repeated = surplus.where("is_first")
     if not repeated.isEmpty():
         rows = joined_to_documents(documents, repeated, "inner").groupBy(*KEY)
         kept = kept.union(rows.agg(F.min_by("document", F.to_json("document")).alias("document")).select("document"))

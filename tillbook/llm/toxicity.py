@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once
 from tillbook.llm.documents import KEY, doc_id, text_bytes, version
-from tillbook.llm.tasks import share_library, stored, text_chunks
+from tillbook.llm.tasks import stored, text_chunks
 from tillbook.llm.toxicity_model import ToxicityModel, fit
+from tillbook.session import share_library
 
 THRESHOLD = 0.5
 
