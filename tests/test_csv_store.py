@@ -6,7 +6,10 @@ from tests.support import tuples
 from tillbook.jobs.csv_store import load_csv_folders, reconcile_csv_layers
 
 FILES = {
-    "customers/a.csv": ["customer_id,name,city,city_tier,signup_date,acquisition_source", "K1,Asha,Port,1,2023-11-05,Ad"],
+    "customers/a.csv": [
+        "customer_id,name,city,city_tier,signup_date,acquisition_source",
+        "K1,Asha,Port,1,2023-11-05,Ad",
+    ],
     "products/a.csv": ["product_id,product_name,category,price", "X1,Soap,NULL,12.00"],
     "products/b.csv": ["price,product_id,product_name,category", "10.00,X1,Soap,Bath", "99.00,X1,Soap,Bath"],
     "orders/a.csv": [

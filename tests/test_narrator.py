@@ -45,7 +45,8 @@ def test_every_complete_document_gets_a_saved_text_and_answers_are_not_asked_for
 
 def test_a_stop_keeps_the_logged_chunks_and_a_changed_prompt_is_asked_anew(spark, tmp_path, monkeypatch):
     def answers(text, instruction="narrate"):
-        prompts = frame(spark, [(n, instruction, str(n)) for n in range(12)], "id int, instruction string, prompt string")
+        rows = [(n, instruction, str(n)) for n in range(12)]
+        prompts = frame(spark, rows, "id int, instruction string, prompt string")
         found = answer_log.answers_to(prompts, lambda *_: (text, 1), str(tmp_path), tasks=2, prompts_per_task=3)
         return [row.narrative for row in found.collect()]
 
@@ -69,7 +70,8 @@ def test_a_stop_keeps_the_logged_chunks_and_a_changed_prompt_is_asked_anew(spark
 def test_the_folder_of_a_narration_run_is_checked_text_by_text(spark, data_dir, tmp_path):
     narration.narration_run(spark, data_dir, str(tmp_path))
     results, failed = narrator.check_saved_texts(spark, str(tmp_path / "narratives"), data_dir)
-    assert (tuples(results.select("document_key", "all_passed")), failed) == ([("1", False), ("2", True), ("3", False)], 2)
+    assert tuples(results.select("document_key", "all_passed")) == [("1", False), ("2", True), ("3", False)]
+    assert failed == 2
 
 
 def test_no_text_passes_on_another_texts_figures_or_without_findings(spark, data_dir, tmp_path):

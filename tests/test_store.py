@@ -153,7 +153,8 @@ def test_a_customer_merge_survives_a_stop_and_a_repeat(spark, data_dir, tmp_path
 
 
 def test_an_old_customer_delivery_does_not_undo_a_newer_one(spark, tmp_path):
-    old, new = (1, "K1", "Asha", "Oldtown", "1", "2023-11-05", "Ad"), (2, "K1", "Asha", "Newtown", "2", "2023-11-05", "Ad")
+    old = (1, "K1", "Asha", "Oldtown", "1", "2023-11-05", "Ad")
+    new = (2, "K1", "Asha", "Newtown", "2", "2023-11-05", "Ad")
     for number, row in enumerate((old, new, old)):
         source = write_tables(tmp_path / f"in{number}", **PLAIN_TABLES, staged_customers=[row])
         merged = store.customers_upsert(spark, source, str(tmp_path))

@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,11 +57,11 @@ _OPTION_TYPES = {"int": int, "float": float, "str": str, "str | None": str, "dat
 _LIST_OPTION = "Sequence[str]"
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and a data folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -69,24 +70,25 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine rather than by spark-submit")
     shared.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if it is not saved")
 
-    parser = argparse.ArgumentParser(prog="tillbook", description="Retail order analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tillbook", description="Runs one of the library's jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[shared], help=summary.splitlines()[0], description=summary)
         command.add_argument("data_dir", help="the folder of input tables")
+        command.set_defaults(job=job)
         for option in _options(job):
             flag = "--" + option.name.replace("_", "-")
             form = {"nargs": "+"} if option.annotation == _LIST_OPTION else {"type": _OPTION_TYPES[option.annotation]}
             command.add_argument(flag, default=option.default, help="default: %(default)s", **form)
 
-    for name, (check, findings_help, count) in _CHECKS.items():
+    for name, (check, findings_help, count) in _CHECKS.items() if narrator in modules else ():
         summary = inspect.getdoc(check)
         command = commands.add_parser(name, parents=[shared], help=summary.splitlines()[0], description=summary)
         command.add_argument("texts_path", help="the saved texts; the exit status is 1 if any misses a figure")
@@ -105,7 +107,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if arguments.command in _CHECKS:
         result, failures = _CHECKS[arguments.command][0](spark, arguments.texts_path, *arguments.findings)
     else:
-        job = jobs()[arguments.command]
+        job = arguments.job
         options = {option.name: getattr(arguments, option.name) for option in _options(job)}
         result = job(spark, arguments.data_dir, **options)
         if job is narration.saved_narrative_check:
@@ -117,7 +119,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1 if failures else 0
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> int:
+    arguments = build_parser(modules).parse_args(argv)
     with local_session(arguments.local) if arguments.local else cluster_session(arguments.command) as spark:
         return run(spark, arguments)

@@ -124,7 +124,8 @@ def _narrate(documents: DataFrame, replies: DataFrame, folder: str, model: Model
 
     saved = write_texts(chosen, f"{folder}/narratives", partition_by="route")
     listed = F.concat_ws(",", *(f"needles.{figure}" for figure in figures.FIGURES))
-    results = figures.with_verdict(saved.withColumn("figures", listed)).drop("results", "figures_expected", "all_passed")
+    verdicts = figures.with_verdict(saved.withColumn("figures", listed))
+    results = verdicts.drop("results", "figures_expected", "all_passed")
     return stacked([results, skipped.withColumn("route", F.lit("skipped"))])
 
 

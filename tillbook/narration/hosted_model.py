@@ -109,8 +109,8 @@ def ask_model(prompts: DataFrame, model: Model, tasks: int, calls_per_task: int
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                answers = pool.map(answer, batch["instruction"].to_pylist(), batch["prompt"].to_pylist())
-                columns = batch.select(labels.names).columns + pa.RecordBatch.from_pylist(list(answers), _ANSWER).columns
+                answers = list(pool.map(answer, batch["instruction"].to_pylist(), batch["prompt"].to_pylist()))
+                columns = batch.select(labels.names).columns + pa.RecordBatch.from_pylist(answers, _ANSWER).columns
                 yield pa.record_batch(columns, names=labels.names + _ANSWER.names)
 
     requests = prompts.repartition(tasks, *labels.names)
