@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 SCHEMA = "doc_id long, text string"
+BENCHMARK = "item_id long, text string"
 _SYLLABLES = ["ka", "lo", "mi", "ne", "su", "tra", "vé", "zor", "ß", "the"]
 # Names that the operators use for their own columns.
 CLASHING = ("version", "document", "score", "n_words", "count", "kept", "lines", "shard", "own_id", "a.b c")

@@ -3,13 +3,13 @@ from collections import defaultdict
 
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, alphanumeric_words, documents, in_any_order, prose
+from tests.llm.corpus import BENCHMARK, ODD_ROWS, alphanumeric_words, documents, in_any_order, prose
 from tests.support import frame, tuples
 from tillbook.llm.decontamination import SeedScheme, drop_contaminated, find_overlaps, flag_contaminated
 
 
 def benchmark(spark, rows):
-    return frame(spark, rows, "item_id long, text string")
+    return frame(spark, rows, BENCHMARK)
 
 
 def overlaps(text, item):
@@ -32,7 +32,8 @@ def test_overlaps_match_brute_force(spark, as_if_large):
     for n in range(150):
         item = chance.choice(items)[1].split()
         passage = [word if chance.random() > n % 5 / 10 else "other" for word in item[chance.randrange(3) :]]
-        rows.append((n, f"{prose(n, chance.randrange(90))}\n{', '.join(passage).replace('k', 'K')}. {prose(-n, n % 4)}"))
+        quoted = ", ".join(passage).replace("k", "K")
+        rows.append((n, f"{prose(n, chance.randrange(90))}\n{quoted}. {prose(-n, n % 4)}"))
 
     found = find_overlaps(documents(spark, rows), benchmark(spark, items)).drop("version")
     expected = [(n, m, *span) for n, text in rows for m, item in items for span in overlaps(text, item.split())]

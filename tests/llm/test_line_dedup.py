@@ -37,8 +37,8 @@ def test_edited_lines_match_brute_force(spark, as_if_large, threshold, options):
     originals = [prose(n, size).split() for n, size in enumerate([1, 2, 4, 5, 9, 10, 10, 20, 45, 400, 900])]
 
     def edited():
-        rate = chance.choice([0, 0.03, 0.1, 0.2])
-        words = [prose(chance.random(), chance.randrange(3)) if chance.random() < rate else w for w in chance.choice(originals)]
+        rate, original = chance.choice([0, 0.03, 0.1, 0.2]), chance.choice(originals)
+        words = [prose(chance.random(), chance.randrange(3)) if chance.random() < rate else w for w in original]
         return chance.choice([" ", ", "]).join(words)
 
     rows = [(chance.randrange(10**6), "\n".join(edited() for _ in range(5))) for _ in range(120)]

@@ -42,7 +42,7 @@ def test_close_pairs_match_brute_force_however_shards_are_split(spark, as_if_lar
     centres = [0, 2**64 - 1, chance.getrandbits(64)]
     flips = [sum(1 << bit for bit in chance.sample(range(64), n % 4)) for n in range(600)]
     prints = {chance.choice(centres) ^ flip for flip in flips}
-    expected = [sorted(map(signed, pair)) for pair in combinations(prints, 2) if int.__xor__(*pair).bit_count() <= distance]
+    expected = [sorted([signed(a), signed(b)]) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance]
     table = frame(spark, [(signed(bits),) for bits in prints] * 2, "fingerprint long")
     assert tuples(simhash.close_pairs(table, distance, shard_size)) == in_any_order(expected)
 

@@ -54,7 +54,8 @@ def test_a_byte_vocabulary_splits_every_word():
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_documents_match_brute_force(spark, rows):
-    first, later = {"ka", "lo", "lolo", "the", "vé", "O"}, {"ka", "lo", "lomi", "mi", "ne", "vé", "zor", "ß", "t", "ra"}
+    first = {"ka", "lo", "lolo", "the", "vé", "O"}
+    later = {"ka", "lo", "lomi", "mi", "ne", "vé", "zor", "ß", "t", "ra"}
 
     def counted(text):
         words = re.findall(rf"[^\x20\x09-\x0D{re.escape(string.punctuation)}]+", text)

@@ -51,7 +51,8 @@ def test_packing_equals_cutting_one_long_list(spark, as_if_large, length):
         start = 0
         while start < len(ids):
             part = ids[start : start + length - len(stream) % length]
-            pieces.append((doc_id, start, len(part), zlib.crc32(as_bytes(part)), len(ids), *divmod(len(stream), length)))
+            place = divmod(len(stream), length)
+            pieces.append((doc_id, start, len(part), zlib.crc32(as_bytes(part)), len(ids), *place))
             stream += part
             start += len(part)
 

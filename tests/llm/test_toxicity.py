@@ -33,7 +33,8 @@ def model(spark):
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(1)
     parameters = {name: values.astype(np.float64) for name, values in initial_parameters(3, 2, chance).items()}
-    inputs, present, weights = chance.normal(size=(5, 4, 3)), np.arange(5)[:, None] < [5, 1, 3, 4], chance.normal(size=4)
+    inputs, weights = chance.normal(size=(5, 4, 3)), chance.normal(size=4)
+    present = np.arange(5)[:, None] < [5, 1, 3, 4]
     gradients, of_inputs = ForwardPass(parameters, inputs, present, keep_gates=True).gradients(weights)
     before = ForwardPass(parameters, inputs, present).logits @ weights
     for values, gradient in [(inputs, of_inputs), *((parameters[name], gradients[name]) for name in parameters)]:

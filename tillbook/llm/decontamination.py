@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once
@@ -74,10 +74,10 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme
     suspects = stored(_excerpts(documents, scheme, bloom_filter(tests, F.explode("seeds.seed"))))
 
     def seeds(excerpts: DataFrame, side: str) -> DataFrame:
-        return excerpts.select(F.col("excerpt").alias(side), F.inline("seeds")).withColumnRenamed("word", f"{side}_at")
+        return excerpts.select("excerpt", F.inline("seeds")).toDF(side, "seed", f"{side}_at")
 
     def words(excerpts: DataFrame, side: str) -> DataFrame:
-        return excerpts.select(F.col("excerpt").alias(side), F.struct(*KEY, "first_word", "words").alias(f"{side}_text"))
+        return excerpts.select("excerpt", F.struct(*KEY, "first_word", "words")).toDF(side, f"{side}_text")
 
     hits = seeds(suspects, "doc").join(seeds(tests, "item"), "seed")
     alignments = hits.select("doc", "item", (F.col("item_at") - F.col("doc_at")).alias("shift")).distinct()
@@ -134,11 +134,12 @@ def _excerpts(documents: DataFrame, scheme: SeedScheme, seed_filter: np.ndarray
         text = text[first_seed]
         starts = np.maximum(tiles - scheme.window, words.bounds[text])
         lengths = np.minimum(tiles + _TILE_WORDS + scheme.window, words.bounds[text + 1]) - starts
+        placed_seeds = pa.StructArray.from_arrays([seeds.view(np.int64), word], ["seed", "word"])
         return {
             **{name: chunk[name].take(text) for name in KEY},
             "first_word": starts - words.bounds[text],
             "words": list_array(hashes[ranges(starts, lengths)].view(np.int64), lengths),
-            "seeds": list_array(pa.StructArray.from_arrays([seeds.view(np.int64), word], ["seed", "word"]), seed_counts),
+            "seeds": list_array(placed_seeds, seed_counts),
         }
 
     excerpts = map_texts(documents.select(doc_id(), version(), text_bytes()), cut, _EXCERPT_SCHEMA, 1 << 18)
@@ -166,9 +167,11 @@ def _verified(aligned: DataFrame, scheme: SeedScheme) -> DataFrame:
     needed = scheme.window - scheme.substitutions
     doc, item, equal, dense = F.col("doc_text"), F.col("item_text"), F.col("equal"), F.col("dense")
     lead = (doc["first_word"] + F.col("shift") - item["first_word"]).cast("int")
-    equal_places = F.array_compact(
-        F.transform(doc["words"], lambda word, at: F.when(word == F.get(item["words"], at + lead), doc["first_word"] + at))
-    )
+
+    def place_if_equal(word: Column, at: Column) -> Column:
+        return F.when(word == F.get(item["words"], at + lead), doc["first_word"] + at)
+
+    equal_places = F.array_compact(F.transform(doc["words"], place_if_equal))
     stretches = F.transform(
         equal, lambda place, rank: F.struct(place.alias("first"), F.get(equal, rank + needed - 1).alias("last"))
     )

@@ -25,7 +25,7 @@ _LOGIT_LIMIT = 60
 
 @dataclass
 class MaxEnt:
-    """`class_prior` and `member_prior` are fixed logits; `uses` counts the updates that each row of `weights` has had."""
+    """The priors are fixed logits; `uses` counts the updates that each row of `weights` has had."""
 
     class_prior: np.ndarray
     member_prior: np.ndarray

@@ -79,10 +79,8 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, whole: bool) -> Iterato
             window = np.searchsorted(window_bounds, cuts[:-1], side="right") - 1
             piece_starts, piece_lengths = cuts[:-1][wanted[window]], np.diff(cuts)[wanted[window]]
             doc = np.searchsorted(doc_bounds, piece_starts, side="right") - 1
-            pieces = pa.StructArray.from_arrays(
-                [doc_ids.values.take(doc), piece_starts - doc_bounds[doc], piece_lengths, sizes[doc], piece_starts % length],
-                _PIECE_FIELDS,
-            )
+            in_document = [doc_ids.values.take(doc), piece_starts - doc_bounds[doc], piece_lengths, sizes[doc]]
+            pieces = pa.StructArray.from_arrays([*in_document, piece_starts % length], _PIECE_FIELDS)
             yield {
                 "sequence_id": starts // length,
                 "offset": starts % length,

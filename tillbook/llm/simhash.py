@@ -42,7 +42,8 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
         raise ValueError("a shingle must have at least one word")
 
     def fingerprint(chunk: pa.RecordBatch) -> Columns:
-        return {**{name: chunk[name] for name in KEY}, "fingerprint": _simhashes(chunk["text"].to_pylist(), shingle_words)}
+        simhashes = _simhashes(chunk["text"].to_pylist(), shingle_words)
+        return {**{name: chunk[name] for name in KEY}, "fingerprint": simhashes}
 
     texts = documents.select(doc_id(), version(), text_bytes())
     return map_texts(texts, fingerprint, "doc_id long, version long, fingerprint long")
@@ -136,7 +137,8 @@ def _simhashes(texts: list[bytes], shingle_words: int) -> np.ndarray:
 def _anchors(max_distance: int) -> np.ndarray:
     """Masks of whole bytes, of which any `max_distance` changed bytes spare one, and one more byte besides."""
     groups = np.array_split(np.arange(8), min(max_distance + 2, 8))
-    choices = [np.concatenate(chosen)[: 7 - max_distance] for chosen in combinations(groups, len(groups) - max_distance)]
+    spared = combinations(groups, len(groups) - max_distance)
+    choices = [np.concatenate(chosen)[: 7 - max_distance] for chosen in spared]
     masks = np.array([np.isin(np.arange(8), positions) * 255 for positions in choices], np.uint8)
     return np.unique(masks.view("<i8"))
 

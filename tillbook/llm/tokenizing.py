@@ -84,7 +84,8 @@ class Encoder:
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Like `_encode_each`. Plain letters and a final stop skip the costly steps before the tokenizer's model."""
         letters, stops = self._plain_characters
-        is_plain, spelling, split = frozenset(letters).issuperset, str.maketrans(letters), self._tokenizer.model.tokenize
+        is_plain, spelling = frozenset(letters).issuperset, str.maketrans(letters)
+        split = self._tokenizer.model.tokenize
 
         def ids_of(word: str) -> list[int]:
             stop = stops.get(word[-1], [])

@@ -53,20 +53,21 @@ class Passages:
         self.window_counts = np.minimum(words.counts, 1 - (-np.maximum(words.counts - WINDOW, 0) // STRIDE))
         self.window_text = owners(self.window_counts)
         self.window_offsets = STRIDE * ranges(0, self.window_counts)
-        self._starts = words.bounds[self.window_text] + self.window_offsets
-        self._ends = words.bounds[self.window_text + 1]
+        self.window_starts = words.bounds[self.window_text] + self.window_offsets
+        self._text_ends = words.bounds[self.window_text + 1]
 
     def windows(self, numbers: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers by step and window, and which of them are words rather than padding."""
-        places = self._starts[numbers] + np.arange(WINDOW)[:, None]
-        return self.sequence.take(places, mode="clip"), places < self._ends[numbers]
+        places = self.window_starts[numbers] + np.arange(WINDOW)[:, None]
+        return self.sequence.take(places, mode="clip"), places < self._text_ends[numbers]
 
     def grams(self, words: np.ndarray) -> np.ndarray:
         return self.gram_features[ranges(self.gram_starts[words], self.gram_counts[words])]
 
     def evidence(self, table: np.ndarray) -> np.ndarray:
         """Per distinct word, its own evidence and that of its most telling n-gram."""
-        return np.column_stack([table[self.word_features], np.maximum.reduceat(table[self.gram_features], self.gram_starts)])
+        of_grams = np.maximum.reduceat(table[self.gram_features], self.gram_starts)
+        return np.column_stack([table[self.word_features], of_grams])
 
     def worst_windows(self, values: np.ndarray) -> np.ndarray:
         """For each text that has words, its first window with the highest value."""
@@ -134,7 +135,7 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray, seed: int = 0) -> ToxicityMod
     model.evidence = _evidence_table(passages, counts.sum(axis=0))
     evidence = np.array([passages.evidence(_evidence_table(passages, counts.sum(axis=0) - own)) for own in counts])
     suspicion = evidence.max(axis=2)[np.repeat(folds, passages.word_counts), passages.sequence]
-    ratings = np.maximum.reduceat(suspicion, bounds_of(passages.word_counts)[passages.window_text] + passages.window_offsets)
+    ratings = np.maximum.reduceat(suspicion, passages.window_starts)
 
     optimiser, targets = Adam(model.network), np.repeat(np.float32([0, 1]), _WINDOWS_PER_CLASS)
     for number in range(_ROUNDS):
