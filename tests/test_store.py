@@ -13,7 +13,6 @@ from tillbook.jobs import store, store_sql, three_layers, three_layers_sql
 from tillbook.plans.merges import tracked_customers
 from tillbook.plans.monthly_refresh import MonthlyRevenueTable
 from tillbook.schema import CUSTOMERS, LOYALTY_TIER, ORDERS
-from tillbook.sources import folders
 from tillbook.sources.inputs import read_shop, read_table
 from tillbook.sources.patched import PatchedTable
 from tillbook.sources.store import Store

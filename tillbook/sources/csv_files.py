@@ -79,7 +79,8 @@ def text_lines(lines: DataFrame, spec: TableSpec, null_tokens: Sequence[str] = N
     """
     rows, text_of = _with_texts(lines, spec, null_tokens)
     omitted = {field: F.get("indexes", n) < 0 for n, field in enumerate(spec.fields) if field.default is not None}
-    text_of |= {field: F.when(absent, str(field.default)).otherwise(text_of[field]) for field, absent in omitted.items()}
+    for field, is_absent in omitted.items():
+        text_of[field] = F.when(is_absent, str(field.default)).otherwise(text_of[field])
     values = [text.alias(field.name) for field, text in text_of.items()]
     return rows.select("line_id", "file_name", "line", "fault", any_of(omitted.values()).alias("defaulted"), *values)
 
