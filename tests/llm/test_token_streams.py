@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, in_corpus_order, prose
 from tests.support import tuples
 from tillbook.llm import tokenizing
-from tillbook.llm.packing import pack_sequences, piece_checksums
+from tillbook.llm.packing import pack_sequences, sequence_pieces
 from tillbook.llm.range_coder import MAX_VOCABULARY, CorruptBlock, decode_block, encode_block
 from tillbook.llm.token_files import read_token_files, write_token_files
 from tillbook.llm.tokenizing import Encoder, tokenizer_file
@@ -57,7 +57,7 @@ def test_packing_equals_cutting_one_long_list(spark, as_if_large, length):
             start += len(part)
 
     sequences = pack_sequences(table, encoder(), length, pad_id=258)
-    assert tuples(piece_checksums(sequences)) == in_any_order(pieces)
+    assert tuples(sequence_pieces(sequences).drop("ids")) == in_any_order(pieces)
     packed = b"".join(row.ids for row in sorted(sequences.select("sequence_id", "ids").collect()))
     assert packed == as_bytes(stream + [258] * (-len(stream) % length))
 

@@ -14,7 +14,7 @@ from tillbook.llm.documents import in_fold, read_corpus_table
 from tillbook.llm.language_model import score_documents, train_language_model
 from tillbook.llm.licenses import LICENSE_NAMES, scan_licenses
 from tillbook.llm.line_dedup import remove_repeated_lines
-from tillbook.llm.packing import pack_sequences, piece_checksums
+from tillbook.llm.packing import pack_sequences, sequence_pieces
 from tillbook.llm.quality import MINIMAL_POLICY, apply_policy, quality_ledger
 from tillbook.llm.simhash import near_duplicate_groups
 from tillbook.llm.tasks import stored
@@ -86,7 +86,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 4,096 tokens, and list where each piece of a document lies."""
-    return piece_checksums(pack_sequences(read_corpus_table(spark, data_dir), packing_encoder()))
+    return sequence_pieces(pack_sequences(read_corpus_table(spark, data_dir), packing_encoder())).drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,15 +51,15 @@ def pack_sequences(documents: DataFrame, encoder: Encoder, length: int = 4096, p
     return fragments(whole=True).drop("offset").unionByName(_stitched(fragments(whole=False), length, pad_id))
 
 
-def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """The boundary records as rows, each with the CRC-32 of the ids that its sequence really holds there."""
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """The boundary records as rows, each with the `ids` that its sequence holds there and their CRC-32."""
 
-    def described(piece: Column) -> Column:
-        ids = F.substring("ids", piece["offset"] * ID_BYTES + 1, piece["length"] * ID_BYTES)
-        return piece.withField("ids_crc32", F.crc32(ids))
+    def with_ids(piece: Column) -> Column:
+        return piece.withField("ids", F.substring("ids", piece["offset"] * ID_BYTES + 1, piece["length"] * ID_BYTES))
 
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", described)))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, whole: bool) -> Iterator[Columns]:
