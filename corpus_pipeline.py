@@ -15,7 +15,7 @@ from tillbook.llm.decontamination import drop_contaminated
 from tillbook.llm.documents import read_corpus_table
 from tillbook.llm.jobs import packing_encoder, toxicity_model
 from tillbook.llm.line_dedup import remove_repeated_lines
-from tillbook.llm.packing import pack_sequences, piece_checksums
+from tillbook.llm.packing import pack_sequences, sequence_pieces
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.tasks import stored
 from tillbook.llm.toxicity import drop_toxic
@@ -52,8 +52,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4,096 tokens, and list the pieces. A null text is just the end id."""
-    return piece_checksums(pack_sequences(docs, packing_encoder()))
+    """Pack every row into sequences of 4,096 tokens, as pieces with their ids. A null text is just the end id."""
+    return sequence_pieces(pack_sequences(docs, packing_encoder()))
 
 
 STAGES = [
