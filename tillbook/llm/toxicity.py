@@ -47,7 +47,7 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: `doc_id`, `score` from 0 to 1, `worst_word` and `n_windows`. No shuffle.
 
-    The score is that of the most toxic window, which starts at word `worst_word`; the first wins a tie.
+    The score follows the most toxic window, which starts at word `worst_word`; the first wins a tie.
 
     A null, empty or wordless text has no windows and scores 0, and a long one is read to its end. Null ids and
     repeated rows pass through, other columns are ignored, and no rows give no rows.

@@ -20,26 +20,25 @@ WINDOW, STRIDE = 48, 36
 
 # A word's n-grams are its beginnings of these lengths in bytes, and all its later stretches of one length.
 _SHORTEST_PREFIX, _LONGEST_PREFIX, _INNER_GRAM = 3, 7, 5
-_FEATURE_BITS, _EMBEDDING_BITS = 21, 16
-_EMBEDDING, _HIDDEN = 6, 12
+_EMBEDDING_ROWS, _EMBEDDING, _HIDDEN = 1 << 16, 6, 12
 _CHANNELS = 2 * _EMBEDDING + 3
 _WINDOWS_PER_PASS = 256
 _FOLDS, _PSEUDO_COUNT = 8, 3
 _ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_CLASS = 3, 100, 24
-_RATE, _EMBEDDING_RATE, _CROPPED_SHARE = 0.02, 1.0, 0.25
+_RATE, _EMBEDDING_RATE = 0.02, 1.0
+_CROPPED_SHARE, _HIDDEN_WORD_SHARE = 0.25, 0.3
 # The share of harmless windows that are taken to carry a toxic label, so that those are not learned by heart.
 _LABEL_NOISE = 0.08
 
 
 class Passages:
-    """Texts as overlapping windows of word numbers, and the hashed features of each distinct word."""
+    """Texts as overlapping windows of word numbers, and each distinct word as numbers of hashed `features`."""
 
     def __init__(self, texts: Sequence[bytes]):
         words = split_words(texts, NON_ALPHANUMERIC, lower=True)
         hashes = words.hashes()
         examples, self.sequence = distinct(hashes)
         self.word_counts = words.counts
-        self.word_features = _feature_numbers(hashes[examples])
 
         starts, lengths = words.starts[examples], words.lengths[examples]
         prefixes = lengths.clip(_SHORTEST_PREFIX, _LONGEST_PREFIX) - _SHORTEST_PREFIX + 1
@@ -48,7 +47,10 @@ class Passages:
         word, offset = owners(self.gram_counts), ranges(1 - prefixes, self.gram_counts)
         size = np.where(offset > 0, _INNER_GRAM, np.minimum(lengths, _LONGEST_PREFIX)[word] + offset)
         grams = words.packed(starts[word] + np.maximum(offset, 0), size)
-        self.gram_features = _feature_numbers(mixed(grams << 1 | (offset > 0)))
+        all_features = np.concatenate([hashes[examples], mixed(grams << 1 | (offset > 0))])
+        one_each, numbers = distinct(all_features)
+        self.features = all_features[one_each]
+        self.word_features, self.gram_features = np.split(numbers, [len(examples)])
 
         self.window_counts = np.minimum(words.counts, 1 - (-np.maximum(words.counts - WINDOW, 0) // STRIDE))
         self.window_text = owners(self.window_counts)
@@ -61,13 +63,15 @@ class Passages:
         places = self.window_starts[numbers] + np.arange(WINDOW)[:, None]
         return self.sequence.take(places, mode="clip"), places < self._text_ends[numbers]
 
-    def grams(self, words: np.ndarray) -> np.ndarray:
-        return self.gram_features[ranges(self.gram_starts[words], self.gram_counts[words])]
+    def embedding_rows(self, words: np.ndarray) -> list[np.ndarray]:
+        """The rows of these words, and those of all their n-grams."""
+        grams = self.gram_features[ranges(self.gram_starts[words], self.gram_counts[words])]
+        return [self.features.view(np.int64)[own] & (_EMBEDDING_ROWS - 1) for own in (self.word_features[words], grams)]
 
-    def evidence(self, table: np.ndarray) -> np.ndarray:
+    def evidence(self, of_features: np.ndarray) -> np.ndarray:
         """Per distinct word, its own evidence and that of its most telling n-gram."""
-        of_grams = np.maximum.reduceat(table[self.gram_features], self.gram_starts)
-        return np.column_stack([table[self.word_features], of_grams])
+        of_grams = np.maximum.reduceat(of_features[self.gram_features], self.gram_starts)
+        return np.column_stack([of_features[self.word_features], of_grams])
 
     def worst_windows(self, values: np.ndarray) -> np.ndarray:
         """For each text that has words, its first window with the highest value."""
@@ -77,19 +81,25 @@ class Passages:
 
 @dataclass
 class ToxicityModel:
-    """A few megabytes, whatever it was trained on. `embeddings` is indexed by word or n-gram, channel and row."""
+    """The sorted features that have `evidence`, `embeddings` by word or n-gram, channel and row, and the network."""
 
+    features: np.ndarray
     evidence: np.ndarray
     embeddings: np.ndarray
     network: Parameters
 
     def score(self, texts: Sequence[bytes]) -> dict[str, np.ndarray]:
-        """Per text: `score`, that of its most toxic window, the window's first word `worst_word`, and `n_windows`."""
+        """Per text: `score`, the first word of its most toxic window as `worst_word`, and `n_windows`.
+
+        That window's odds are divided by the square root of their number, as each is a chance of a false alarm.
+        """
         passages = Passages(texts)
-        logits = self.window_logits(passages, passages.evidence(self.evidence)[None], np.zeros(len(texts), np.int64))
+        place = np.searchsorted(self.features, passages.features).clip(max=len(self.features) - 1)
+        evidence = passages.evidence(self.evidence[place] * (self.features[place] == passages.features))
+        logits = self.window_logits(passages, evidence[None], np.zeros(len(texts), np.int64))
         worst, has_words = passages.worst_windows(logits), passages.window_counts > 0
         scores, worst_words = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        scores[has_words] = sigmoid(logits[worst].astype(np.float64))
+        scores[has_words] = sigmoid(logits[worst] - 0.5 * np.log(passages.window_counts[has_words]))
         worst_words[has_words] = passages.window_offsets[worst]
         return {"score": scores, "worst_word": worst_words, "n_windows": passages.window_counts}
 
@@ -106,9 +116,9 @@ class ToxicityModel:
 
     def embedded(self, passages: Passages, words: np.ndarray) -> np.ndarray:
         """Per word, its embedding and the mean of its n-grams' embeddings."""
-        counts, rows = passages.gram_counts[words], _embedding_rows(passages.grams(words))
-        sums = np.add.reduceat(self.embeddings[1].take(rows, axis=1), bounds_of(counts)[:-1], axis=1)
-        own = self.embeddings[0].take(_embedding_rows(passages.word_features[words]), axis=1)
+        counts, (word_rows, gram_rows) = passages.gram_counts[words], passages.embedding_rows(words)
+        sums = np.add.reduceat(self.embeddings[1].take(gram_rows, axis=1), bounds_of(counts)[:-1], axis=1)
+        own = self.embeddings[0].take(word_rows, axis=1)
         return np.vstack([own, sums / counts.astype(np.float32)]).T.copy()
 
 
@@ -122,8 +132,9 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray, seed: int = 0) -> ToxicityMod
     random = np.random.default_rng(seed)
     passages, folds = Passages(texts), np.arange(len(texts)) % _FOLDS
     model = ToxicityModel(
-        np.zeros(1 << _FEATURE_BITS, np.float32),
-        np.zeros((2, _EMBEDDING, 1 << _EMBEDDING_BITS), np.float32),
+        np.zeros(1, np.uint64),
+        np.zeros(1, np.float32),
+        np.zeros((2, _EMBEDDING, _EMBEDDING_ROWS), np.float32),
         initial_parameters(_CHANNELS, _HIDDEN, random),
     )
     labels = toxic[passages.window_counts > 0]
@@ -132,36 +143,37 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray, seed: int = 0) -> ToxicityMod
         return model
 
     counts = _context_counts(passages, toxic, folds)
-    model.evidence = _evidence_table(passages, counts.sum(axis=0))
-    evidence = np.array([passages.evidence(_evidence_table(passages, counts.sum(axis=0) - own)) for own in counts])
+    overall, order = _feature_evidence(passages, counts.sum(axis=0)), np.argsort(passages.features)
+    if len(telling := order[overall[order] > 0]):
+        model.features, model.evidence = passages.features[telling], overall[telling]
+    evidence = np.array([passages.evidence(_feature_evidence(passages, counts.sum(axis=0) - own)) for own in counts])
     suspicion = evidence.max(axis=2)[np.repeat(folds, passages.word_counts), passages.sequence]
     ratings = np.maximum.reduceat(suspicion, passages.window_starts)
 
-    optimiser, targets = Adam(model.network), np.repeat(np.float32([0, 1]), _WINDOWS_PER_CLASS)
+    optimiser = Adam(model.network)
     for number in range(_ROUNDS):
         worst = passages.worst_windows(model.window_logits(passages, evidence, folds) if number else ratings)
         for _ in range(_STEPS_PER_ROUND):
             batch = np.concatenate([random.choice(worst[labels == label], _WINDOWS_PER_CLASS) for label in (0, 1)])
-            words, present = passages.windows(batch)
+            (words, present), text = passages.windows(batch), passages.window_text[batch]
             vectors = model.embedded(passages, words.ravel()).reshape(*words.shape, -1)
-            inputs = _channels(vectors, evidence, folds[passages.window_text[batch]], words)
-            present = _cropped(present, inputs, random)
-            forward = ForwardPass(model.network, inputs, present, keep_gates=True)
-            belief = sigmoid(forward.logits)
-            truth = targets * belief / (belief + _LABEL_NOISE * (1 - belief))
-            gradients, of_inputs = forward.gradients((belief - truth) / len(batch))
+            inputs = _channels(vectors, evidence, folds[text], words)
+            present, visible = _cropped(present, inputs, random), _visible_channels(len(batch), random)
+
+            forward = ForwardPass(model.network, inputs * visible, present, keep_gates=True)
+            gradients, of_inputs = forward.gradients(_loss_gradient(forward.logits, toxic[text]))
             cooling = 1 - optimiser.steps / (_ROUNDS * _STEPS_PER_ROUND)
             optimiser.descend(gradients, _RATE * cooling)
-            _move_embeddings(model, passages, words[present], -_EMBEDDING_RATE * cooling * of_inputs[present].T)
+            moves = -_EMBEDDING_RATE * cooling * (of_inputs * visible)[present].T
+            _move_embeddings(model, passages, words[present], moves)
     return model
 
 
-def _feature_numbers(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - _FEATURE_BITS)).astype(np.int32)
-
-
-def _embedding_rows(features: np.ndarray) -> np.ndarray:
-    return features & ((1 << _EMBEDDING_BITS) - 1)
+def _loss_gradient(logits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Of the mean cross-entropy, allowing for harmless windows under a toxic label."""
+    belief = sigmoid(logits)
+    truth = toxic * belief / (belief + _LABEL_NOISE * (1 - belief))
+    return (belief - truth) / len(logits)
 
 
 def _channels(vectors: np.ndarray, evidence: np.ndarray, folds: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -176,6 +188,13 @@ def _cropped(present: np.ndarray, inputs: np.ndarray, random: np.random.Generato
     return present & (np.abs(np.arange(WINDOW)[:, None] - suspect) < reach)
 
 
+def _visible_channels(windows: int, random: np.random.Generator) -> np.ndarray:
+    """Hide the words' own channels in some windows, so that characters suffice where a word is new."""
+    visible = np.ones((windows, _CHANNELS), np.float32)
+    visible[:, [*range(_EMBEDDING), 2 * _EMBEDDING]] = random.random((windows, 1)) >= _HIDDEN_WORD_SHARE
+    return visible
+
+
 def _context_counts(passages: Passages, toxic: np.ndarray, folds: np.ndarray) -> np.ndarray:
     """By fold, label and word, in how many different surroundings it stands; so copied text counts once."""
     sequence = passages.sequence.view(np.uint64)
@@ -185,20 +204,20 @@ def _context_counts(passages: Passages, toxic: np.ndarray, folds: np.ndarray) ->
     return counts.astype(np.int32).reshape(_FOLDS, 2, words)
 
 
-def _evidence_table(passages: Passages, counts: np.ndarray) -> np.ndarray:
+def _feature_evidence(passages: Passages, counts: np.ndarray) -> np.ndarray:
     """Per feature, the log of how many times commoner it is in toxic text than in clean text, if it is."""
     totals = np.maximum(counts.sum(axis=1), 1)
     smoothed = []
-    for word_counts in counts * (totals.min() / totals)[:, None]:
-        table = np.bincount(passages.gram_features, np.repeat(word_counts, passages.gram_counts), 1 << _FEATURE_BITS)
-        np.add.at(table, passages.word_features, word_counts)
-        smoothed.append(table.astype(np.float32) + _PSEUDO_COUNT)
+    for of_words in counts * (totals.min() / totals)[:, None]:
+        sums = np.bincount(passages.gram_features, np.repeat(of_words, passages.gram_counts), len(passages.features))
+        sums[passages.word_features] = of_words
+        smoothed.append(sums.astype(np.float32) + _PSEUDO_COUNT)
     return np.log(np.maximum(smoothed[1] / smoothed[0], 1))
 
 
 def _move_embeddings(model: ToxicityModel, passages: Passages, words: np.ndarray, moves: np.ndarray) -> None:
     counts = passages.gram_counts[words]
-    word_rows, gram_rows = _embedding_rows(passages.word_features[words]), _embedding_rows(passages.grams(words))
+    word_rows, gram_rows = passages.embedding_rows(words)
     for channel in range(_EMBEDDING):
         np.add.at(model.embeddings[0, channel], word_rows, moves[channel])
         shares = moves[_EMBEDDING + channel] / counts.astype(np.float32)
