@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.llm.tasks import Columns, freeing_shuffles, map_partitions
 
-_SLICES = 64
+_MIN_SLICES = 64
 _SLICE_SCHEMA = "slice int, rows binary, cells binary"
 
 
@@ -22,15 +23,19 @@ def summed_tables(
     Only non-zero rows travel. They are added up slice by slice on the executors, so the caller receives one
     table's worth of data however many partitions there are.
     """
-    slices = map_partitions(rows, lambda batches: [_sliced(table_of(batches))], _SLICE_SCHEMA)
-    sums = map_partitions(slices.repartition("slice"), lambda batches: [_sliced(_added(batches, shape))], _SLICE_SCHEMA)
+    count = max(_MIN_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def in_slices(source: DataFrame, make_table: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> DataFrame:
+        return map_partitions(source, lambda batches: [_sliced(make_table(batches), count)], _SLICE_SCHEMA)
+
+    sums = in_slices(in_slices(rows, table_of).repartition("slice"), partial(_added, shape=shape))
     with freeing_shuffles(rows.sparkSession):
         return _added(sums.toArrow().to_batches(), shape)
 
 
-def _sliced(table: np.ndarray) -> Columns:
+def _sliced(table: np.ndarray, count: int) -> Columns:
     used = np.flatnonzero(table.any(axis=1))
-    numbers, starts = np.unique(used * _SLICES // len(table), return_index=True)
+    numbers, starts = np.unique(used * count // len(table), return_index=True)
     parts = np.split(used, starts)[1:]
     return {
         "slice": numbers,
