@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.narration.hosted_model import ANSWER_SCHEMA, Model, ask_model
+from tillbook.narration.hosted_model import ANSWER_SCHEMA, URL_SETTING, Model, ask_model
 from tillbook.narration.replies import is_usable
+from tillbook.operators.joins import stacked
 from tillbook.sources import folders
 from tillbook.sources.versioned import BatchLog
 
@@ -18,23 +19,30 @@ PROMPTS_PER_TASK = 512
 
 
 def answers_to(
-    prompts: DataFrame, model: Model, folder: str, tasks: int = 4, prompts_per_task: int = PROMPTS_PER_TASK
+    prompts: DataFrame, model: Model | None, folder: str, tasks: int = 4, prompts_per_task: int = PROMPTS_PER_TASK
 ) -> DataFrame:
     """The answer to each row's `instruction` and `prompt`, under the row's other columns, which must identify it.
 
     The model is asked only where the folder's log has no usable answer to the very same prompt. New answers are
     logged chunk by chunk, so a stop loses at most `tasks` x `prompts_per_task` of them, and a lost executor
-    only its own task's.
+    only its own task's. Without a model, the open questions are errors and nothing is logged.
     """
     spark = prompts.sparkSession
     prompts = folders.spooled(prompts.withColumn("prompt_hash", F.xxhash64("instruction", "prompt")))
     questions = prompts.drop("instruction", "prompt")
     log = BatchLog(spark, folder, StructType(questions.schema.fields + ANSWER_SCHEMA.fields))
 
+    def logged() -> DataFrame:
+        return log.latest(questions.columns).join(questions, questions.columns, "left_semi").drop("prompt_hash")
+
     pending = prompts.join(log.read().where(is_usable()), questions.columns, "left_anti")
+    if model is None:
+        failure = {"status": F.lit("error"), "message": F.lit(f"no model endpoint is configured; set {URL_SETTING}")}
+        unasked = pending.drop("instruction", "prompt", "prompt_hash").withColumns(failure)
+        return stacked([logged().where(is_usable()), unasked])
     if chunks := math.ceil(pending.count() / (tasks * prompts_per_task)):
         dealt = pending.withColumn("chunk", F.pmod(F.xxhash64(*questions.columns), chunks)).repartition("chunk")
         dealt = folders.publish(dealt, f"{folders.scratch_folder(spark)}/prompts", partition_by="chunk")
         for chunk, batch_id in zip(range(chunks), itertools.count(log.next_batch_id())):
             log.write(ask_model(dealt.where(F.col("chunk") == chunk).drop("chunk"), model, tasks), batch_id)
-    return log.latest(questions.columns).join(questions, questions.columns, "left_semi").drop("prompt_hash")
+    return logged()

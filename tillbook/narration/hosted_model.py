@@ -45,7 +45,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class ChatModel:
     """A model behind a chat-completions HTTP endpoint. Temperature 0 keeps a factual text repeatable."""
 
-    url: str | None
+    url: str
     name: str | None
     temperature: float = 0.0
     max_tokens: int = 1500
@@ -54,12 +54,12 @@ class ChatModel:
     first_pause_seconds: float = 1.0
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> ChatModel:
-        return cls(spark.conf.get(URL_SETTING, None), spark.conf.get(NAME_SETTING, None))
+    def from_settings(cls, spark: SparkSession) -> ChatModel | None:
+        """The session's model, if it names an endpoint."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(url, spark.conf.get(NAME_SETTING, None)) if url else None
 
     def __call__(self, instruction: str, prompt: str) -> tuple[str | None, int | None]:
-        if not self.url:
-            raise ValueError(f"no model endpoint is configured; set {URL_SETTING}")
         messages = [{"role": "system", "content": instruction}, {"role": "user", "content": prompt}]
         reply = self._post(
             {"model": self.name, "messages": messages, "temperature": self.temperature, "max_tokens": self.max_tokens}
