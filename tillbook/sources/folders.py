@@ -65,6 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillbook-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -73,10 +74,15 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts as long as the Spark application."""
     folder = f"{shared_folder(spark)}/tillbook-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    _remove_at_exit(spark, folder)
+    return folder
+
+
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Only for a folder that this application has just made, under a name that is new."""
     file_system, resolved = _resolve(spark, folder)
-    file_system.mkdirs(resolved)
     file_system.deleteOnExit(resolved)
-    return folder
 
 
 def output_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
