@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once
 from tillbook.llm.arrays import distinct, is_run_start, list_array, mixed, owners, ranges, run_sums
+from tillbook.llm.bloom import bloom_filter, passing
 from tillbook.llm.documents import KEY, corpus_order, doc_id, joined_to_documents, text_bytes, version
 from tillbook.llm.table_sums import summed_tables
 from tillbook.llm.tasks import Columns, map_partitions, map_texts, stored, text_chunks
@@ -106,11 +107,17 @@ def _commonness(texts: DataFrame, counters: int) -> np.ndarray:
     return np.minimum(5 * np.log2(np.maximum(totals, 1)), 255).astype(np.uint8)
 
 
+def _lines(chunk: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """All lines of a chunk, each with the number of its text and its number in that."""
+    texts = chunk["text"].to_pylist()
+    counts = np.array([text.count(b"\n") + 1 for text in texts])
+    return b"\n".join(texts).split(b"\n"), owners(counts), ranges(0, counts)
+
+
 def _token_sets(chunk: pa.RecordBatch, commonness: np.ndarray, similarity: Fraction) -> Columns:
     """Per line with tokens: a digest, a 128-bit parity bitmap, and the prefix less tokens that occur only here."""
-    texts = chunk["text"].to_pylist()
-    line_counts = np.array([text.count(b"\n") + 1 for text in texts])
-    words = split_words(b"\n".join(texts).split(b"\n"), NON_ALPHANUMERIC, lower=True)
+    lines, text, number = _lines(chunk)
+    words = split_words(lines, NON_ALPHANUMERIC, lower=True)
     hashes = words.hashes()
     examples, which = distinct(hashes)
 
@@ -129,8 +136,8 @@ def _token_sets(chunk: pa.RecordBatch, commonness: np.ndarray, similarity: Fract
     indexed = np.maximum(size - _at_least(size, similarity) + 1 - unshared, 0)
     bit, is_high = np.uint64(1) << (tokens >> 48 & 63), tokens >> 54 & 1
     return {
-        **{name: chunk[name].take(owners(line_counts)[line]) for name in KEY},
-        "line": ranges(0, line_counts)[line],
+        **{name: chunk[name].take(text[line]) for name in KEY},
+        "line": number[line],
         "digest": run_sums(mixed(tokens), bounds).view(np.int64),
         "size": size,
         "low_bits": np.bitwise_xor.reduceat(bit * (1 - is_high), starts).view(np.int64),
@@ -202,7 +209,7 @@ def _scan_neighbours(batches: Iterator[pa.RecordBatch], similarity: Fraction, ne
         largest = np.minimum(size * similarity.denominator // similarity.numerator, 0xFFFFFFFF)
         behind = at - np.searchsorted(keys, token_list + _at_least(size, similarity))
         ahead = np.searchsorted(keys, token_list + largest, side="right") - 1 - at
-        is_cut = (np.maximum(behind, ahead) > neighbours) | (token_list == token_list[0]) | (token_list == token_list[-1])
+        is_cut = (np.maximum(behind, ahead) > neighbours) | np.isin(token_list, token_list[[0, -1]])
 
         found, best = np.zeros(len(at), np.int64), np.full(len(at), np.iinfo(np.int64).max)
         filtered_on = np.column_stack([postings[name] for name in ("size", "position", "low_bits", "high_bits")])
@@ -234,14 +241,7 @@ def _verified(candidates: DataFrame, documents: DataFrame, sets: DataFrame, simi
     if pairs.isEmpty():
         return pairs.select("line_id")
     involved = pairs.select(F.explode(F.array("line_id", "earlier_id")).alias("line_id"))
-    places = sets.join(involved.distinct(), "line_id", "left_semi").groupBy(*KEY)
-    wanted = stored(places.agg(F.collect_list(F.struct("line_id", "line")).alias("wanted")))
-
-    def picked(lines: Column) -> Column:
-        return F.transform("wanted", lambda w: F.struct(w["line_id"].alias("line_id"), lines[w["line"]].alias("text")))
-
-    sources = joined_to_documents(documents.select("doc_id", "text"), wanted, "inner")
-    lines = stored(sources.select(F.inline(_on_lines(picked))).withColumn("text", F.col("text").cast("binary")))
+    lines = _line_texts(documents, sets.join(involved.distinct(), "line_id", "left_semi"))
     both = pairs.join(lines, "line_id").join(lines.toDF("earlier_id", "earlier_text"), "earlier_id")
 
     def similar(chunk: pa.RecordBatch) -> Columns:
@@ -254,3 +254,19 @@ def _verified(candidates: DataFrame, documents: DataFrame, sets: DataFrame, simi
         return {"line_id": chunk["line_id"].filter(total - union >= _at_least(union, similarity))}
 
     return stored(map_texts(both, similar, "line_id long").distinct())
+
+
+def _line_texts(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """The `text` of each `line_id`. A Bloom filter in the scan keeps nearly all other lines out of the shuffle."""
+    wanted = stored(sets.select("version", "line", "line_id"))
+    key = F.col("version").bitwiseXOR(F.col("line").cast("long"))
+    shared = documents.sparkSession.sparkContext.broadcast(bloom_filter(wanted, key))
+
+    def likely_lines(chunk: pa.RecordBatch) -> Columns:
+        lines, text, number = _lines(chunk)
+        versions = chunk["version"].to_numpy()[text]
+        likely = passing((versions ^ number).view(np.uint64), shared.value)
+        return {"version": versions[likely], "line": number[likely], "text": [lines[place] for place in likely]}
+
+    found = map_texts(documents.select(version(), text_bytes()), likely_lines, "version long, line int, text binary")
+    return stored(found.distinct().join(wanted, ["version", "line"]).select("line_id", "text"))
