@@ -14,7 +14,7 @@ import numpy as np
 
 from tillbook.llm.arrays import bounds_of, combined, distinct, mixed, owners, ranges
 from tillbook.llm.recurrent import Adam, ForwardPass, Parameters, initial_parameters, sigmoid
-from tillbook.llm.words import NON_ALPHANUMERIC, split_words
+from tillbook.llm.words import NON_ALPHANUMERIC, Words, split_words
 
 WINDOW, STRIDE = 48, 36
 
@@ -40,16 +40,9 @@ class Passages:
         examples, self.sequence = distinct(hashes)
         self.word_counts = words.counts
 
-        starts, lengths = words.starts[examples], words.lengths[examples]
-        prefixes = lengths.clip(_SHORTEST_PREFIX, _LONGEST_PREFIX) - _SHORTEST_PREFIX + 1
-        self.gram_counts = prefixes + np.maximum(lengths - _INNER_GRAM, 0)
+        grams, self.gram_counts = _character_grams(words, examples)
         self.gram_starts = bounds_of(self.gram_counts)[:-1]
-        word, offset = owners(self.gram_counts), ranges(1 - prefixes, self.gram_counts)
-        size = np.where(offset > 0, _INNER_GRAM, np.minimum(lengths, _LONGEST_PREFIX)[word] + offset)
-        grams = words.packed(starts[word] + np.maximum(offset, 0), size)
-        all_features = np.concatenate([hashes[examples], mixed(grams << 1 | (offset > 0))])
-        one_each, numbers = distinct(all_features)
-        self.features = all_features[one_each]
+        self.features, numbers = np.unique(np.concatenate([hashes[examples], grams]), return_inverse=True)
         self.word_features, self.gram_features = np.split(numbers, [len(examples)])
 
         self.window_counts = np.minimum(words.counts, 1 - (-np.maximum(words.counts - WINDOW, 0) // STRIDE))
@@ -143,8 +136,8 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray, seed: int = 0) -> ToxicityMod
         return model
 
     counts = _context_counts(passages, toxic, folds)
-    overall, order = _feature_evidence(passages, counts.sum(axis=0)), np.argsort(passages.features)
-    if len(telling := order[overall[order] > 0]):
+    overall = _feature_evidence(passages, counts.sum(axis=0))
+    if len(telling := np.flatnonzero(overall)):
         model.features, model.evidence = passages.features[telling], overall[telling]
     evidence = np.array([passages.evidence(_feature_evidence(passages, counts.sum(axis=0) - own)) for own in counts])
     suspicion = evidence.max(axis=2)[np.repeat(folds, passages.word_counts), passages.sequence]
@@ -176,6 +169,16 @@ def _loss_gradient(logits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return (belief - truth) / len(logits)
 
 
+def _character_grams(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of these words, end to end, and how many each word has."""
+    starts, lengths = words.starts[numbers], words.lengths[numbers]
+    prefixes = lengths.clip(_SHORTEST_PREFIX, _LONGEST_PREFIX) - _SHORTEST_PREFIX + 1
+    counts = prefixes + np.maximum(lengths - _INNER_GRAM, 0)
+    offset = ranges(1 - prefixes, counts)
+    size = np.where(offset > 0, _INNER_GRAM, np.repeat(np.minimum(lengths, _LONGEST_PREFIX), counts) + offset)
+    return mixed(words.packed(np.repeat(starts, counts) + np.maximum(offset, 0), size) << 1 | (offset > 0)), counts
+
+
 def _channels(vectors: np.ndarray, evidence: np.ndarray, folds: np.ndarray, words: np.ndarray) -> np.ndarray:
     own_evidence = evidence.reshape(-1, 2).take(folds * evidence.shape[1] + words, axis=0)
     return np.concatenate([vectors, own_evidence, np.ones((*words.shape, 1), np.float32)], axis=2)
@@ -198,7 +201,7 @@ def _visible_channels(windows: int, random: np.random.Generator) -> np.ndarray:
 def _context_counts(passages: Passages, toxic: np.ndarray, folds: np.ndarray) -> np.ndarray:
     """By fold, label and word, in how many different surroundings it stands; so copied text counts once."""
     sequence = passages.sequence.view(np.uint64)
-    firsts, _ = distinct(combined(np.roll(sequence, 1), sequence, np.roll(sequence, -1)))
+    _, firsts = np.unique(combined(np.roll(sequence, 1), sequence, np.roll(sequence, -1)), return_index=True)
     group, words = np.repeat(2 * folds + toxic, passages.word_counts)[firsts], len(passages.word_features)
     counts = np.bincount(group * words + passages.sequence[firsts], minlength=2 * _FOLDS * words)
     return counts.astype(np.int32).reshape(_FOLDS, 2, words)
