@@ -53,6 +53,12 @@ def test_names_match_as_whole_words_and_each_time(spark):
     assert [[span.word for span in row.spans] for row in rows] == [[], [], [0, 2], [200_000]]
 
 
+def test_one_licence_is_not_taken_for_a_misspelling_of_another(spark):
+    texts = ["under the MPL license", "under the BSD license", "Licensed under CC BY-NC 4.0", "under CC BY-SA 4.0"]
+    rows = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.labels for row in rows] == [[], [], ["cc-by-nc"], ["cc-by-sa"]]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_rows_without_notices(spark, rows):
     expected = [(doc_id, len(alphanumeric_words(text)), [], [], 0.0) for doc_id, text in rows]

@@ -50,7 +50,7 @@ LICENSE_NAMES = (
 # Customary short notices, and telling phrases of the licence texts.
 NOTICES = (
     *LICENSE_NAMES,
-    Notice("mit", "under the mit license", 2),
+    Notice("mit", "under the mit license", 1),
     Notice("mit", "spdx license identifier mit", 1),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("apache", "under the apache license", 2),
