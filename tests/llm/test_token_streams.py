@@ -25,6 +25,11 @@ def encoder(name=WORD_LEVEL):
     return Encoder(tokenizer_file(name), 2)
 
 
+@pytest.fixture(scope="module")
+def word_level():
+    return encoder(), Tokenizer.from_file(tokenizer_file(WORD_LEVEL))
+
+
 def library_ids(texts, name=WORD_LEVEL):
     encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch([t or "" for t in texts], False, False)
     return [[*encoding.ids, 2] for encoding in encodings]
@@ -42,6 +47,24 @@ def test_ids_are_the_librarys_also_when_the_cache_overflows(monkeypatch, name):
     assert [own.encode([text.encode()])[0].tolist() for text in texts] == library_ids(texts, name)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.sampled_from("aZ's.,! \n") | st.characters(max_codepoint=0x3FF), max_size=20), max_size=4))
+def test_any_text_gets_the_librarys_ids(word_level, texts):
+    own, library = word_level
+    expected = [[*library.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    ids, lengths = own.encode([text.encode() for text in texts])
+    assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
+@pytest.mark.parametrize("token", ["new york", "ork"])
+def test_added_tokens_are_found_across_and_inside_words(tmp_path, token):
+    library = Tokenizer.from_file(tokenizer_file(WORD_LEVEL))
+    library.add_tokens([token])
+    library.save(str(tmp_path / "extended.json"))
+    ids, _ = Encoder(str(tmp_path / "extended.json"), 2).encode([b"in new york."])
+    assert library.token_to_id(token) in ids
+
+
 @pytest.mark.parametrize("length", [64, 4096])
 def test_packing_equals_cutting_one_long_list(spark, as_if_large, length):
     table = documents(spark, ROWS)

@@ -24,7 +24,7 @@ RUN_SCHEMA = "shard int, shard_offset long, n_tokens long, doc_ids array<long>,
 
 _CACHE_BITS = 22
 _CACHED_IDS = 1 << 24
-_LATIN = range(0x250)
+_LATIN, _STOPS = range(0x250), ".,;:!?"
 _PROBE = "  It's\tCafé au\nlait, 42 times!\r\n( see\v~\fabove ) "
 
 
@@ -72,6 +72,10 @@ class Encoder:
 
     @cached_property
     def _cache(self) -> _WordCache | None:
+        """None unless words encode independently. An added token could span words, or hide in a plain one."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if any(len(token.split()) != 1 or token.strip(_STOPS).isalpha() for token in added):
+            return None
         whole, _ = self._encode_each([_PROBE.encode()])
         by_word, _ = self._encode_each(_PROBE.encode().split())
         return _WordCache(self._encode_words, self._id_type) if np.array_equal(whole, by_word) else None
@@ -107,7 +111,7 @@ class Encoder:
 
         alone = {char: "".join(pieces(char)) for char in map(chr, _LATIN) if char.isalpha()}
         letters = {char: seen for char, seen in alone.items() if pieces(f"a{char}{char}a") == [f"a{seen}{seen}a"]}
-        stops = [stop for stop in ".,;:!?" if pieces(f"a{stop}") == ["a", *pieces(stop)]]
+        stops = [stop for stop in _STOPS if pieces(f"a{stop}") == ["a", *pieces(stop)]]
         return letters, {stop: self._tokenizer.encode(stop, add_special_tokens=False).ids for stop in stops}
 
     def _flattened(self, ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
