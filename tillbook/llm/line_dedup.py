@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from fractions import Fraction
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,6 @@ _SET_SCHEMA = (
 )
 _SET_COLUMNS = ("digest", "size", "low_bits", "high_bits", "unshared", "prefix")
 _POSTING_SCHEMA = "token int, size int, line_id long, position int, low_bits long, high_bits long"
-_POSTING_ORDER = ("token", "size", "line_id")
 _BATCHES_PER_SCAN = 16
 
 
@@ -64,8 +63,9 @@ def remove_repeated_lines(
     kept = stored(unmatched.groupBy(*KEY).agg(F.collect_list("line").alias("kept")))
 
     def remaining(lines: Column) -> Column:
-        tokenless = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(ALPHANUMERIC_WORD), at)))
-        places = F.sort_array(F.concat(F.coalesce("kept", F.array()), tokenless))
+        firsts = F.coalesce("kept", F.array())
+        others = F.array_except(F.transform(lines, lambda _, at: at), firsts)
+        places = F.sort_array(F.concat(firsts, F.filter(others, lambda at: ~lines[at].rlike(ALPHANUMERIC_WORD))))
         return F.struct(F.size(lines).alias("before"), F.transform(places, lambda at: lines[at]).alias("after"))
 
     rows = joined_to_documents(documents, kept, "left").select("document", evaluated_once(lines=_on_lines(remaining)))
@@ -109,9 +109,9 @@ def _commonness(texts: DataFrame, counters: int) -> np.ndarray:
 
 def _lines(chunk: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """All lines of a chunk, each with the number of its text and its number in that."""
-    texts = chunk["text"].to_pylist()
-    counts = np.array([text.count(b"\n") + 1 for text in texts])
-    return b"\n".join(texts).split(b"\n"), owners(counts), ranges(0, counts)
+    texts = [text.split(b"\n") for text in chunk["text"].to_pylist()]
+    counts = np.fromiter(map(len, texts), np.int64)
+    return list(chain.from_iterable(texts)), owners(counts), ranges(0, counts)
 
 
 def _token_sets(chunk: pa.RecordBatch, commonness: np.ndarray, similarity: Fraction) -> Columns:
@@ -171,10 +171,12 @@ def _matched_lines(documents: DataFrame, sets: DataFrame, similarity: Fraction,
     """The `line_id` of every set that is similar to an earlier one."""
     entries = sets.select("*", F.posexplode("prefix").alias("rank", "token"))
     position = (F.col("unshared") + F.col("rank")).alias("position")
-    postings = entries.select(*_POSTING_ORDER, position, "low_bits", "high_bits")
+    postings = entries.select("token", "size", "line_id", position, "low_bits", "high_bits")
 
-    # Ranges, unlike hashes, spread the list of a very common token over many tasks.
-    in_order = postings.repartitionByRange(*_POSTING_ORDER).sortWithinPartitions(*_POSTING_ORDER)
+    # Ranges, unlike hashes, spread the list of a very common token over many tasks. With token and size in one
+    # number, Spark sorts by radix instead of comparing rows.
+    keyed = postings.withColumn("key", F.shiftleft(F.col("token").cast("long"), 32) + F.col("size"))
+    in_order = keyed.drop("token", "size").repartitionByRange("key", "line_id").sortWithinPartitions("key")
     scan = partial(_scan_neighbours, similarity=similarity, neighbours=neighbours)
     leads = stored(map_partitions(in_order, scan, f"{_POSTING_SCHEMA}, earlier_id long, has_more boolean"))
     settled = _verified(leads.where(F.col("earlier_id").isNotNull()), documents, sets, similarity)
@@ -200,16 +202,20 @@ def _scan_neighbours(batches: Iterator[pa.RecordBatch], similarity: Fraction, ne
     """The sorted postings that may match an earlier line: the likeliest one seen, and whether there can be more."""
     for group in batched(batches, _BATCHES_PER_SCAN):
         table = pa.Table.from_batches(group)
-        postings = {name: table[name].to_numpy().astype(np.int64) for name in table.column_names}
-        size, line_id, at = postings["size"], postings["line_id"], np.arange(len(table))
+        keys, at = table["key"].to_numpy(), np.arange(len(table))
+        age = np.empty_like(at)
+        age[np.argsort(table["line_id"].to_numpy())] = at
+        order = np.argsort(np.cumsum(is_run_start(keys)) << 32 | age)
+        postings = {name: table[name].to_numpy()[order] for name in table.column_names}
+        token, size, line_id = keys >> 32, keys & 0xFFFFFFFF, postings["line_id"]
+        postings |= {"token": token, "size": size}
 
         # The length filter leaves a stretch of each list. The first and last list may go on in another task.
-        token_list = np.cumsum(is_run_start(postings["token"])) << 32
-        keys = token_list + size
+        token_list = token << 32
         largest = np.minimum(size * similarity.denominator // similarity.numerator, 0xFFFFFFFF)
         behind = at - np.searchsorted(keys, token_list + _at_least(size, similarity))
         ahead = np.searchsorted(keys, token_list + largest, side="right") - 1 - at
-        is_cut = (np.maximum(behind, ahead) > neighbours) | np.isin(token_list, token_list[[0, -1]])
+        is_cut = (np.maximum(behind, ahead) > neighbours) | (token == token[0]) | (token == token[-1])
 
         found, best = np.zeros(len(at), np.int64), np.full(len(at), np.iinfo(np.int64).max)
         filtered_on = np.column_stack([postings[name] for name in ("size", "position", "low_bits", "high_bits")])
