@@ -50,7 +50,9 @@ class Vocabulary:
         """Every token's hash, its count or 0 if it is not in the head, and its symbol; and the tokens per text."""
         tokens, endings, lengths = _tokens(chunk, len(self.ending_symbols))
         examples, which = distinct(tokens)
-        place = np.minimum(np.searchsorted(self.tokens, tokens[examples]), len(self.tokens) - 1)
+        # Searching in ascending order keeps the head in the processor's cache.
+        order, place = np.argsort(tokens[examples]), np.empty_like(examples)
+        place[order] = np.searchsorted(self.tokens, tokens[examples[order]])
         in_head = self.tokens[place] == tokens[examples]
         own = self.own_symbols[place]
         symbols = np.where(in_head & (own >= 0), own, self.ending_symbols[endings[examples]])

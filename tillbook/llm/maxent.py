@@ -49,20 +49,20 @@ class MaxEnt:
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
         """One pass of minibatch gradient ascent on the sequences' log-likelihood."""
-        # Adding pairs of weights as complex numbers halves the cost of numpy's scattered addition.
+        # Numpy's scattered addition is fastest on long rows, and on pairs of weights taken as complex numbers.
         pairs = self.weights.view(np.complex64)
-        columns = np.arange(pairs.shape[1])
+        columns = np.arange(pairs.shape[1])[:, None]
         for _, rows, outcome, odds, total in self._predictions(symbols, lengths):
-            gradient = np.divide(odds, -total[:, None], out=odds)
-            gradient.ravel()[outcome] += 1
+            # The gradient is 1 for the true outcome less each probability: these excess odds over minus their total.
+            odds.ravel()[outcome] -= total
+            excess = odds.view(np.complex64).T.copy()
             before = self.uses.take(rows)
             np.add.at(self.uses, rows.ravel(), 1)
             after = self.uses.take(rows)
             # However often a batch repeats a feature, it moves none of its weights by more than 1.
-            steps = (1 / np.maximum(np.sqrt(after + _STEP_DAMPING), after - before)).astype(np.float32)
-            for feature_rows, step in zip(rows, steps):
-                cells = (feature_rows * len(columns))[:, None] + columns
-                np.add.at(pairs.ravel(), cells.ravel(), (gradient * step[:, None]).view(np.complex64).ravel())
+            damping = np.maximum(np.sqrt(after + _STEP_DAMPING, dtype=np.float32), after - before, dtype=np.float32)
+            for starts, steps in zip(rows * len(columns), (-1 / total / damping).astype(np.complex64)):
+                np.add.at(pairs.ravel(), (starts + columns).ravel(), (excess * steps).ravel())
 
     def _predictions(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Per batch and factor: the feature rows, the true outcomes' flat places, all outcomes' odds, and their sum."""
