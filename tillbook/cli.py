@@ -78,9 +78,14 @@ def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.Argum
 
     parser = argparse.ArgumentParser(prog="tillbook", description="Runs one of the library's jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+
+    def add_command(name: str, function: Callable) -> argparse.ArgumentParser:
+        summary = inspect.getdoc(function)
+        first_line = summary.splitlines()[0].replace("%", "%%")
+        return commands.add_parser(name, parents=[shared], help=first_line, description=summary)
+
     for name, job in jobs(modules).items():
-        summary = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[shared], help=summary.splitlines()[0], description=summary)
+        command = add_command(name, job)
         command.add_argument("data_dir", help="the folder of input tables")
         command.set_defaults(job=job)
         for option in _options(job):
@@ -89,8 +94,7 @@ def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.Argum
             command.add_argument(flag, default=option.default, help="default: %(default)s", **form)
 
     for name, (check, findings_help, count) in _CHECKS.items() if narrator in modules else ():
-        summary = inspect.getdoc(check)
-        command = commands.add_parser(name, parents=[shared], help=summary.splitlines()[0], description=summary)
+        command = add_command(name, check)
         command.add_argument("texts_path", help="the saved texts; the exit status is 1 if any misses a figure")
         command.add_argument("findings", nargs=count, help=findings_help)
     return parser
