@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+from tillbook import cli
 from tillbook.llm import jobs, jobs_sql
 from tillbook.llm.tokenizing import tokenizer_file
 from tillbook.sources.inputs import table_path
@@ -75,3 +76,8 @@ def test_token_files_and_packed_pieces_hold_the_librarys_ids(spark, small_data):
 )
 def test_one_row_per_document(spark, small_data, job):
     assert sorted(job(spark, small_data).toPandas().doc_id) == sorted(table(small_data).doc_id)
+
+
+def test_the_command_line_describes_all_ten_jobs():
+    listing = cli.build_parser([jobs]).format_help()
+    assert sum(name in listing for name in cli.jobs([jobs])) == 10
