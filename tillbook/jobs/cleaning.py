@@ -12,7 +12,6 @@ from tillbook.operators.joins import stacked
 from tillbook.plans import cleaning, outliers
 from tillbook.plans.revenue import reconciliation
 from tillbook.plans.summary import summarise
-from tillbook.schema import ORDERS
 from tillbook.shop import Shop
 from tillbook.sources.folders import publish
 from tillbook.sources.inputs import read_shop, read_table
@@ -35,9 +34,9 @@ def publish_cleaning(shop: Shop, flagged: DataFrame, folder: str) -> DataFrame:
 
 
 def read_cleaning(spark: SparkSession, folder: str) -> DataFrame:
-    """Both cleaning outputs as one table of flagged orders, so that later stages need not deduplicate again."""
+    """Both cleaning outputs as one table of flagged orders, so that later stages need not deduplicate or join again."""
     return stacked(
-        spark.read.parquet(f"{folder}/{name}").select(*ORDERS.columns).withColumns(cleaning.flags(F.lit(is_duplicate)))
+        spark.read.parquet(f"{folder}/{name}").withColumns(cleaning.flags(F.lit(is_duplicate)))
         for name, is_duplicate in (("cleaned_orders", False), ("duplicate_audit", True))
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillbook.narration.figures import needles, with_verdict
 from tillbook.narration.templates import with_narrative
 from tillbook.operators.joins import side_by_side
 from tillbook.plans.cleaning import stored_flags
-from tillbook.plans.findings import findings_cells, method_rate
+from tillbook.plans.findings import method_rate, wide_cells
 from tillbook.plans.reports import raw_totals
 from tillbook.schema import STORE_TABLES
 from tillbook.shop import Shop
@@ -60,15 +61,13 @@ class ThreeLayerRun:
         folders.publish(counts, f"{self.folder}/load_counts")
 
     def report(self) -> None:
-        publish_reports(self._shop(), self.folder)
+        publish_reports(self._shop, self.folder)
 
     def clean(self) -> None:
-        shop = self._shop()
-        publish_cleaning(shop, stored_flags(shop.orders), self.folder)
+        publish_cleaning(self._shop, stored_flags(self._shop.orders), self.folder)
 
     def export_findings(self) -> None:
-        shop = self._shop()
-        publish_findings(shop, findings_cells(shop, read_cleaning(self.spark, self.folder)), self.folder)
+        publish_findings(self._shop, wide_cells(read_cleaning(self.spark, self.folder)), self.folder)
 
     def narrate(self) -> None:
         narrated = with_narrative(self._findings()).select(F.lit("offline").alias("route"), "narrative")
@@ -80,7 +79,7 @@ class ThreeLayerRun:
             self.spark.read.parquet(f"{self.folder}/{name}")
             for name in ("reports/order_totals", "cleaned_orders", "duplicate_audit")
         )
-        shop = self._shop()
+        shop = self._shop
         figures = side_by_side(
             [
                 shop.orders.agg(F.count("*").alias("loaded_orders")),
@@ -106,7 +105,9 @@ class ThreeLayerRun:
             F.when(is_complete(), F.col("all_passed")).alias("narrative_passed"),
         )
 
+    @cached_property
     def _shop(self) -> Shop:
+        """The store as the load left it, opened once for all later stages."""
         store = Store(self.spark, f"{self.folder}/store")
         for spec in STORE_TABLES:
             store.create(spec)

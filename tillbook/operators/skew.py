@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ MIN_HOT_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 SLICES_PER_PARTITION = 8
 
+_FOUND: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def fingerprint(keys: Sequence[str]) -> Column:
     """A number that stands for a key of any type, null included. Colliding keys are merely split together."""
@@ -24,9 +27,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     A slice is a fraction of one shuffle partition's fair share of the rows. Only the hottest keys are named;
     any other holds under a thousandth of the rows and takes the ordinary path. The counts come from a sample,
-    so they may guide how work is spread but never what it returns.
+    so they may guide how work is spread but never what it returns. A table is sampled once per key.
     """
     slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known, question = _FOUND.setdefault(rows, {}), (slices, *keys)
+    if question not in known:
+        known[question] = _sampled_hot_keys(rows, keys, slices)
+    return known[question]
+
+
+def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str], slices: int) -> dict[int, int]:
     fewest = MIN_HOT_ROWS * SAMPLE_RATE
     sample = rows.select(*keys).sample(fraction=SAMPLE_RATE, seed=0).select(fingerprint(keys).alias("key"))
     frequent = sample.rollup("key").count().where(F.col("count") > fewest)

@@ -32,7 +32,11 @@ def findings_cells(shop: Shop, orders: DataFrame, by: Sequence[str] = ()) -> Dat
         return [name for name in dimension.columns if name in (*by, *needed) and name not in orders.columns]
 
     priced = shop.with_value(orders, *columns_of(shop.products.drop("price")), how="left")
-    wide = shop.with_customer(priced, *columns_of(shop.customers, "city_tier"), how="left")
+    return wide_cells(shop.with_customer(priced, *columns_of(shop.customers, "city_tier"), how="left"), by)
+
+
+def wide_cells(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`findings_cells` for orders that already have their `order_value` and, if kept, their `city_tier`."""
     keys = dict.fromkeys([*by, *SEGMENT, "quantity"])
     return checkpointed(summarise(wide, *keys, month_start("order_date").alias("month")))
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.columns import any_of, evaluated_once, record
 from tillbook.functions.parsing import parsed, unfit_problem
@@ -171,6 +172,9 @@ def default_usage(lines: DataFrame, field: Field) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """One row per file. `names` is null if its first line is empty or not a valid record."""
+    if isinstance(lines.schema["line_id"].dataType, StructType):
+        # `read_lines` notes each line's block, and only a file's first block can hold its header.
+        lines = lines.where(F.col("line_id.block") == 0)
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("line")
     )
