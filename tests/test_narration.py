@@ -100,6 +100,24 @@ def test_failed_calls_are_recorded_and_only_they_are_asked_again(spark, data_dir
     assert [second[report_id][1] for report_id in range(1, 7)] == ["first", "second", "second", None, None, None]
 
 
+@pytest.mark.parametrize(("fault", "asked"), [("hangs", 3), ("hangs now and then", 20), ("refuses", 20)])
+def test_only_an_endpoint_that_stays_silent_is_no_longer_waited_for(spark, fault, asked):
+    calls = []
+
+    def model(instruction, prompt):
+        calls.append(prompt)
+        if fault == "refuses":
+            raise urllib.error.HTTPError("https://model.invalid/chat", 400, "made up", None, None)
+        if fault == "hangs" or len(calls) % 3:
+            raise TimeoutError("too slow")
+        return "text", 1
+
+    prompts = frame(spark, [(n, "do", "this") for n in range(20)], "report_id long, instruction string, prompt string")
+    answers = hosted_model.ask_model(prompts, model, tasks=1, calls_per_task=1, patience=3).collect()
+    assert sorted(row.report_id for row in answers) == list(range(20))
+    assert [row.status for row in answers if "not asked" in (row.message or "")] == ["error"] * (20 - asked)
+
+
 def test_the_client_retries_a_busy_endpoint_but_not_a_refusal(monkeypatch):
     statuses, requests = [503, 429, 200, 401], []
 

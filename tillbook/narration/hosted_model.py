@@ -6,11 +6,12 @@ import json
 import os
 import sys
 import time
-import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -86,20 +87,44 @@ class ChatModel:
 
 def _may_pass(error: OSError) -> bool:
     """Network faults, rate limits and server errors are worth another try; a refused request is not."""
-    return not isinstance(error, urllib.error.HTTPError) or error.code == 429 or error.code >= 500
+    return not isinstance(error, HTTPError) or error.code == 429 or error.code >= 500
 
 
-def ask_model(prompts: DataFrame, model: Model, tasks: int, calls_per_task: int = 8) -> DataFrame:
+def _until_silent(model: Model, patience: int) -> Model:
+    """The model, failing at once when `patience` calls in a row have had no response. An HTTP error is a response."""
+    unanswered = []
+
+    def ask(instruction: str, prompt: str) -> tuple[str | None, int | None]:
+        if len(unanswered) >= patience:
+            raise ConnectionError(f"not asked, because {patience} calls in a row had no response")
+        try:
+            reply = model(instruction, prompt)
+        except HTTPError:
+            unanswered.clear()
+            raise
+        except OSError as error:
+            unanswered.append(error)
+            raise
+        unanswered.clear()
+        return reply
+
+    return ask
+
+
+def ask_model(prompts: DataFrame, model: Model, tasks: int, calls_per_task: int = 8, patience: int = 16) -> DataFrame:
     """Replace each row's `instruction` and `prompt` by the answer: a text and its tokens, or an error message.
 
     At most `tasks` x `calls_per_task` calls are open at once, however large the cluster is. They are billed
     and not repeatable, so store the result before using it twice.
+
+    Once `patience` calls in a row have timed out or found no connection, a task records its other rows as
+    errors without waiting for each. Every task tries the endpoint afresh.
     """
     labels = prompts.drop("instruction", "prompt").schema
 
-    def answer(instruction: str, prompt: str) -> dict:
+    def answer(ask: Model, instruction: str, prompt: str) -> dict:
         try:
-            text, tokens = model(instruction, prompt)
+            text, tokens = ask(instruction, prompt)
             result = {"narrative": pa.scalar(text or None, pa.string()), "tokens": pa.scalar(tokens, pa.int32())}
             outcome = {"status": "success"} if text else {"status": "error", "message": "the model returned no text"}
         except Exception as error:
@@ -107,9 +132,10 @@ def ask_model(prompts: DataFrame, model: Model, tasks: int, calls_per_task: int
         return result | outcome
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answer_one = partial(answer, _until_silent(model, patience))
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                answers = list(pool.map(answer, batch["instruction"].to_pylist(), batch["prompt"].to_pylist()))
+                answers = list(pool.map(answer_one, batch["instruction"].to_pylist(), batch["prompt"].to_pylist()))
                 columns = batch.select(labels.names).columns + pa.RecordBatch.from_pylist(answers, _ANSWER).columns
                 yield pa.record_batch(columns, names=labels.names + _ANSWER.names)
 
