@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import bounds_of, distinct, list_array, mixed, run_sums
 from tillbook.llm.documents import doc_id, text_bytes, version
 from tillbook.llm.maxent import MaxEnt
+from tillbook.llm.model_files import load_arrays, save_arrays
 from tillbook.llm.table_sums import summed_tables
 from tillbook.llm.tasks import CHUNK_BYTES, Columns, map_texts, stored, text_chunks
 from tillbook.llm.words import split_words
@@ -99,6 +100,24 @@ def train_language_model(
     return LanguageModel(counts.drop("ending"), int(occurrences.sum()), int(types.sum()), vocabulary, maxent)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Write the model into a new folder. The counts stay distributed, and the weights, written last, complete it."""
+    model.counts.write.parquet(f"{folder}/counts")
+    totals = {"train_tokens": model.train_tokens, "distinct_tokens": model.distinct_tokens}
+    save_arrays(spark, f"{folder}/weights", totals=totals, vocabulary=vars(model.vocabulary), maxent=vars(model.maxent))
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """A saved model. Training depends on partitions, so this is how several corpora get comparable scores."""
+    parts = load_arrays(spark, f"{folder}/weights")
+    return LanguageModel(
+        counts=spark.read.parquet(f"{folder}/counts"),
+        vocabulary=Vocabulary(**parts["vocabulary"]),
+        maxent=MaxEnt(**parts["maxent"]),
+        **{name: int(total) for name, total in parts["totals"].items()},
+    )
+
+
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 

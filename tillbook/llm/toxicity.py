@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once
 from tillbook.llm.documents import KEY, doc_id, text_bytes, version
+from tillbook.llm.model_files import load_arrays, save_arrays
 from tillbook.llm.tasks import stored, text_chunks
 from tillbook.llm.toxicity_model import ToxicityModel, fit
 from tillbook.session import share_library
@@ -44,6 +45,18 @@ def train_toxicity_model(
     return fit(sample["text"].to_pylist(), sample["toxic"].to_numpy())
 
 
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Write the model into a folder that must not exist yet, to score corpora that have no labels."""
+    inputs = {"features": model.features, "evidence": model.evidence, "embeddings": model.embeddings}
+    save_arrays(spark, folder, inputs=inputs, network=model.network)
+
+
+def load_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A saved model, which gives the very scores that it gave before."""
+    parts = load_arrays(spark, folder)
+    return ToxicityModel(**parts["inputs"], network=parts["network"])
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: `doc_id`, `score` from 0 to 1, `worst_word` and `n_windows`. No shuffle.
 
