@@ -8,6 +8,8 @@ each says what becomes of them, and its operator has the details.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from tillbook.llm.jobs import packing_encoder, toxicity_model
 from tillbook.llm.line_dedup import remove_repeated_lines
 from tillbook.llm.packing import pack_sequences, sequence_pieces
 from tillbook.llm.simhash import drop_near_duplicates
-from tillbook.llm.tasks import stored
+from tillbook.llm.tasks import freeing_shuffles
 from tillbook.llm.toxicity import drop_toxic
 from tillbook.llm.words import ALPHANUMERIC_WORD
+from tillbook.sources import folders
+from tillbook.sources.inputs import table_path
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +69,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read back.
+
+    Given `output_dir`, the results stay there under the stages' names, and a later run on the same inputs skips
+    the stages that have finished. Changed inputs are noticed, changed code is not: give that a new folder.
+    """
+    root, finished = output_dir or folders.scratch_folder(spark), f"_finished-{_inputs_digest(spark, sf_dir)}"
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = f"{root}/{name}"
+        if folders.exists(spark, f"{folder}/{finished}"):
+            docs = spark.read.parquet(folder)
+            continue
+        kept = stage(spark, docs, sf_dir)
+        with freeing_shuffles(spark):
+            docs = folders.publish(kept, folder)
+        folders.write_marker(spark, f"{folder}/{finished}")
     return docs
+
+
+def _inputs_digest(spark: SparkSession, sf_dir: str) -> str:
+    stamps = [folders.stamp(spark, table_path(sf_dir, name)) for name in ("documents", "labels", "benchmark")]
+    return hashlib.sha256("\n".join(stamps).encode()).hexdigest()[:16]

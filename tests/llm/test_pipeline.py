@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import BENCHMARK, ODD_ROWS, SCHEMA, documents, prose
 from tests.llm.test_toxicity import LABELS, TRAINING, VERDICTS, rude
-from tests.support import arrow_table
+from tests.support import Stop, arrow_table
 from tillbook.llm.tasks import stored
 from tillbook.sources.inputs import table_path
 
@@ -56,3 +56,29 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, tmp_path)
 def test_a_whole_run_without_labels_or_benchmark(spark, tmp_path, rows, packed):
     pieces = corpus_pipeline.run(spark, data_folder(tmp_path, rows, [], []))
     assert [piece.doc_id for piece in pieces.orderBy("offset").collect()] == packed
+
+
+def test_a_stopped_run_resumes_and_changed_inputs_start_it_over(spark, tmp_path, monkeypatch):
+    ran, stops = [], ["second"]
+
+    def dropping(name, doc_id):
+        def stage(spark, docs, sf_dir):
+            ran.append(name)
+            if name in stops:
+                raise Stop(stops.pop())
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return name, stage
+
+    def kept():
+        ran.clear()
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping("first", 1), dropping("second", 2)])
+    folder = data_folder(tmp_path, [(n, PASSAGE) for n in range(4)], [], [])
+    with pytest.raises(Stop):
+        kept()
+    assert (kept(), ran) == ([0, 3], ["second"])
+    assert (kept(), ran) == ([0, 3], [])
+    data_folder(tmp_path, [(n, PASSAGE) for n in range(5)], [], [])
+    assert (kept(), ran) == ([0, 3, 4], ["first", "second"])
