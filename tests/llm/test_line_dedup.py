@@ -2,10 +2,11 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, alphanumeric_words, documents, in_any_order, in_corpus_order, prose
 from tests.support import tuples
-from tillbook.llm.line_dedup import remove_repeated_lines
+from tillbook.llm.line_dedup import _tiled_join, remove_repeated_lines
 
 
 def brute_force(rows, threshold):
@@ -30,7 +31,14 @@ def assert_like_brute_force(table, threshold=0.8, **options):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "options"), [(0.8, {}), (0.8, {"neighbours": 1, "counter_bits": 3}), (0.55, {}), (1.0, {})]
+    ("threshold", "options"),
+    [
+        (0.8, {}),
+        (0.8, {"neighbours": 1, "counter_bits": 3}),
+        (0.8, {"neighbours": 1, "tile_rows": 3}),
+        (0.55, {}),
+        (1.0, {}),
+    ],
 )
 def test_edited_lines_match_brute_force(spark, as_if_large, threshold, options):
     chance = random.Random(1)
@@ -45,6 +53,17 @@ def test_edited_lines_match_brute_force(spark, as_if_large, threshold, options):
     assert_like_brute_force(documents(spark, rows), threshold, **options)
 
 
+def test_a_hot_token_is_spread_over_small_tiles_in_which_each_pair_meets_once(spark, as_if_large):
+    token = F.when(F.col("id") < 200, 0).otherwise(F.col("id")).alias("token")
+    unused = [F.lit(0).alias(name) for name in ("size", "position", "low_bits", "high_bits")]
+    postings = spark.range(600).select(token, F.col("id").alias("line_id"), *unused)
+    met = _tiled_join(postings.where("line_id % 2 = 0"), postings, postings.where("token = 0"), tile_rows=20)
+    met = met.select("later.line_id", F.col("earlier.line_id").alias("other"), "token", "later_part", "earlier_part")
+    met = met.toPandas()
+    assert len(met) == len(met.drop_duplicates(["line_id", "other"])) == 100 * 200 + 200
+    assert met.value_counts(["token", "later_part", "earlier_part"]).max() < 3 * 20 * 20
+
+
 def test_a_removed_line_still_removes_later_ones_and_the_threshold_is_inclusive(spark):
     text = "a b c d\nE, D, C, B, A!\na b c d e f\na b c\n---\n---"
     row = remove_repeated_lines(documents(spark, [(1, text)])).first()

@@ -7,7 +7,7 @@ are thinned by the length and positional filters of Xiao et al. (2008) and the b
 
 One earlier match settles a line, so the join has two passes. The first verifies only the likeliest partner
 among a line's neighbours in each token's list, which settles a group of near copies in linear time. The second
-compares the lines that are still open with all their candidates.
+compares the lines that are still open with all their candidates, in tiles that spread a long list over many tasks.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ _BATCHES_PER_SCAN = 16
 
 
 def remove_repeated_lines(
-    documents: DataFrame, threshold: float = 0.8, counter_bits: int = 22, neighbours: int = 64
+    documents: DataFrame, threshold: float = 0.8, counter_bits: int = 22, neighbours: int = 64, tile_rows: int = 8192
 ) -> DataFrame:
     """One row per input row: `document`, that row as a struct with its `text` cleaned, `n_lines` and `n_removed`.
 
@@ -48,8 +48,9 @@ def remove_repeated_lines(
     the Jaccard similarity of its tokens with those of any earlier line, kept or not, reaches `threshold`.
     Earlier means by `doc_id`, then by place in the text. Lines without tokens always stay.
 
-    Rarity is read from `2 ** counter_bits` hashed counters over the whole corpus, and the first pass looks at
-    `neighbours` entries on either side. Both change only the speed.
+    Rarity is read from `2 ** counter_bits` hashed counters over the whole corpus, the first pass looks at
+    `neighbours` entries on either side, and a tile of the second is about `tile_rows` lines wide and high.
+    All three change only the speed.
 
     A null text stays null with no lines, an empty one stays empty, and long texts and lines are compared whole.
     A null id sorts last and rows that share an id are ordered by a hash of their texts; rows that repeat id and
@@ -57,9 +58,11 @@ def remove_repeated_lines(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    if tile_rows < 1:
+        raise ValueError("a tile must hold at least one line")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     sets = stored(_first_lines(documents, similarity, counter_bits))
-    unmatched = sets.join(_matched_lines(documents, sets, similarity, neighbours), "line_id", "left_anti")
+    unmatched = sets.join(_matched_lines(documents, sets, similarity, neighbours, tile_rows), "line_id", "left_anti")
     kept = stored(unmatched.groupBy(*KEY).agg(F.collect_list("line").alias("kept")))
 
     def remaining(lines: Column) -> Column:
@@ -167,7 +170,9 @@ def _passes_filters(one: Mapping, other: Mapping, differing_bits, similarity: Fr
     )
 
 
-def _matched_lines(documents: DataFrame, sets: DataFrame, similarity: Fraction, neighbours: int) -> DataFrame:
+def _matched_lines(
+    documents: DataFrame, sets: DataFrame, similarity: Fraction, neighbours: int, tile_rows: int
+) -> DataFrame:
     """The `line_id` of every set that is similar to an earlier one."""
     entries = sets.select("*", F.posexplode("prefix").alias("rank", "token"))
     position = (F.col("unshared") + F.col("rank")).alias("position")
@@ -181,23 +186,44 @@ def _matched_lines(documents: DataFrame, sets: DataFrame, similarity: Fraction,
     leads = stored(map_partitions(in_order, scan, f"{_POSTING_SCHEMA}, earlier_id long, has_more boolean"))
     settled = _verified(leads.where(F.col("earlier_id").isNotNull()), documents, sets, similarity)
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        posting = F.struct(F.col("size").cast("long").alias("size"), "line_id", "position", "low_bits", "high_bits")
-        return rows.select("token", posting.alias(name))
-
-    still_open = stored(leads.where("has_more").join(settled, "line_id", "left_anti").select(*postings.columns))
-    lists = postings.join(stored(still_open.select("token").distinct()), "token", "left_semi")
+    crowded = leads.where("has_more").select(*postings.columns)
+    still_open = stored(crowded.join(settled, "line_id", "left_anti"))
     later, earlier = F.col("later"), F.col("earlier")
     differing_bits = sum(F.bit_count(later[half].bitwiseXOR(earlier[half])) for half in ("low_bits", "high_bits"))
     candidates = (
-        side(still_open, "later")
-        .join(side(lists, "earlier"), "token")
+        _tiled_join(still_open, postings, crowded, tile_rows)
         .where((earlier["line_id"] < later["line_id"]) & _passes_filters(later, earlier, differing_bits, similarity))
         .select(later["line_id"].alias("line_id"), earlier["line_id"].alias("earlier_id"))
     )
     return settled.union(_verified(candidates, documents, sets, similarity))
 
 
+def _tiled_join(still_open: DataFrame, postings: DataFrame, crowded: DataFrame, tile_rows: int) -> DataFrame:
+    """Join open postings, as `later`, to the lists of their tokens, as `earlier`, with no hot join key.
+
+    Both sides of a token are dealt into parts of about `tile_rows`, and each two parts meet under a key of their
+    own. The first pass finds nearly all of a long list `crowded`, which tells its length without another scan.
+    """
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("token").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias(f"{name}_parts"))
+
+    long_lists = parts(crowded, "earlier").where("earlier_parts > 1")
+    grids = stored(parts(still_open, "later").join(long_lists, "token", "left").fillna(1, ["earlier_parts"]))
+
+    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
+        posting = F.struct(F.col("size").cast("long").alias("size"), "line_id", "position", "low_bits", "high_bits")
+        return rows.join(grids, "token").select(
+            "token",
+            F.pmod(F.hash("line_id"), F.col(f"{name}_parts")).alias(f"{name}_part"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
+            posting.alias(name),
+        )
+
+    tile = ["token", "later_part", "earlier_part"]
+    return stored(side(still_open, "later", "earlier")).join(side(postings, "earlier", "later"), tile)
+
+
 def _scan_neighbours(batches: Iterator[pa.RecordBatch], similarity: Fraction, neighbours: int) -> Iterator[Columns]:
     """The sorted postings that may match an earlier line: the likeliest one seen, and whether there can be more."""
     for group in batched(batches, _BATCHES_PER_SCAN):
