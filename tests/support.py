@@ -51,6 +51,10 @@ def start_session(folder: Path) -> SparkSession:
     return spark
 
 
+def scratch_names(spark: SparkSession) -> set[str]:
+    return set(folders.list_names(spark, folders.shared_folder(spark)))
+
+
 def generated_data(name: str) -> str:
     """One of the data folders under `TEST_DATA_DIR`. Without that variable, the tests that need one are skipped."""
     if "TEST_DATA_DIR" not in os.environ:

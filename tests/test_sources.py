@@ -3,12 +3,14 @@
 import csv
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
 
 from tests.odd_shop import DOCUMENT, document
-from tests.support import frame, tuples
+from tests.support import Stop, frame, scratch_names, tuples
+from tillbook.concurrency import run_together
 from tillbook.schema import CUSTOMERS, PRODUCTS
 from tillbook.sources import csv_files, findings_json, folders, text_files
 
@@ -145,3 +147,29 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     settings({folders.CHECKPOINT_SETTING: str(tmp_path)})
     assert all(str(tmp_path) in path for path in folders.spooled(spark.range(3)).inputFiles())
+
+
+def test_a_block_frees_its_own_scratch_folders_and_no_others(spark):
+    def new_folder():
+        return folders.scratch_folder(spark)
+
+    def remaining():
+        return [name for name, folder in made.items() if folders.exists(spark, folder)]
+
+    made = {"before": new_folder()}
+    with ThreadPoolExecutor(1) as other_job, folders.freeing_scratch(spark):
+        made["other job"] = other_job.submit(new_folder).result()
+        made["outer"] = new_folder()
+        with folders.freeing_scratch(spark):
+            made["inner"], made["beside it"] = run_together(spark, new_folder, new_folder)
+        assert remaining() == ["before", "other job", "outer"]
+    made["after"] = new_folder()
+    assert remaining() == ["before", "other job", "after"]
+
+
+def test_a_block_that_fails_frees_its_scratch_tables_and_keeps_its_output(spark, tmp_path):
+    before = scratch_names(spark)
+    with pytest.raises(Stop), folders.freeing_scratch(spark):
+        written = folders.publish(folders.spooled(spark.range(3)), str(tmp_path / "out"))
+        raise Stop
+    assert scratch_names(spark) == before and written.count() == 3

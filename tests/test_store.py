@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.odd_shop import ODD_TABLES, ORDER_FEED, ORDER_UPDATES, PLAIN_TABLES, STAGED_ORDERS, at
-from tests.support import Stop, assert_matches_sql, stop_at_marker, tuples, write_tables
+from tests.support import Stop, assert_matches_sql, scratch_names, stop_at_marker, tuples, write_tables
 from tillbook.jobs import store, store_sql, three_layers, three_layers_sql
 from tillbook.plans.merges import tracked_customers
 from tillbook.plans.monthly_refresh import MonthlyRevenueTable
@@ -207,3 +207,10 @@ def test_the_three_layers_resume_where_they_stopped_and_start_over_for_a_new_del
 
     write_tables(tmp_path / "in", **ODD_TABLES | {"staged_orders": STAGED_ORDERS[4:]})
     run_and_check()
+
+
+def test_a_monthly_refresh_leaves_no_scratch_tables(spark, data_dir, tmp_path):
+    before = scratch_names(spark)
+    months = store.incremental_monthly_refresh(spark, data_dir, str(tmp_path))
+    assert scratch_names(spark) == before
+    assert_matches_sql(months.toArrow(), store_sql.INCREMENTAL_MONTHLY_REFRESH, data_dir)

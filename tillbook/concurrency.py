@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ T = TypeVar("T")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run the actions in the caller's job group and return their results. A failure is raised once all end."""
+    """The results of the actions, run in the caller's job group and context. A failure is raised once all end."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

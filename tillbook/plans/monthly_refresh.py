@@ -13,7 +13,7 @@ from tillbook.plans.merges import CHANGEABLE, in_batches, with_defaults
 from tillbook.plans.revenue import month_cells, monthly_revenue
 from tillbook.schema import ORDERS
 from tillbook.shop import Shop
-from tillbook.sources.folders import spooled
+from tillbook.sources.folders import freeing_scratch, spooled
 from tillbook.sources.versioned import BatchLog, SnapshotTable
 
 _CELLS = "month date, quantity int, order_count bigint, revenue decimal(38,4)"
@@ -45,10 +45,11 @@ class MonthlyRevenueTable:
         Progress is the log of applied orders and not a time, so an order counts however late it is delivered.
         The shop's orders are searched once for all these batches.
         """
-        _, pending = run_together(feed.sparkSession, self.build, lambda: self._pending(feed))
-        if not pending.isEmpty():
-            for batch in in_batches(pending, "received_at", batches):
-                self._add(batch)
+        with freeing_scratch(feed.sparkSession):
+            _, pending = run_together(feed.sparkSession, self.build, lambda: self._pending(feed))
+            if not pending.isEmpty():
+                for batch in in_batches(pending, "received_at", batches):
+                    self._add(batch)
 
     def read(self) -> DataFrame:
         return self.months.read()

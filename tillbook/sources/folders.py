@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BLOCK_FOLDER: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -72,13 +77,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts as long as the Spark application."""
-    folder = f"{shared_folder(spark)}/tillbook-{uuid.uuid4().hex}"
+    """A new shared folder that lasts as long as the `freeing_scratch` block around it, or else the application."""
+    parent = _BLOCK_FOLDER.get()
+    folder = f"{parent or shared_folder(spark)}/tillbook-{uuid.uuid4().hex}"
     make_folder(spark, folder)
-    _remove_at_exit(spark, folder)
+    if parent is None:
+        _remove_at_exit(spark, folder)
     return folder
 
 
+@contextmanager
+def freeing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables made in a block go when it ends, so that they do not pile up from step to step.
+
+    The block must write elsewhere whatever is read after it. Only the new folder that is made here is removed.
+    """
+    folder = scratch_folder(spark)
+    file_system, resolved = _resolve(spark, folder)
+    token = _BLOCK_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _BLOCK_FOLDER.reset(token)
+        if file_system.delete(resolved, True):
+            file_system.cancelDeleteOnExit(resolved)
+
+
 def _remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Only for a folder that this application has just made, under a name that is new."""
     file_system, resolved = _resolve(spark, folder)
