@@ -72,6 +72,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written as Parquet and read back.
 
+    A stage's scratch tables go as soon as its result is written, so only one stage's are held at a time.
+
     Given `output_dir`, the results stay there under the stages' names, and a later run on the same inputs skips
     the stages that have finished. Changed inputs are noticed, changed code is not: give that a new folder.
     """
@@ -82,9 +84,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         if folders.exists(spark, f"{folder}/{finished}"):
             docs = spark.read.parquet(folder)
             continue
-        kept = stage(spark, docs, sf_dir)
-        with freeing_shuffles(spark):
-            docs = folders.publish(kept, folder)
+        with folders.freeing_scratch(spark):
+            kept = stage(spark, docs, sf_dir)
+            with freeing_shuffles(spark):
+                docs = folders.publish(kept, folder)
         folders.write_marker(spark, f"{folder}/{finished}")
     return docs
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import BENCHMARK, ODD_ROWS, SCHEMA, documents, prose
 from tests.llm.test_toxicity import LABELS, TRAINING, VERDICTS, rude
-from tests.support import Stop, arrow_table
+from tests.support import Stop, arrow_table, scratch_names
 from tillbook.llm.tasks import stored
+from tillbook.sources import folders
 from tillbook.sources.inputs import table_path
 
 PASSAGE, ITEM, ARTICLE = prose(9001, 60), prose(9002, 30), prose(9003, 3000)
@@ -82,3 +83,19 @@ def test_a_stopped_run_resumes_and_changed_inputs_start_it_over(spark, tmp_path,
     assert (kept(), ran) == ([0, 3], [])
     data_folder(tmp_path, [(n, PASSAGE) for n in range(5)], [], [])
     assert (kept(), ran) == ([0, 3, 4], ["first", "second"])
+
+
+def test_a_stages_scratch_tables_are_gone_when_the_next_begins(spark, tmp_path, monkeypatch):
+    files = []
+
+    def stage(spark, docs, sf_dir):
+        assert not any(folders.exists(spark, file) for file in files)
+        kept = stored(docs)
+        files.extend(kept.inputFiles())
+        return kept
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    before = scratch_names(spark)
+    kept = corpus_pipeline.run(spark, data_folder(tmp_path, [(1, PASSAGE)], [], []), str(tmp_path / "out"))
+    assert files and scratch_names(spark) == before
+    assert kept.first().text == PASSAGE
