@@ -98,3 +98,15 @@ def test_a_refresh_finds_siblings_without_shuffling_the_wide_stored_rows(shuffle
     by_sibling = [shuffle for shuffle in found if shuffle.keys & {"siblings", "order_date"}]
     searches = [shuffle for shuffle in by_sibling if "rating" not in shuffle.keys]
     assert searches and all(shuffle.columns <= {"order_id", "siblings"} for shuffle in searches)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "orders_upsert",
+    ],
+)
+def test_stored_orders_get_as_many_buckets_as_their_rows_need(shuffles, odd_data, settings, job):
+    settings({TASK_BYTES_SETTING: "300"})
+    first_write = shuffles(job, odd_data)[0]
+    assert first_write.keys == {"order_id"} and first_write.partitions > 4
