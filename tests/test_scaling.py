@@ -104,6 +104,7 @@ def test_a_refresh_finds_siblings_without_shuffling_the_wide_stored_rows(shuffle
     "job",
     [
         "orders_upsert",
+        "stream_order_updates",
     ],
 )
 def test_stored_orders_get_as_many_buckets_as_their_rows_need(shuffles, odd_data, settings, job):
