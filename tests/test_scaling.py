@@ -111,3 +111,14 @@ def test_stored_orders_get_as_many_buckets_as_their_rows_need(shuffles, odd_data
     settings({TASK_BYTES_SETTING: "300"})
     first_write = shuffles(job, odd_data)[0]
     assert first_write.keys == {"order_id"} and first_write.partitions > 4
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "clean_orders",
+    ],
+)
+def test_one_shuffle_deduplicates_orders_and_finds_their_customers(shuffles, odd_data, as_if_large, job):
+    of_orders = [shuffle for shuffle in shuffles(job, odd_data) if "payment_method" in shuffle.columns]
+    assert sum("customer_id" in shuffle.keys for shuffle in of_orders) == 1

@@ -20,7 +20,8 @@ from tillbook.sources.inputs import read_shop, read_table
 def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the wide table `cleaned_orders`, and the removed double submits as `duplicate_audit`."""
     shop = read_shop(spark, data_dir)
-    return presented(publish_cleaning(shop, cleaning.stored_flags(shop.orders), output_folder(spark, output_dir)))
+    flagged = cleaning.stored_flags(shop.orders, shop.customers)
+    return presented(publish_cleaning(shop, flagged, output_folder(spark, output_dir)))
 
 
 def publish_cleaning(shop: Shop, flagged: DataFrame, folder: str) -> DataFrame:

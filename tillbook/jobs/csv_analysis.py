@@ -35,7 +35,7 @@ def analyse_csv_lines(lines: DataFrame, folder: str) -> DataFrame:
     """
     spark = lines.sparkSession
     shop = accepted_shop(lines, folder)
-    flagged = stored_flags(shop.orders.drop("line_id"))
+    flagged = stored_flags(shop.orders.drop("line_id"), shop.customers)
     cells = findings_cells(shop, flagged)
     fences = quantity_fences(cells)
 

@@ -64,7 +64,7 @@ class ThreeLayerRun:
         publish_reports(self._shop, self.folder)
 
     def clean(self) -> None:
-        publish_cleaning(self._shop, stored_flags(self._shop.orders), self.folder)
+        publish_cleaning(self._shop, stored_flags(self._shop.orders, self._shop.customers), self.folder)
 
     def export_findings(self) -> None:
         publish_findings(self._shop, wide_cells(read_cleaning(self.spark, self.folder)), self.folder)

@@ -34,6 +34,7 @@ NATURAL_KEY = (
 )
 
 _MEDIAN = {"median": 0.5}
+_CUSTOMER_ROWS = "customer_rows"
 
 
 def normalise(orders: DataFrame) -> DataFrame:
@@ -67,10 +68,26 @@ def flag_duplicates(orders: DataFrame, customers: Dimension | None = None) -> Da
     return numbered.withColumns(flags(F.col("place") > 1)).withColumnsRenamed(names)
 
 
-def stored_flags(orders: DataFrame) -> DataFrame:
-    """`flag_duplicates` computed once for several readers. A kept order's own id is not stored a second time."""
+def stored_flags(orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """`flag_duplicates` computed once for several readers. A kept order's own id is not stored a second time.
+
+    If `customers` are too many to broadcast, each order's are stored with it, for `with_customer` to read.
+    They are kept as a list, so that a customer who is there twice cannot make an order count twice.
+    """
+    beside = None
+    if customers is not None and not fits_broadcast(customers):
+        listed = F.collect_list(F.struct(*customers.drop("customer_id").columns)).alias(_CUSTOMER_ROWS)
+        beside = Dimension(customers.groupBy("customer_id").agg(listed), "customer_id", "left")
     twin = F.when(F.col("is_duplicate"), F.col("first_order_id"))
-    return spooled(flag_duplicates(orders).withColumn("first_order_id", twin))
+    return spooled(flag_duplicates(orders, beside).withColumn("first_order_id", twin))
+
+
+def with_customer(shop: Shop, orders: DataFrame, *columns: str) -> DataFrame:
+    """Add customer columns, null for an unknown customer. That takes no join if `stored_flags` has stored them."""
+    if _CUSTOMER_ROWS not in orders.columns:
+        return shop.with_customer(orders, *columns, how="left")
+    paired = orders.withColumn(_CUSTOMER_ROWS, F.explode_outer(_CUSTOMER_ROWS))
+    return paired.withColumns({name: F.col(_CUSTOMER_ROWS)[name] for name in columns}).drop(_CUSTOMER_ROWS)
 
 
 def flags(is_duplicate: Column) -> dict[str, Column]:
@@ -103,10 +120,10 @@ def cleaned_orders(shop: Shop, flagged: DataFrame) -> DataFrame:
 
     `flagged` is read twice, so it should come from `stored_flags`.
     """
-    kept = flagged.where(~F.col("is_duplicate")).select(*ORDERS.columns)
+    kept = flagged.where(~F.col("is_duplicate")).select(*ORDERS.columns, *({_CUSTOMER_ROWS} & set(flagged.columns)))
     counts = checkpointed(histogram(kept, "quantity", "rating"))
     priced = shop.with_value(fill_gaps(kept, median_rating(counts)), "product_name", "category", how="left")
-    return shop.with_customer(priced, *CUSTOMERS.columns[1:], how="left").select(
+    return with_customer(shop, priced, *CUSTOMERS.columns[1:]).select(
         *ORDERS.columns,
         *PRODUCTS.columns[1:],
         *CUSTOMERS.columns[1:],
