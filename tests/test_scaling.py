@@ -117,6 +117,7 @@ def test_stored_orders_get_as_many_buckets_as_their_rows_need(shuffles, odd_data
     "job",
     [
         "clean_orders",
+        "findings_by_category",
     ],
 )
 def test_one_shuffle_deduplicates_orders_and_finds_their_customers(shuffles, odd_data, as_if_large, job):

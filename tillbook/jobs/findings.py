@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.jobs.common import output_folder
-from tillbook.plans.cleaning import distinct_orders, quantity_fences
-from tillbook.plans.findings import findings, findings_cells, with_rate_columns
+from tillbook.plans.cleaning import quantity_fences
+from tillbook.plans.findings import findings, shop_cells, with_rate_columns
 from tillbook.plans.revenue import reconciliation, require_reconciled
 from tillbook.shop import Shop
 from tillbook.sources.findings_json import LAYOUT, parse_documents, write_findings
@@ -17,7 +17,7 @@ from tillbook.sources.inputs import read_shop, read_table
 def findings_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw orders to the shop's findings document in `findings/`, and return it as one flat row."""
     shop = read_shop(spark, data_dir)
-    cells = findings_cells(shop, distinct_orders(shop.orders))
+    cells = shop_cells(shop)
     return with_rate_columns(publish_findings(shop, cells, output_folder(spark, output_dir)))
 
 
@@ -38,7 +38,7 @@ def findings_by_category(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _findings_by(key: str, shop: Shop, folder: str) -> DataFrame:
-    return with_rate_columns(publish_slices(findings_cells(shop, distinct_orders(shop.orders), [key]), key, folder))
+    return with_rate_columns(publish_slices(shop_cells(shop, [key]), key, folder))
 
 
 def publish_slices(cells: DataFrame, key: str, folder: str) -> DataFrame:

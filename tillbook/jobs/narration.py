@@ -14,8 +14,8 @@ from tillbook.narration import figures, replies, templates
 from tillbook.narration.answer_log import answers_to
 from tillbook.narration.hosted_model import ChatModel, Model
 from tillbook.operators.joins import stacked
-from tillbook.plans.cleaning import distinct_orders, quantity_fences
-from tillbook.plans.findings import findings, findings_cells, method_rate
+from tillbook.plans.cleaning import quantity_fences
+from tillbook.plans.findings import findings, method_rate, shop_cells
 from tillbook.sources.findings_json import complete_findings, parse_documents
 from tillbook.sources.folders import publish, spooled
 from tillbook.sources.inputs import read_shop, read_table
@@ -111,7 +111,7 @@ def model_usage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def narratives_by_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw orders to a checked narrative for every product sold, saved in `product_narratives/`."""
     shop = read_shop(spark, data_dir)
-    cells = findings_cells(shop, distinct_orders(shop.orders), ["product_id"])
+    cells = shop_cells(shop, ["product_id"])
     products = findings(cells, quantity_fences(cells), ["product_id"]).join(shop.products, "product_id", "left_semi")
     checked = figures.with_verdict(templates.with_narrative(products).select("*", figures.needles())).select(
         "product_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import year_month
 from tillbook.functions.text import normalised_label
 from tillbook.operators.fences import Fences
-from tillbook.operators.groups import Dimension
+from tillbook.operators.groups import Dimension, aggregate_groups
 from tillbook.operators.joins import fits_broadcast, lookup
 from tillbook.operators.quantiles import exact_quantiles, measure_fences, quantiles_by
 from tillbook.operators.ranking import number_in_groups
@@ -45,18 +45,19 @@ def normalise(orders: DataFrame) -> DataFrame:
 def kept_orders(orders: DataFrame) -> DataFrame:
     """Each order once, under its smallest `order_id`, with the number of further submits that were `dropped`.
 
-    Submits are merged before the shuffle, so an order that was repeated without end costs no more than any other.
+    An order that was repeated without end is merged before the shuffle, so it costs no more than any other.
     """
     return _merge_submits(orders, F.min("order_id").alias("order_id"))
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
+def distinct_orders(orders: DataFrame, customers: Dimension | None = None) -> DataFrame:
     """`kept_orders` without ids, which lets Spark aggregate by hashing instead of sorting."""
-    return _merge_submits(orders)
+    return _merge_submits(orders, customers=customers)
 
 
-def _merge_submits(orders: DataFrame, *aggregates: Column) -> DataFrame:
-    merged = normalise(orders).groupBy(*NATURAL_KEY).agg((F.count("*") - 1).alias("dropped"), *aggregates)
+def _merge_submits(orders: DataFrame, *aggregates: Column, customers: Dimension | None = None) -> DataFrame:
+    dropped = (F.count("*") - 1).alias("dropped")
+    merged = aggregate_groups(normalise(orders), NATURAL_KEY, [dropped, *aggregates], customers)
     return merged.withColumn("is_duplicate", F.lit(False))
 
 

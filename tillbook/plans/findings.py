@@ -12,6 +12,7 @@ from tillbook.functions.dates import month_start
 from tillbook.functions.money import money, rate_pct, total
 from tillbook.operators.fences import Fences
 from tillbook.operators.joins import side_by_side
+from tillbook.plans.cleaning import distinct_orders, with_customer
 from tillbook.plans.returns import SEGMENT, riskiest_segment
 from tillbook.plans.revenue import monthly_revenue, peak_months
 from tillbook.plans.summary import summarise
@@ -22,17 +23,24 @@ from tillbook.sources.folders import checkpointed
 REPORTED_METHODS = ("COD", "CARD", "UPI")
 
 
+def shop_cells(shop: Shop, by: Sequence[str] = ()) -> DataFrame:
+    """`findings_cells` of a shop's raw orders, which meet their customers in the shuffle that deduplicates them."""
+    customers = shop.customer_columns(*_lacking(shop.orders, shop.customers, *by, "city_tier"), how="left")
+    return findings_cells(shop, distinct_orders(shop.orders, customers), by)
+
+
 def findings_cells(shop: Shop, orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The one stored summary that all findings derive from, given distinct or flagged orders.
 
     `by` may name columns of the orders, the products or the customers.
     """
+    if customer_columns := _lacking(orders, shop.customers, *by, "city_tier"):
+        orders = with_customer(shop, orders, *customer_columns)
+    return wide_cells(shop.with_value(orders, *_lacking(orders, shop.products.drop("price"), *by), how="left"), by)
 
-    def columns_of(dimension: DataFrame, *needed: str) -> list[str]:
-        return [name for name in dimension.columns if name in (*by, *needed) and name not in orders.columns]
 
-    priced = shop.with_value(orders, *columns_of(shop.products.drop("price")), how="left")
-    return wide_cells(shop.with_customer(priced, *columns_of(shop.customers, "city_tier"), how="left"), by)
+def _lacking(orders: DataFrame, dimension: DataFrame, *needed: str) -> list[str]:
+    return [name for name in dimension.columns if name in needed and name not in orders.columns]
 
 
 def wide_cells(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
