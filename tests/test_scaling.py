@@ -123,3 +123,8 @@ def test_stored_orders_get_as_many_buckets_as_their_rows_need(shuffles, odd_data
 def test_one_shuffle_deduplicates_orders_and_finds_their_customers(shuffles, odd_data, as_if_large, job):
     of_orders = [shuffle for shuffle in shuffles(job, odd_data) if "payment_method" in shuffle.columns]
     assert sum("customer_id" in shuffle.keys for shuffle in of_orders) == 1
+
+
+def test_orders_go_to_their_customers_before_they_are_priced(shuffles, odd_data, as_if_large):
+    by_customer = [shuffle for shuffle in shuffles("priced_orders", odd_data) if "customer_id" in shuffle.keys]
+    assert by_customer and not any(shuffle.columns & {"category", "price", "order_value"} for shuffle in by_customer)

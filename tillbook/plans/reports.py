@@ -129,11 +129,14 @@ def top_spenders_by(spend: DataFrame, group: str, limit: int) -> DataFrame:
 
 
 def priced_orders(shop: Shop) -> DataFrame:
-    """The orders whose product and customer are both known, with their value."""
-    priced_rows = shop.with_value(shop.orders.drop("rating", "returned"), "category", how="inner")
-    order_columns = [name for name in shop.orders.columns if name in priced_rows.columns]
-    return shop.with_customer(priced_rows, "city", "city_tier", how="inner").select(
-        *order_columns, "category", "price", "city", "city_tier", "order_value"
+    """The orders whose product and customer are both known, with their value.
+
+    Customers come first: theirs is the join that may shuffle, and the orders are narrowest before they are priced.
+    """
+    orders = shop.orders.drop("rating", "returned")
+    located = shop.with_customer(orders, "city", "city_tier", how="inner")
+    return shop.with_value(located, "category", how="inner").select(
+        *orders.columns, "category", "price", "city", "city_tier", "order_value"
     )
 
 
