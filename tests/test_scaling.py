@@ -128,3 +128,14 @@ def test_one_shuffle_deduplicates_orders_and_finds_their_customers(shuffles, odd
 def test_orders_go_to_their_customers_before_they_are_priced(shuffles, odd_data, as_if_large):
     by_customer = [shuffle for shuffle in shuffles("priced_orders", odd_data) if "customer_id" in shuffle.keys]
     assert by_customer and not any(shuffle.columns & {"category", "price", "order_value"} for shuffle in by_customer)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "rating_fill_by_product",
+    ],
+)
+def test_deduplication_gets_as_many_tasks_as_its_rows_need(shuffles, many_orders, as_if_large, settings, job):
+    settings({TASK_BYTES_SETTING: "200000"})
+    assert max(shuffle.partitions for shuffle in shuffles(job, many_orders) if "order_date" in shuffle.keys) > 8
