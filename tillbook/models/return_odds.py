@@ -32,7 +32,7 @@ def return_odds(shop: Shop) -> DataFrame:
     solver's iterations never touch the orders again. Estimates are null unless both outcomes occur.
     """
     terms = _terms()
-    orders = shop.with_customer(distinct_orders(shop.orders), "city_tier", how="inner")
+    orders = distinct_orders(shop.orders, shop.customer_columns("city_tier", how="inner"))
     labelled = orders.withColumns({**terms, "label": (F.col("returned") == 1).cast("double")})
     cells = checkpointed(histogram(labelled, *terms, "label"))
 

@@ -42,7 +42,7 @@ def payment_rates(orders: DataFrame) -> DataFrame:
 
 def segment_cells(shop: Shop) -> DataFrame:
     """The kept orders of known customers, summed by payment method and city tier."""
-    return summarise(shop.with_customer(distinct_orders(shop.orders), "city_tier", how="inner"), *SEGMENT)
+    return summarise(distinct_orders(shop.orders, shop.customer_columns("city_tier", how="inner")), *SEGMENT)
 
 
 def rate_of(method: str) -> Column:
@@ -83,8 +83,8 @@ def returns_cube(shop: Shop) -> DataFrame:
 
     The cube is taken over summed cells, so the orders themselves are not multiplied by eight.
     """
-    priced = shop.with_value(distinct_orders(shop.orders), "category", how="inner")
-    cells = summarise(shop.with_customer(priced, "city_tier", how="inner"), "category", *SEGMENT, "returned")
+    kept = distinct_orders(shop.orders, shop.customer_columns("city_tier", how="inner"))
+    cells = summarise(shop.with_value(kept, "category", how="inner"), "category", *SEGMENT, "returned")
     return cells.cube("category", *SEGMENT).agg(
         F.sum("order_count").alias("order_count"),
         rate_pct(F.sum("returned_orders"), F.sum("decided_orders")).alias("return_rate_pct"),
