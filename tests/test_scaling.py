@@ -120,6 +120,7 @@ def test_stored_orders_get_as_many_buckets_as_their_rows_need(shuffles, odd_data
         "findings_by_category",
         "returns_cube",
         "findings_export",
+        "findings_to_narratives",
     ],
 )
 def test_one_shuffle_deduplicates_orders_and_finds_their_customers(shuffles, odd_data, as_if_large, job):

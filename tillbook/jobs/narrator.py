@@ -20,8 +20,7 @@ from tillbook.narration.answer_log import answers_to
 from tillbook.narration.hosted_model import ChatModel, Model
 from tillbook.narration.replies import is_usable, latest_usable
 from tillbook.operators.joins import lookup, stacked
-from tillbook.plans.cleaning import distinct_orders
-from tillbook.plans.findings import findings_cells
+from tillbook.plans.findings import shop_cells
 from tillbook.sources import folders
 from tillbook.sources.findings_json import parse_documents
 from tillbook.sources.inputs import INPUT_SCHEMAS, read_shop, read_table, table_path
@@ -44,7 +43,7 @@ def findings_to_narratives(
     """Write the findings of the shop and of each city, then narrate those and the delivered documents."""
     folder = output_folder(spark, output_dir)
     shop = read_shop(spark, data_dir)
-    cells = findings_cells(shop, distinct_orders(shop.orders), ["city"])
+    cells = shop_cells(shop, ["city"])
     run_together(spark, partial(publish_findings, shop, cells, folder), partial(publish_slices, cells, "city", folder))
     documents = stacked([_written(spark, folder, "shop"), _written(spark, folder, "city"), _delivered(spark, data_dir)])
     return _narrate(documents, read_table(spark, data_dir, "model_replies"), folder, model, tasks)
