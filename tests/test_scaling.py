@@ -142,6 +142,7 @@ def test_orders_go_to_their_customers_before_they_are_priced(shuffles, odd_data,
         "discount_hypothesis",
         "outlier_orders",
         "quantity_fences",
+        "rate_chart_data",
     ],
 )
 def test_deduplication_gets_as_many_tasks_as_its_rows_need(shuffles, many_orders, as_if_large, settings, job):
