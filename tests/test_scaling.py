@@ -144,6 +144,7 @@ def test_orders_go_to_their_customers_before_they_are_priced(shuffles, odd_data,
         "quantity_fences",
         "rate_chart_data",
         "return_rate_by_payment",
+        "null_profile",
     ],
 )
 def test_deduplication_gets_as_many_tasks_as_its_rows_need(shuffles, many_orders, as_if_large, settings, job):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import one_row_each, record
 from tillbook.functions.money import total
 from tillbook.functions.text import normalised_label
+from tillbook.operators.groups import aggregate_groups
 from tillbook.operators.joins import side_by_side, stacked
 from tillbook.plans.cleaning import (
     NATURAL_KEY,
@@ -49,11 +50,8 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_profile(orders: DataFrame) -> DataFrame:
     """The nulls in each order column as loaded, after deduplication and after gaps are filled, in one pass."""
-    kept = (
-        normalise(orders)
-        .groupBy(*NATURAL_KEY)
-        .agg(F.count("*").alias("submits"), F.count_if(F.col("order_id").isNull()).alias("null_ids"))
-    )
+    per_order = [F.count("*").alias("submits"), F.count_if(F.col("has_no_id")).alias("null_ids")]
+    kept = aggregate_groups(normalise(orders).withColumn("has_no_id", F.isnull("order_id")), NATURAL_KEY, per_order)
     submits = F.col("submits")
 
     def counts(name: str) -> Column:
