@@ -29,7 +29,7 @@ class Shuffle(NamedTuple):
 
 @pytest.fixture
 def shuffles(spark, monkeypatch, capsys):
-    """Runs a job, compares it with its SQL if it has any, and lists the shuffles behind all it stores or returns."""
+    """Runs a job, compares it with its SQL if it has any, and lists the shuffles behind all that it computes."""
 
     def explained(owner, name, rows_of):
         action = getattr(owner, name)
@@ -53,7 +53,8 @@ def shuffles(spark, monkeypatch, capsys):
 
     for name in ("parquet", "saveAsTable"):
         explained(DataFrameWriter, name, lambda writer: writer._df)
-    explained(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    for name in ("checkpoint", "first"):
+        explained(type(spark.range(0)), name, lambda rows: rows)
     return run
 
 
