@@ -16,6 +16,7 @@ from tillbook.operators.groups import Dimension, aggregate_groups
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import number_in_groups
 from tillbook.operators.skew import TASK_BYTES_SETTING
+from tillbook.schema import ORDERS
 
 STATEMENTS = (cleaning_sql, findings_sql, quality_sql, reports_sql, returns_sql, store_sql, streams_sql)
 EXCHANGE = re.compile(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\((.*), (\d+)\)")
@@ -114,6 +115,11 @@ def test_stored_orders_get_as_many_buckets_as_their_rows_need(shuffles, odd_data
     assert first_write.keys == {"order_id"} and first_write.partitions > 4
 
 
+def test_merged_orders_get_their_history_columns_after_the_shuffle(shuffles, odd_data, settings):
+    settings({TASK_BYTES_SETTING: "300"})
+    assert shuffles("orders_upsert", odd_data)[0].columns == set(ORDERS.columns)
+
+
 @pytest.mark.parametrize(
     "job",
     [
