@@ -15,7 +15,7 @@ from tillbook.jobs import cleaning_sql, findings_sql, quality_sql, reports_sql,
 from tillbook.operators.groups import Dimension, aggregate_groups
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import number_in_groups
-from tillbook.operators.skew import TASK_BYTES_SETTING
+from tillbook.operators.skew import TASK_BYTES_SETTING, task_count
 from tillbook.schema import ORDERS
 
 STATEMENTS = (cleaning_sql, findings_sql, quality_sql, reports_sql, returns_sql, store_sql, streams_sql)
@@ -157,3 +157,21 @@ def test_orders_go_to_their_customers_before_they_are_priced(shuffles, odd_data,
 def test_deduplication_gets_as_many_tasks_as_its_rows_need(shuffles, many_orders, as_if_large, settings, job):
     settings({TASK_BYTES_SETTING: "200000"})
     assert max(shuffle.partitions for shuffle in shuffles(job, many_orders) if "order_date" in shuffle.keys) > 8
+
+
+@pytest.mark.parametrize(("needed", "tasks"), [(1, 1), (200, 200), (201, 200), (800, 200), (801, 801)])
+def test_tasks_stretch_at_most_fourfold_to_keep_a_shuffle_unbuffered(spark, settings, needed, tasks):
+    settings({TASK_BYTES_SETTING: "16"})
+    assert task_count(spark.range(0), needed) == tasks
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "orders_upsert",
+        "rating_fill_by_product",
+    ],
+)
+def test_scans_of_many_orders_write_their_shuffle_without_buffering(shuffles, many_orders, as_if_large, settings, job):
+    settings({TASK_BYTES_SETTING: "7000"})
+    assert max(shuffle.partitions for shuffle in shuffles(job, many_orders)) == 200

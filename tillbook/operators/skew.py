@@ -20,6 +20,9 @@ TASK_BYTES_SETTING = "spark.tillbook.taskBytes"
 DEFAULT_TASK_BYTES = 128 * 1024**2
 # About what a number or a short label takes in a row that is being sorted or hashed.
 _BYTES_PER_VALUE = 16
+# Into at most this many partitions, Spark writes a shuffle without first holding each task's rows in memory.
+_UNBUFFERED_SETTING, _DEFAULT_UNBUFFERED = "spark.shuffle.sort.bypassMergeThreshold", 200
+_MAX_TASK_STRETCH = 4
 
 _FOUND: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
@@ -50,9 +53,16 @@ def sampled_row_count(rows: DataFrame, keys: Sequence[str]) -> int:
 
 
 def task_count(rows: DataFrame, row_count: int) -> int:
-    """How many tasks it takes to sort or hash so many such rows in memory. File sizes understate that tenfold."""
-    task_bytes = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    return max(math.ceil(row_count * len(rows.columns) * _BYTES_PER_VALUE / task_bytes), 1)
+    """How many tasks it takes to sort or hash so many such rows in memory. File sizes understate that tenfold.
+
+    A shuffle into very many tasks makes each scan task buffer, and then spill, its whole share of the files.
+    Tasks are therefore stretched, to a few times their usual size at most, wherever that avoids it.
+    """
+    settings = rows.sparkSession.conf
+    task_bytes = int(settings.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    unbuffered = int(settings.get(_UNBUFFERED_SETTING, str(_DEFAULT_UNBUFFERED)))
+    tasks = max(math.ceil(row_count * len(rows.columns) * _BYTES_PER_VALUE / task_bytes), 1)
+    return min(tasks, unbuffered) if tasks <= _MAX_TASK_STRETCH * unbuffered else tasks
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
