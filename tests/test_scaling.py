@@ -173,6 +173,7 @@ def test_tasks_stretch_at_most_fourfold_to_keep_a_shuffle_unbuffered(spark, sett
         "stream_order_updates",
         "findings_export",
         "rating_prediction",
+        "cod_hypothesis",
     ],
 )
 def test_scans_of_many_orders_write_their_shuffle_without_buffering(shuffles, many_orders, as_if_large, settings, job):
