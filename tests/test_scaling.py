@@ -177,6 +177,7 @@ def test_tasks_stretch_at_most_fourfold_to_keep_a_shuffle_unbuffered(spark, sett
         "discount_hypothesis",
         "outlier_orders",
         "quantity_fences",
+        "rate_chart_data",
     ],
 )
 def test_scans_of_many_orders_write_their_shuffle_without_buffering(shuffles, many_orders, as_if_large, settings, job):
