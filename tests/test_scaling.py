@@ -12,6 +12,7 @@ from tests.odd_shop import ODD_TABLES
 from tests.support import assert_matches_sql, tuples, write_tables
 from tillbook.cli import jobs
 from tillbook.jobs import cleaning_sql, findings_sql, quality_sql, reports_sql, returns_sql, store_sql, streams_sql
+from tillbook.models.additive import IDENTITY, LOG_ODDS, Effect, fit
 from tillbook.operators.groups import Dimension, aggregate_groups
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import number_in_groups
@@ -184,3 +185,24 @@ def test_tasks_stretch_at_most_fourfold_to_keep_a_shuffle_unbuffered(spark, sett
 def test_scans_of_many_orders_write_their_shuffle_without_buffering(shuffles, many_orders, as_if_large, settings, job):
     settings({TASK_BYTES_SETTING: "7000"})
     assert max(shuffle.partitions for shuffle in shuffles(job, many_orders)) == 200
+
+
+@pytest.mark.parametrize("link", [IDENTITY, LOG_ODDS])
+def test_only_an_effect_with_many_groups_is_dealt_out_and_its_steps_stay_the_same(spark, settings, monkeypatch, link):
+    number = F.col("id")
+    customer = F.when(number % 2 == 0, 0).when(number % 50 != 1, number % 20_000)
+    training = spark.range(40_000).withColumns({"tier": number % 3, "customer": customer})
+    target, effects = (number % 7 < 2).cast("double"), [Effect(("tier",), 2), Effect(("customer",), 4)]
+    expected = [tuples(table) for _, table in fit(training, target, effects, link).tables]
+
+    tasks, write = [], DataFrameWriter.parquet
+
+    def count_tasks(writer, path):
+        tasks.append(writer._df.rdd.getNumPartitions())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_tasks)
+    settings({TASK_BYTES_SETTING: "96000"})
+    assert [tuples(table) for _, table in fit(training, target, effects, link).tables] == expected
+    tier_tasks, customer_tasks = tasks
+    assert tier_tasks <= 4 and customer_tasks > 15

@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import clamped
+from tillbook.operators.groups import within_groups
 from tillbook.operators.joins import lookup
+from tillbook.operators.skew import task_count
 from tillbook.sources.folders import spooled
 
 _FIXED_POINT = 2**20
 _LARGEST_STEP = 4.0
+# The number of groups decides only how the work is spread, so a rough and cheap estimate will do.
+_GROUP_COUNT_ERROR = 0.1
 
 
 @dataclass(frozen=True)
@@ -29,8 +33,11 @@ class Effect:
     columns: tuple[str, ...]
     shrinkage: float
 
+    def group(self) -> Column:
+        return F.xxhash64(*self.columns, *map(F.isnull, self.columns))
+
     def with_group(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_group", F.xxhash64(*self.columns, *map(F.isnull, self.columns)))
+        return rows.withColumn("_group", self.group())
 
 
 @dataclass(frozen=True)
@@ -71,17 +78,37 @@ class AdditiveModel:
 
 def fit(training: DataFrame, target: Column, effects: Sequence[Effect], link: Link) -> AdditiveModel:
     """Fit the effects in order, with one pass over `training` each. Put the effect with the most groups last."""
-    target_sum, row_count = training.agg(_repeatable_sum(target), F.count("*")).first()
+    estimates = [F.approx_count_distinct(effect.group(), _GROUP_COUNT_ERROR) for effect in effects]
+    target_sum, row_count, *group_counts = training.agg(_repeatable_sum(target), F.count("*"), *estimates).first()
     model = AdditiveModel(link, link.intercept(target_sum or 0.0, row_count))
-    prediction = F.col("prediction")
-    for effect in effects:
-        step = _repeatable_sum(target - prediction) / (_repeatable_sum(link.weight(prediction)) + effect.shrinkage)
-        bounded = clamped(step, -_LARGEST_STEP, _LARGEST_STEP)
-        table = effect.with_group(model.transform(training)).groupBy("_group").agg(bounded.alias("_step"))
+    for effect, group_count in zip(effects, group_counts, strict=True):
+        table = _effect_table(model, training, target, effect, group_count)
         model = replace(model, tables=(*model.tables, (effect, spooled(table))))
     return model
 
 
+def _effect_table(
+    model: AdditiveModel, training: DataFrame, target: Column, effect: Effect, group_count: int
+) -> DataFrame:
+    """The `_step` of each of an effect's groups.
+
+    A scan task that sums before the shuffle holds every group that it meets. Where the groups are too many for
+    one task, as customers can be, the rows are therefore dealt out first, and only hot groups are summed early.
+    """
+    prediction = F.col("prediction")
+    residuals = effect.with_group(model.transform(training)).select(
+        "_group", (target - prediction).alias("_residual"), model.link.weight(prediction).alias("_weight")
+    )
+    step = _repeatable_sum(F.col("_residual")) / (_repeatable_sum(F.col("_weight")) + effect.shrinkage)
+
+    def steps(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*by).agg(clamped(step, -_LARGEST_STEP, _LARGEST_STEP).alias("_step"))
+
+    if task_count(residuals, group_count) == 1:
+        return steps(residuals, ["_group"])
+    return within_groups(residuals, ["_group"], steps, steps, keys_like=effect.with_group(training))
+
+
 def _repeatable_sum(value: Column) -> Column:
     """A sum of small numbers in fixed point, which unlike a float sum does not depend on the order of rows."""
     return F.sum(F.rint(value * _FIXED_POINT).cast("long")) / _FIXED_POINT
